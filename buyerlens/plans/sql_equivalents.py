@@ -341,3 +341,216 @@ SELECT customer_id, count(*)::BIGINT AS approx_transactions
 FROM silver_transactions WHERE customer_id IS NOT NULL
 GROUP BY customer_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM silver_transactions)
 """
+
+CHURN_LABELS_SQL = f"""{WITH_GOLD}
+SELECT customer_id, recency, (CASE WHEN recency > 90 THEN 1 ELSE 0 END)::INTEGER AS churn FROM gold
+"""
+
+CHURN_CLASS_WEIGHTS_SQL = f"""{WITH_GOLD},
+n AS (
+  SELECT count(*) FILTER (WHERE coalesce(recency > 90, false) = false) AS n0,
+         count(*) FILTER (WHERE recency > 90) AS n1
+  FROM gold
+)
+SELECT (n0 - floor(0.3 * n0 + 0.5))::BIGINT AS negatives, (n1 - floor(0.3 * n1 + 0.5))::BIGINT AS positives,
+       CASE WHEN n1 - floor(0.3 * n1 + 0.5) > 0
+            THEN (n0 - floor(0.3 * n0 + 0.5)) / (n1 - floor(0.3 * n1 + 0.5)) END AS positive_weight
+FROM n
+"""
+
+_AUC_OF = """
+{name} AS (
+  SELECT v, sum(pos) AS pos, sum(neg) AS neg FROM (
+    SELECT {col} AS v, CASE WHEN churn = 1 THEN 1 ELSE 0 END AS pos, CASE WHEN churn = 1 THEN 0 ELSE 1 END AS neg
+    FROM labelled WHERE {col} IS NOT NULL
+  ) GROUP BY v
+),
+{name}_cum AS (
+  SELECT v, pos, neg, sum(neg) OVER (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS neg_upto,
+         sum(neg) OVER () AS n_neg, sum(pos) OVER () AS n_pos
+  FROM {name}
+)"""
+
+CHURN_AUC_BY_FEATURE_SQL = f"""{WITH_GOLD},
+labelled AS (SELECT frequency, monetary_value, CASE WHEN recency > 90 THEN 1 ELSE 0 END AS churn FROM gold),
+{_AUC_OF.format(name="f", col="frequency")},
+{_AUC_OF.format(name="m", col="monetary_value")}
+SELECT 'frequency' AS feature, max(n_pos)::BIGINT AS positives, max(n_neg)::BIGINT AS negatives,
+       CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0
+            THEN sum(pos * ((n_neg - neg_upto) + neg / 2.0)) / (max(n_pos) * max(n_neg)) END AS auc
+FROM f_cum
+UNION ALL
+SELECT 'monetary_value', max(n_pos)::BIGINT, max(n_neg)::BIGINT,
+       CASE WHEN max(n_pos) > 0 AND max(n_neg) > 0
+            THEN sum(pos * ((n_neg - neg_upto) + neg / 2.0)) / (max(n_pos) * max(n_neg)) END
+FROM m_cum
+"""
+
+CHURN_RATE_BY_REGION_COHORT_SQL = f"""{WITH_GOLD},
+b AS (SELECT region, year(signup_date) AS signup_year, CASE WHEN recency > 90 THEN 1 ELSE 0 END AS churn FROM gold)
+SELECT (CASE GROUPING(region, signup_year) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END)::INTEGER AS level,
+       region, signup_year::INTEGER AS signup_year, count(*)::BIGINT AS customers, sum(churn)::BIGINT AS churned,
+       sum(churn) / count(*) AS churn_rate
+FROM b GROUP BY GROUPING SETS ((region, signup_year), (region), ())
+"""
+
+LIFETIME_CTE = """
+forecast AS (SELECT max(last_purchase_date) AS d FROM gold),
+inputs AS (
+  SELECT customer_id, frequency,
+         (CASE WHEN frequency = 0 THEN 0 ELSE date_diff('day', signup_date, last_purchase_date) END)::INTEGER
+           AS lifetimes_recency,
+         date_diff('day', signup_date, (SELECT d FROM forecast))::INTEGER AS "T"
+  FROM gold
+),
+lifetime AS (
+  SELECT * FROM inputs
+  WHERE "T" IS NOT NULL AND lifetimes_recency IS NOT NULL AND "T" >= 0 AND lifetimes_recency >= 0
+)"""
+
+LIFETIME_SUMMARY_SQL = f"{WITH_GOLD},{LIFETIME_CTE} SELECT * FROM lifetime"
+
+INVALID_LIFETIME_COUNT_SQL = f"""{WITH_GOLD},{LIFETIME_CTE}
+SELECT (SELECT count(*) FROM gold)::BIGINT AS rows_in,
+       ((SELECT count(*) FROM gold) - (SELECT count(*) FROM lifetime))::BIGINT AS invalid
+"""
+
+BGNBD_LOG_LIKELIHOOD_AT_PARAMS_SQL = f"""{WITH_GOLD},{LIFETIME_CTE},
+p AS (SELECT 0.243::DOUBLE AS r, 4.414::DOUBLE AS alpha, 0.793::DOUBLE AS a, 2.426::DOUBLE AS b),
+t AS (
+  SELECT l.frequency AS x, l.lifetimes_recency::DOUBLE AS tx, l."T"::DOUBLE AS tt, p.*,
+         lgamma(r + frequency) - lgamma(r) + r * ln(alpha)
+           + lgamma(a + b) + lgamma(b + frequency) - lgamma(b) - lgamma(a + b + frequency) AS a12,
+         -(r + frequency) * ln(alpha + l."T") AS a3,
+         CASE WHEN frequency > 0
+              THEN ln(a) - ln(b + frequency - 1) - (r + frequency) * ln(alpha + l.lifetimes_recency) END AS a4
+  FROM lifetime l, p
+)
+SELECT count(*)::BIGINT AS customers,
+       sum(a12 + CASE WHEN x > 0 THEN greatest(a3, a4) + ln(1 + exp(least(a3, a4) - greatest(a3, a4))) ELSE a3 END)
+         AS log_likelihood,
+       sum(a12 + CASE WHEN x > 0 THEN greatest(a3, a4) + ln(1 + exp(least(a3, a4) - greatest(a3, a4))) ELSE a3 END)
+         / count(*) AS mean_log_likelihood
+FROM t
+"""
+
+P_ALIVE_AT_PARAMS_SQL = f"""{WITH_GOLD},{LIFETIME_CTE}
+SELECT customer_id, frequency,
+       CASE WHEN frequency > 0
+            THEN 1.0 / (1.0 + exp(ln(0.793) - ln(2.426 + frequency - 1)
+                        + (0.243 + frequency) * (ln(4.414 + "T") - ln(4.414 + lifetimes_recency))))
+            ELSE 1.0 END AS p_alive
+FROM lifetime
+"""
+
+EXPECTED_SPEND_AT_PARAMS_SQL = f"""{WITH_GOLD}
+SELECT customer_id, frequency, monetary_value,
+       2.0 * (20.0 + frequency * monetary_value) / (2.0 * frequency + 3.0 - 1.0) AS expected_spend
+FROM gold WHERE frequency > 0 AND monetary_value > 0
+"""
+
+CUSTOMER_WIDE_PROFILE_SQL = f"""{WITH_GOLD},{LIFETIME_CTE},
+latest AS (
+  SELECT customer_id, segment FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at DESC) AS rn FROM raw_customers
+  ) WHERE rn = 1
+)
+SELECT g.customer_id, g.region, s.segment, g.signup_date, g.frequency, g.monetary_value, g.recency,
+       (CASE WHEN g.recency > 90 THEN 1 ELSE 0 END)::INTEGER AS churn, l.lifetimes_recency, l."T",
+       l."T" IS NOT NULL AS lifetime_valid
+FROM gold g LEFT JOIN latest s USING (customer_id) LEFT JOIN lifetime l USING (customer_id)
+"""
+
+_LINES = """
+lines AS (
+  SELECT line_id, source, received_at, payload,
+         ends_with(source, '.jsonl') AS is_json, ends_with(source, '.csv') AS is_csv,
+         regexp_replace(payload, '\\s', '', 'g') = '' AS blank,
+         string_split(payload, ',') AS parts
+  FROM raw_transaction_lines
+),
+typed AS (
+  SELECT *,
+    CASE WHEN is_json THEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+         WHEN is_csv THEN len(parts) = 5 ELSE false END AS well_formed,
+    CASE WHEN is_json AND json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+         THEN json_extract_string(payload, '$.transaction_id')
+         WHEN is_csv THEN nullif(parts[1], '') END AS transaction_id
+  FROM lines
+),
+classified AS (
+  SELECT *,
+    CASE WHEN blank THEN 'empty'
+         WHEN is_csv AND payload = 'transaction_id,customer_id,date,amount,product_id' THEN NULL
+         WHEN NOT well_formed THEN 'malformed'
+         WHEN transaction_id IS NULL OR transaction_id = '' THEN 'missing_transaction_id' END AS reason,
+    NOT blank AND is_csv AND payload = 'transaction_id,customer_id,date,amount,product_id' AS is_header
+  FROM typed
+)"""
+
+TRANSACTION_LINES_PARSE_SQL = f"""WITH {_LINES}
+SELECT line_id, source, received_at, transaction_id,
+       CASE WHEN is_json THEN json_extract_string(payload, '$.customer_id') ELSE nullif(parts[2], '') END
+         AS customer_id,
+       CASE WHEN is_json THEN json_extract_string(payload, '$.date') ELSE nullif(parts[3], '') END AS date,
+       CASE WHEN is_json THEN try_cast(json_extract_string(payload, '$.amount') AS DOUBLE)
+            ELSE try_cast(nullif(parts[4], '') AS DOUBLE) END AS amount,
+       CASE WHEN is_json THEN json_extract_string(payload, '$.product_id') ELSE nullif(parts[5], '') END
+         AS product_id
+FROM classified WHERE reason IS NULL AND NOT is_header
+"""
+
+TRANSACTION_LINES_QUARANTINE_SQL = f"""WITH {_LINES}
+SELECT line_id, source, received_at, payload, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+BRONZE_APPEND_BATCHES_SQL = """
+SELECT transaction_id, customer_id, product_id, amount, date,
+       CAST(timezone('UTC', ingested_at) AS DATE) AS batch_date
+FROM raw_transactions
+"""
+
+FIRST_ARRIVAL_CTE = f"""
+first_arrival AS (
+  SELECT transaction_id, customer_id, product_id, amount, {_date_rule('date')} AS transaction_date, ingested_at
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY transaction_id
+      ORDER BY ingested_at ASC, customer_id ASC NULLS LAST, product_id ASC NULLS LAST, amount ASC NULLS LAST,
+               date ASC NULLS LAST
+    ) AS rn
+    FROM raw_transactions
+  ) WHERE rn = 1
+)"""
+
+SILVER_TRANSACTIONS_MERGE_SQL = f"WITH {FIRST_ARRIVAL_CTE} SELECT * FROM first_arrival"
+
+LATEST_SNAPSHOT_CTE = f"""
+latest AS (
+  SELECT customer_id, name, email, {_date_rule('signup_date')} AS signup_date, region, segment,
+         ingested_at AS updated_at
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY customer_id
+      ORDER BY ingested_at DESC, name ASC NULLS LAST, email ASC NULLS LAST, signup_date ASC NULLS LAST,
+               region ASC NULLS LAST, segment ASC NULLS LAST
+    ) AS rn
+    FROM raw_customers
+  ) WHERE rn = 1
+)"""
+
+SILVER_CUSTOMERS_UPSERT_SQL = f"WITH {LATEST_SNAPSHOT_CTE} SELECT * FROM latest"
+
+GOLD_INCREMENTAL_REFRESH_SQL = f"""WITH {FIRST_ARRIVAL_CTE}, {LATEST_SNAPSHOT_CTE},
+as_of AS (SELECT max(transaction_date) AS d FROM first_arrival),
+agg AS (
+  SELECT customer_id, max(transaction_date) AS last_purchase_date, count(transaction_id) AS frequency,
+         avg(amount) AS monetary_value
+  FROM first_arrival GROUP BY customer_id
+)
+SELECT c.customer_id, c.name, c.email, c.signup_date, c.region, a.last_purchase_date,
+       coalesce(a.frequency, 0)::BIGINT AS frequency, coalesce(a.monetary_value, 0.0)::DOUBLE AS monetary_value,
+       CAST(date_diff('day', coalesce(a.last_purchase_date, c.signup_date), (SELECT d FROM as_of)) AS INTEGER)
+         AS recency
+FROM latest c LEFT JOIN agg a USING (customer_id)
+"""
