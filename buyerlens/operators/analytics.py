@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import days_between, month_start
 from buyerlens.operators.ranking import order_statistic_cutoffs, prefix_sums, score_by_quantile
+from buyerlens.sources.tables import cut_lineage
 
 
 def _dated(silver_tx: DataFrame) -> DataFrame:
@@ -217,7 +218,10 @@ def rfm_quintiles(gold: DataFrame) -> DataFrame:
     column are needed, computed with distributed prefix sums.
     """
     fractions = [0.2, 0.4, 0.6, 0.8]
-    scored = gold.select("customer_id", "recency", "frequency", "monetary_value", (-F.col("recency")).alias("_neg_recency"))
+    # Materialised once: the three histograms and the scoring pass read it.
+    scored = cut_lineage(
+        gold.select("customer_id", "recency", "frequency", "monetary_value", (-F.col("recency")).alias("_neg_recency"))
+    )
     r_cut = order_statistic_cutoffs(scored, "_neg_recency", fractions)
     f_cut = order_statistic_cutoffs(scored, "frequency", fractions)
     m_cut = order_statistic_cutoffs(scored, "monetary_value", fractions)
@@ -261,7 +265,7 @@ def snapshot_validity(raw_customers: DataFrame) -> DataFrame:
     Snapshots sharing id and landing time are copies and fold to one row.
     The window runs per customer over its few versions.
     """
-    versions = raw_customers.groupBy("customer_id", "ingested_at").agg(F.first("region").alias("region"))
+    versions = raw_customers.groupBy("customer_id", "ingested_at").agg(F.min("region").alias("region"))
     w = Window.partitionBy("customer_id").orderBy("ingested_at")
     return versions.withColumn("valid_to", F.lead("ingested_at").over(w))
 

@@ -56,17 +56,17 @@ def order_statistic_cutoffs(df: DataFrame, value: str, fractions: Sequence[float
     """Values x_(m) with m = ceil(f * n) for each fraction f, as scalar subqueries.
 
     x_(m) is the m-th smallest non-null value (1-based). A value v then has at
-    least f * n values strictly below it exactly when v > x_(m).
+    least f * n values strictly below it exactly when v > x_(m). All cutoffs of
+    one column come from a single aggregation over its prefix-summed histogram.
     """
     hist = prefix_sums(value_histogram(df, value), [value], ["n"])
-    total = df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1))).scalar()
-    cutoffs = []
+    total = hist.agg(F.sum("n")).scalar()
+    picks = []
     for f in fractions:
         m = F.ceil(F.lit(f) * total)
-        cutoffs.append(
-            hist.where((F.col("n_below") < m) & (F.col("n_below") + F.col("n") >= m)).agg(F.min(value)).scalar()
-        )
-    return cutoffs
+        picks.append(F.min(F.when((F.col("n_below") < m) & (F.col("n_below") + F.col("n") >= m), F.col(value))))
+    cut = hist.agg(F.array(*picks)).scalar()
+    return [cut.getItem(i) for i in range(len(fractions))]
 
 
 def score_by_quantile(value: Column, cutoffs: Sequence[Column]) -> Column:
@@ -95,15 +95,14 @@ def exact_auc(df: DataFrame, score: str, label: str, higher_is_positive: bool =
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_low"),
-        F.sum(F.col("pos") * F.col("neg") / 2.0).alias("_tie"),
     )
     positives = F.coalesce(F.col("positives"), F.lit(0)).cast("bigint")
     negatives = F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint")
     pairs = positives.cast("double") * negatives.cast("double")
-    # _low counts negatives strictly below each positive, plus half the ties.
+    # _low counts, over all positives, the negatives strictly below plus half the ties;
+    # the pairs left over are negatives strictly above plus the other half of the ties.
     below = F.col("_low")
-    above = pairs - below  # negatives strictly above, plus half the ties
-    wins = below if higher_is_positive else above
+    wins = below if higher_is_positive else pairs - below
     return sums.select(
         positives.alias("positives"),
         negatives.alias("negatives"),

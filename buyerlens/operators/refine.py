@@ -106,3 +106,42 @@ def first_arrivals(raw_transactions: DataFrame) -> DataFrame:
         parse_date_text("date").alias("transaction_date"),
         "ingested_at",
     )
+
+
+def first_arrivals_across_channels(raw_transactions: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """One silver row per transaction id from the feed and the terminal lines together.
+
+    The earliest arrival wins (feed ``ingested_at``, lines ``received_at``);
+    ties go to the feed, then to the smaller line_id. ``copies`` counts the
+    id's input rows over both channels. One shuffle on the id computes both.
+    """
+    cols = ["transaction_id", "customer_id", "product_id", "amount", "date"]
+    feed = raw_transactions.select(
+        *cols,
+        F.lit("feed").alias("channel"),
+        F.col("ingested_at").alias("arrived_at"),
+        F.lit(None).cast("bigint").alias("line_id"),
+    )
+    lines = parsed_lines.select(
+        *cols, F.lit("lines").alias("channel"), F.col("received_at").alias("arrived_at"), "line_id"
+    )
+    order = [
+        F.col("arrived_at").asc(),
+        F.when(F.col("channel") == "feed", 0).otherwise(1).asc(),
+        F.col("line_id").asc_nulls_first(),
+    ] + smallest_first(["customer_id", "product_id", "amount", "date"])
+    w = Window.partitionBy("transaction_id").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = feed.unionByName(lines).select(
+        "*", F.row_number().over(w).alias("_rank"), F.count(F.lit(1)).over(whole).alias("copies")
+    )
+    return ranked.where(F.col("_rank") == 1).select(
+        "transaction_id",
+        "customer_id",
+        "product_id",
+        "amount",
+        parse_date_text("date").alias("transaction_date"),
+        "channel",
+        "arrived_at",
+        F.col("copies").cast("bigint"),
+    )

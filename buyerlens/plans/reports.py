@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerlens.operators import analytics, quality, sketches
 from buyerlens.operators.features import customers_without_purchases, first_purchase_latency, reference_date
 from buyerlens.operators.features import reference_dates as reference_dates_of
-from buyerlens.operators.refine import first_arrivals
+from buyerlens.operators.refine import first_arrivals, first_arrivals_across_channels
 from buyerlens.plans.medallion import (
     gold_features,
     silver_customers,
@@ -180,3 +180,10 @@ def transaction_lines_parse_job(spark: SparkSession, data_dir: str) -> DataFrame
 def transaction_lines_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lines that cannot become transaction rows, with a reason each."""
     return landing.quarantined(store_landing_lines(spark, data_dir, new_run_dir(spark, "landing_lines")))
+
+
+def silver_transactions_all_channels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored silver transaction table from the feed and the terminal lines, first arrival winning."""
+    parsed = landing.parsed_rows(landing.classify_lines(_raw(spark, data_dir, "raw_transaction_lines")))
+    combined = first_arrivals_across_channels(_raw(spark, data_dir, "raw_transactions"), parsed)
+    return store(combined, new_run_dir(spark, "silver_all_channels"))

@@ -466,17 +466,23 @@ lines AS (
   SELECT line_id, source, received_at, payload,
          ends_with(source, '.jsonl') AS is_json, ends_with(source, '.csv') AS is_csv,
          regexp_replace(payload, '\\s', '', 'g') = '' AS blank,
-         string_split(payload, ',') AS parts
+         string_split(payload, ',') AS parts,
+         CASE WHEN ends_with(source, '.jsonl') AND json_valid(payload) THEN payload END AS valid_json
   FROM raw_transaction_lines
 ),
+objects AS (
+  SELECT *, CASE WHEN valid_json IS NOT NULL THEN json_type(valid_json) = 'OBJECT' ELSE false END AS is_object
+  FROM lines
+),
+docs AS (
+  SELECT *, CASE WHEN is_object THEN valid_json END AS doc FROM objects
+),
 typed AS (
   SELECT *,
-    CASE WHEN is_json THEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
-         WHEN is_csv THEN len(parts) = 5 ELSE false END AS well_formed,
-    CASE WHEN is_json AND json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
-         THEN json_extract_string(payload, '$.transaction_id')
+    CASE WHEN is_json THEN is_object WHEN is_csv THEN len(parts) = 5 ELSE false END AS well_formed,
+    CASE WHEN is_json THEN json_extract_string(doc, '$.transaction_id')
          WHEN is_csv THEN nullif(parts[1], '') END AS transaction_id
-  FROM lines
+  FROM docs
 ),
 classified AS (
   SELECT *,
@@ -490,12 +496,12 @@ classified AS (
 
 TRANSACTION_LINES_PARSE_SQL = f"""WITH {_LINES}
 SELECT line_id, source, received_at, transaction_id,
-       CASE WHEN is_json THEN json_extract_string(payload, '$.customer_id') ELSE nullif(parts[2], '') END
+       CASE WHEN is_json THEN json_extract_string(doc, '$.customer_id') ELSE nullif(parts[2], '') END
          AS customer_id,
-       CASE WHEN is_json THEN json_extract_string(payload, '$.date') ELSE nullif(parts[3], '') END AS date,
-       CASE WHEN is_json THEN try_cast(json_extract_string(payload, '$.amount') AS DOUBLE)
+       CASE WHEN is_json THEN json_extract_string(doc, '$.date') ELSE nullif(parts[3], '') END AS date,
+       CASE WHEN is_json THEN try_cast(json_extract_string(doc, '$.amount') AS DOUBLE)
             ELSE try_cast(nullif(parts[4], '') AS DOUBLE) END AS amount,
-       CASE WHEN is_json THEN json_extract_string(payload, '$.product_id') ELSE nullif(parts[5], '') END
+       CASE WHEN is_json THEN json_extract_string(doc, '$.product_id') ELSE nullif(parts[5], '') END
          AS product_id
 FROM classified WHERE reason IS NULL AND NOT is_header
 """
@@ -554,3 +560,35 @@ SELECT c.customer_id, c.name, c.email, c.signup_date, c.region, a.last_purchase_
          AS recency
 FROM latest c LEFT JOIN agg a USING (customer_id)
 """
+
+SILVER_TRANSACTIONS_ALL_CHANNELS_SQL = f"""WITH {_LINES},
+parsed AS (
+  SELECT transaction_id,
+         CASE WHEN is_json THEN json_extract_string(doc, '$.customer_id') ELSE nullif(parts[2], '') END
+           AS customer_id,
+         CASE WHEN is_json THEN json_extract_string(doc, '$.product_id') ELSE nullif(parts[5], '') END
+           AS product_id,
+         CASE WHEN is_json THEN try_cast(json_extract_string(doc, '$.amount') AS DOUBLE)
+              ELSE try_cast(nullif(parts[4], '') AS DOUBLE) END AS amount,
+         CASE WHEN is_json THEN json_extract_string(doc, '$.date') ELSE nullif(parts[3], '') END AS date,
+         'lines' AS channel, received_at AS arrived_at, line_id
+  FROM classified WHERE reason IS NULL AND NOT is_header
+),
+both_channels AS (
+  SELECT transaction_id, customer_id, product_id, amount, date, 'feed' AS channel, ingested_at AS arrived_at,
+         NULL::BIGINT AS line_id
+  FROM raw_transactions
+  UNION ALL SELECT * FROM parsed
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY transaction_id
+           ORDER BY arrived_at, CASE WHEN channel = 'feed' THEN 0 ELSE 1 END, line_id NULLS FIRST,
+                    customer_id NULLS LAST, product_id NULLS LAST, amount NULLS LAST, date NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY transaction_id) AS copies
+  FROM both_channels
+)
+SELECT transaction_id, customer_id, product_id, amount, {_date_rule('date')} AS transaction_date, channel,
+       arrived_at, copies::BIGINT AS copies
+FROM ranked WHERE rn = 1
+"""

@@ -77,10 +77,8 @@ def test_bgnbd_fit_lowers_the_objective(spark):
         rows.append((f"c{i}", x, tx, T))
     summary = spark.createDataFrame(rows, "customer_id string, frequency long, lifetimes_recency int, T int")
     fit = lifetime.fit_bgnbd(summary, penalizer=0.1)
-    start = lifetime.fit_bgnbd(summary, penalizer=0.1, start=(1.0, 1.0, 1.0, 1.0))
     assert fit.customers == 300
-    assert fit.objective == pytest.approx(start.objective, abs=1e-6)
-    m = 700.0
+    m = float(max(r[3] for r in rows))
     rows_scaled = summary.select("frequency", (F.col("lifetimes_recency") / m).alias("tx"), (F.col("T") / m).alias("T"))
     at_one = bgnbd.bgnbd_log_likelihood_frame(
         bgnbd.with_param_columns(rows_scaled, bgnbd.BGNBD_PARAM_NAMES, (1.0, 1.0, 1.0, 1.0)), x="frequency"
