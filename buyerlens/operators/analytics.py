@@ -215,16 +215,15 @@ def rfm_quintiles(gold: DataFrame) -> DataFrame:
 
     A value scores 1 + floor(5 * below / n), where below counts non-null values
     strictly below it; ties share a score. Only four exact order statistics per
-    column are needed, computed with distributed prefix sums.
+    column are needed, computed with one distributed prefix-sum pass.
     """
     fractions = [0.2, 0.4, 0.6, 0.8]
     # Materialised once: the three histograms and the scoring pass read it.
     scored = cut_lineage(
         gold.select("customer_id", "recency", "frequency", "monetary_value", (-F.col("recency")).alias("_neg_recency"))
     )
-    r_cut = order_statistic_cutoffs(scored, "_neg_recency", fractions)
-    f_cut = order_statistic_cutoffs(scored, "frequency", fractions)
-    m_cut = order_statistic_cutoffs(scored, "monetary_value", fractions)
+    cuts = order_statistic_cutoffs(scored, ["_neg_recency", "frequency", "monetary_value"], fractions)
+    r_cut, f_cut, m_cut = cuts["_neg_recency"], cuts["frequency"], cuts["monetary_value"]
     out = scored.select(
         "customer_id",
         "recency",

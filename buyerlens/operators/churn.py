@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.operators.ranking import exact_auc, prefix_sums
+from buyerlens.operators.ranking import exact_auc, exact_auc_by_column, prefix_sums
 
 FEATURES = ["frequency", "monetary_value"]
 CHURN_DAYS = 90
@@ -163,12 +163,4 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
 
 def auc_by_feature(labelled: DataFrame) -> DataFrame:
     """Exact AUC of each feature alone: P(churned value < active value) + half the ties."""
-    parts = []
-    for feature in FEATURES:
-        parts.append(
-            exact_auc(labelled, feature, "churn", higher_is_positive=False).select(F.lit(feature).alias("feature"), "*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return exact_auc_by_column(labelled, FEATURES, "churn", higher_is_positive=False)

@@ -52,21 +52,39 @@ def value_histogram(df: DataFrame, value: str, weights: dict[str, Column] | None
     return df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"), *extra)
 
 
-def order_statistic_cutoffs(df: DataFrame, value: str, fractions: Sequence[float]) -> list[Column]:
-    """Values x_(m) with m = ceil(f * n) for each fraction f, as scalar subqueries.
-
-    x_(m) is the m-th smallest non-null value (1-based). A value v then has at
-    least f * n values strictly below it exactly when v > x_(m). All cutoffs of
-    one column come from a single aggregation over its prefix-summed histogram.
+def order_statistic_cutoffs(
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> dict[str, list[Column]]:
+    """For each column, values x_(m) with m = ceil(f * n) per fraction f, as scalar subqueries.
+
+    x_(m) is the m-th smallest non-null value of the column (1-based), n its
+    non-null count. A value v has at least f * n values strictly below it
+    exactly when v > x_(m). The columns' histograms are stacked and ranked in
+    one prefix-sum pass, and all cutoffs come from one aggregation.
     """
-    hist = prefix_sums(value_histogram(df, value), [value], ["n"])
-    total = hist.agg(F.sum("n")).scalar()
+    stacked = None
+    for i, c in enumerate(columns):
+        hist = (
+            df.where(F.col(c).isNotNull())
+            .groupBy(F.col(c).cast("double").alias("_v"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("_c", F.lit(i))
+        )
+        stacked = hist if stacked is None else stacked.unionByName(hist)
+    ranked = prefix_sums(stacked, ["_c", "_v"], ["n"])
+    # One row per column: where its rows start in the stacked order, and its count.
+    spans = ranked.groupBy("_c").agg(F.min("n_below").alias("_start"), F.sum("n").alias("_total"))
+    rows = ranked.join(F.broadcast(spans), "_c")
+    below = F.col("n_below") - F.col("_start")
     picks = []
-    for f in fractions:
-        m = F.ceil(F.lit(f) * total)
-        picks.append(F.min(F.when((F.col("n_below") < m) & (F.col("n_below") + F.col("n") >= m), F.col(value))))
-    cut = hist.agg(F.array(*picks)).scalar()
-    return [cut.getItem(i) for i in range(len(fractions))]
+    for i in range(len(columns)):
+        for f in fractions:
+            m = F.ceil(F.lit(f) * F.col("_total"))
+            hit = (F.col("_c") == i) & (below < m) & (below + F.col("n") >= m)
+            picks.append(F.min(F.when(hit, F.col("_v"))))
+    cut = rows.agg(F.array(*picks)).scalar()
+    k = len(fractions)
+    return {c: [cut.getItem(i * k + j) for j in range(k)] for i, c in enumerate(columns)}
 
 
 def score_by_quantile(value: Column, cutoffs: Sequence[Column]) -> Column:
@@ -77,34 +95,62 @@ def score_by_quantile(value: Column, cutoffs: Sequence[Column]) -> Column:
     return F.when(value.isNotNull(), score).cast("int")
 
 
-def exact_auc(df: DataFrame, score: str, label: str, higher_is_positive: bool = True) -> DataFrame:
-    """Exact ROC AUC of ``score`` for a 0/1 ``label``, ties counting half.
+def exact_auc_by_column(
+    df: DataFrame, columns: Sequence[str], label: str, higher_is_positive: bool = True
+) -> DataFrame:
+    """Exact ROC AUC of each column as a score for a 0/1 ``label``, ties counting half.
 
     With ``higher_is_positive`` the AUC is the probability that a random
-    positive scores higher than a random negative; otherwise lower. One row:
-    positives, negatives, auc (null when a class is empty).
+    positive scores higher than a random negative; otherwise lower. Rows with
+    a null score or label are left out. One row per column: feature,
+    positives, negatives, auc (null when a class is empty). The columns'
+    histograms are stacked and ranked in one prefix-sum pass.
     """
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    hist = value_histogram(
-        rows,
-        score,
-        {"pos": (F.col(label) == 1).cast("long"), "neg": (F.col(label) != 1).cast("long")},
-    )
-    ranked = prefix_sums(hist, [score], ["neg"])
-    sums = ranked.agg(
+    stacked = None
+    for i, c in enumerate(columns):
+        hist = (
+            df.where(F.col(c).isNotNull() & F.col(label).isNotNull())
+            .groupBy(F.col(c).cast("double").alias("_v"))
+            .agg(
+                F.sum((F.col(label) == 1).cast("long")).alias("pos"),
+                F.sum((F.col(label) != 1).cast("long")).alias("neg"),
+            )
+            .withColumn("_c", F.lit(i))
+        )
+        stacked = hist if stacked is None else stacked.unionByName(hist)
+    ranked = prefix_sums(stacked, ["_c", "_v"], ["neg"])
+    # Rows of one column follow each other, so its first row's neg_below is its offset.
+    sums = ranked.groupBy("_c").agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_low"),
+        F.min("neg_below").alias("_start"),
+        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_raw_low"),
     )
     positives = F.coalesce(F.col("positives"), F.lit(0)).cast("bigint")
     negatives = F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint")
     pairs = positives.cast("double") * negatives.cast("double")
-    # _low counts, over all positives, the negatives strictly below plus half the ties;
-    # the pairs left over are negatives strictly above plus the other half of the ties.
-    below = F.col("_low")
+    # Over all positives: negatives strictly below plus half the ties; the rest of
+    # the pairs are negatives strictly above plus the other half of the ties.
+    below = F.col("_raw_low") - F.col("positives") * F.col("_start")
     wins = below if higher_is_positive else pairs - below
-    return sums.select(
+    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("_c") + 1)
+    found = sums.select(
+        names.alias("feature"),
         positives.alias("positives"),
         negatives.alias("negatives"),
         F.when(pairs > 0, wins / pairs).alias("auc"),
     )
+    # Columns with no scored rows at all still get a row.
+    spark = df.sparkSession
+    every = spark.createDataFrame([(c,) for c in columns], "feature string")
+    return every.join(found, "feature", "left").select(
+        "feature",
+        F.coalesce("positives", F.lit(0).cast("bigint")).alias("positives"),
+        F.coalesce("negatives", F.lit(0).cast("bigint")).alias("negatives"),
+        "auc",
+    )
+
+
+def exact_auc(df: DataFrame, score: str, label: str, higher_is_positive: bool = True) -> DataFrame:
+    """Exact ROC AUC of one score column: one row with positives, negatives and auc."""
+    return exact_auc_by_column(df, [score], label, higher_is_positive).drop("feature")

@@ -93,4 +93,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark))
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs the plan a second time unless it is
+    # cached, so cache it for the duration of the write only.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
