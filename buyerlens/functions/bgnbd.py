@@ -86,6 +86,18 @@ def series_terms(params: Sequence[float], horizon: float, tol: float = 1e-16, ca
     return int(min(cap, max(50, need)))
 
 
+def _row_terms(z: Column, p1: float, q1: float, tol: float = 1e-16, cap: int = 20_000) -> Column:
+    """Terms the series needs for one row: its own z sets the geometric decay.
+
+    Term ratios are z (p1 + k)(q1 + k) / ((c + k)(k + 1)), at most z once k
+    exceeds |p1| + |q1|, so that many extra terms are added before the
+    geometric bound applies.
+    """
+    extra = math.ceil(abs(p1) + abs(q1)) + 20
+    decay = F.ceil(F.lit(math.log(tol)) / F.log(z))
+    return F.when(z <= 0, F.lit(1)).otherwise(F.least(F.lit(cap), decay.cast("int") + F.lit(extra)))
+
+
 def _regularised(params: Sequence[float]) -> tuple[float, float, float, float]:
     """Step off the removable singularities a = 1 and a + b = 1 by a negligible amount."""
     r, alpha, a, b = (float(p) for p in params)
@@ -103,10 +115,9 @@ def expected_purchases(x: Column, tx: Column, T: Column, params: Sequence[float]
     E = P(alive) * c / (a - 1) * (1 - (1 - z)^(a - 1) * 2F1(a + b - 1 - r, a - 1; c; z))
     with c = a + b + x - 1 and z = t / (alpha + T + t). Its series parameters do
     not grow with x, so very large counts stay finite. The series is folded from
-    its last term with ``aggregate`` over a fixed number of terms.
+    its last term with ``aggregate``, over as many terms as the row's z needs.
     """
     r, alpha, a, b = _regularised(params)
-    n = series_terms((r, alpha, a, b), horizon)
     xd = x.cast("double")
     t = F.lit(float(horizon))
     z = t / (F.lit(alpha) + T + t)
@@ -119,7 +130,8 @@ def expected_purchases(x: Column, tx: Column, T: Column, params: Sequence[float]
         ratio = z * (F.lit(p1) + kd) * (F.lit(q1) + kd) / ((c + kd) * (kd + 1.0))
         return F.lit(1.0) + ratio * acc
 
-    hyp = F.aggregate(F.sequence(F.lit(n - 1), F.lit(0), F.lit(-1)), F.lit(1.0), step)
+    n = _row_terms(z, p1, q1)
+    hyp = F.aggregate(F.sequence(n - 1, F.lit(0), F.lit(-1)), F.lit(1.0), step)
     body = c / F.lit(a - 1.0) * (F.lit(1.0) - F.pow(F.lit(1.0) - z, F.lit(a - 1.0)) * hyp)
     return F.when(t <= 0, F.lit(0.0)).otherwise(p_alive(x, tx, T, (r, alpha, a, b)) * body)
 

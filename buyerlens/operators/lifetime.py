@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions import bgnbd
@@ -160,17 +160,12 @@ def top_k(df: DataFrame, by: str, k: int = 5) -> DataFrame:
 
     Spark plans ``orderBy`` then ``limit`` as a top-k that keeps k rows per task.
     """
-    top = df.orderBy(F.col(by).desc_nulls_last(), F.col("customer_id").asc()).limit(k)
-    return top.withColumn(
-        "rank", F.row_number().over(_rank_window(by)).cast("int")
-    ).select("rank", "customer_id", by)
-
-
-def _rank_window(by: str):
-    from pyspark.sql import Window
-
+    order = [F.col(by).desc_nulls_last(), F.col("customer_id").asc()]
+    top = df.orderBy(*order).limit(k)
     # At most k rows reach this window.
-    return Window.orderBy(F.col(by).desc_nulls_last(), F.col("customer_id").asc())
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "rank", "customer_id", by
+    )
 
 
 # -- Gamma-Gamma spend model ---------------------------------------------------------------
