@@ -298,3 +298,28 @@ def region_as_of_arrival(first_arrivals: DataFrame, raw_customers: DataFrame) ->
     return at_arrival.join(now, "customer_id", "left").select(
         "transaction_id", "customer_id", "region_at_arrival", "known_at_arrival", "region_now"
     )
+
+
+def value_by_segment(labelled: DataFrame, segments: DataFrame, values: DataFrame) -> DataFrame:
+    """Churn and expected value per customer segment.
+
+    ``labelled`` has one row per customer with its churn label, ``segments``
+    the customer's current segment, ``values`` the expected 90-day value of the
+    customers the value models cover. Segments are taken as stored; a missing
+    segment is its own group. One row per segment: customers, churned,
+    churn_rate, valued_customers, total_value and mean_value (over valued
+    customers; null when there are none).
+    """
+    rows = (
+        labelled.select("customer_id", "churn")
+        .join(segments.select("customer_id", "segment"), "customer_id", "left")
+        .join(values.select("customer_id", "lifetime_value"), "customer_id", "left")
+    )
+    return rows.groupBy("segment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count_if(F.col("churn") == 1).cast("bigint").alias("churned"),
+        (F.count_if(F.col("churn") == 1) / F.count(F.lit(1))).alias("churn_rate"),
+        F.count("lifetime_value").cast("bigint").alias("valued_customers"),
+        F.sum("lifetime_value").alias("total_value"),
+        F.avg("lifetime_value").alias("mean_value"),
+    )

@@ -295,3 +295,13 @@ def customer_wide_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("T").isNotNull().alias("lifetime_valid"),
         )
     )
+
+
+def customer_value_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and expected 90-day value per current register segment."""
+    gold = gold_features(spark, data_dir)
+    segments = latest_snapshots(spark.read.parquet(raw_path(data_dir, "raw_customers")))
+    values = lifetime.customer_value(
+        lifetime.lifetime_summary(gold), gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
+    )
+    return analytics.value_by_segment(churn.churn_labels(gold), segments, values)

@@ -220,3 +220,17 @@ def test_rolling_spend_matches_brute_force(spark):
         amounts = [x[2] for x in window if x[2] is not None]
         assert got[t].transactions_30d == len(window)
         assert got[t].spend_30d == (pytest.approx(sum(amounts)) if amounts else None)
+
+
+def test_value_by_segment_matches_brute_force(spark):
+    labelled = spark.createDataFrame([("a", 1), ("b", 0), ("c", 0), ("d", 1), ("e", 0)], "customer_id string, churn int")
+    segments = spark.createDataFrame(
+        [("a", "Premium"), ("b", "Premium"), ("c", None), ("d", "Basic")], "customer_id string, segment string"
+    )
+    values = spark.createDataFrame([("a", 10.0), ("b", 30.0), ("d", 5.0), ("z", 99.0)], "customer_id string, lifetime_value double")
+    got = {r.segment: r for r in analytics.value_by_segment(labelled, segments, values).collect()}
+    assert set(got) == {"Premium", "Basic", None}
+    p = got["Premium"]
+    assert (p.customers, p.churned, p.churn_rate, p.valued_customers, p.total_value, p.mean_value) == (2, 1, 0.5, 2, 40.0, 20.0)
+    n = got[None]
+    assert (n.customers, n.churned, n.valued_customers, n.total_value, n.mean_value) == (2, 0, 0, None, None)
