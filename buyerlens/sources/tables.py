@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 log = logging.getLogger("buyerlens")
@@ -35,12 +36,21 @@ def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "par
     """Read a raw source under a declared schema.
 
     Undeclared columns are dropped; declared columns absent from the source
-    read as null. Text formats (csv, json) are read the same way.
+    read as null. Columns are matched by name in every format: CSV files are
+    read by their header as text and cast to the declared types (text that
+    does not convert becomes null), because a CSV schema would otherwise be
+    applied by position.
     """
-    reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.load(path)
+        text = spark.read.option("header", "true").csv(path)
+        present = set(text.columns)
+        return text.select(
+            *[
+                (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in schema.fields
+            ]
+        )
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

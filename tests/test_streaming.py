@@ -116,3 +116,18 @@ def test_windowed_revenue_drops_rows_behind_watermark(spark):
     got = {r.window_start.date(): r.revenue for r in spark.read.parquet(out).collect()}
     assert got[dt.date(2024, 1, 1)] == 1.0
     assert dt.date(2024, 1, 30) not in got  # still open behind the watermark
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    lake = f"{root}/lake"
+    handle = tx_stream.ingest_transactions_batch(lake)
+    handle(_tx(spark, BATCH_1), 0)
+    handle(_tx(spark, BATCH_2), 1)
+    before = normalised(tx_stream.read_silver_stream(spark, lake).collect())
+    daily = normalised(tx_stream.read_daily_revenue(spark, lake).collect())
+    # A restart re-runs the last micro-batch over the same rows.
+    handle(_tx(spark, BATCH_2), 1)
+    assert normalised(tx_stream.read_silver_stream(spark, lake).collect()) == before
+    assert normalised(tx_stream.read_daily_revenue(spark, lake).collect()) == daily
+    assert tx_stream.read_bronze_stream(spark, lake).count() == len(BATCH_1) + len(BATCH_2)
