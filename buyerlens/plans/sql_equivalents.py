@@ -592,3 +592,39 @@ SELECT transaction_id, customer_id, product_id, amount, {_date_rule('date')} AS
        arrived_at, copies::BIGINT AS copies
 FROM ranked WHERE rn = 1
 """
+
+# Published example BG/NBD parameters r, alpha, a, b, and the default horizon in days.
+_R, _ALPHA, _A, _B, _HORIZON = 0.243, 4.414, 0.793, 2.426, 90
+
+EXPECTED_PURCHASES_CTE = f"""
+forecast_terms AS (
+  SELECT customer_id, frequency, lifetimes_recency, "T",
+         {_HORIZON} / ({_ALPHA} + "T" + {_HORIZON}) AS z, {_A} + {_B} + frequency - 1 AS c
+  FROM lifetime
+),
+forecast_sized AS (
+  SELECT *, least(20000, ceil(ln(1e-16) / ln(z))::INTEGER + 22) AS n FROM forecast_terms
+),
+forecasts AS (
+  SELECT customer_id, frequency, lifetimes_recency, "T",
+         CASE WHEN frequency > 0
+              THEN 1.0 / (1.0 + exp(ln({_A}) - ln({_B} + frequency - 1)
+                          + ({_R} + frequency) * (ln({_ALPHA} + "T") - ln({_ALPHA} + lifetimes_recency))))
+              ELSE 1.0 END
+         * c / ({_A} - 1)
+         * (1 - pow(1 - z, {_A} - 1)
+                * list_reduce(list_prepend(1.0::DOUBLE, list_transform(range(n - 1, -1, -1), lambda k: k::DOUBLE)),
+                              lambda acc, k: 1 + z * ({_A} + {_B} - 1 - {_R} + k) * ({_A} - 1 + k)
+                                                   / ((c + k) * (k + 1)) * acc)) AS predicted_purchases
+  FROM forecast_sized
+)"""
+
+EXPECTED_PURCHASES_AT_PARAMS_SQL = f"{WITH_GOLD},{LIFETIME_CTE},{EXPECTED_PURCHASES_CTE} SELECT * FROM forecasts"
+
+TOP_FORECAST_CUSTOMERS_SQL = f"""{WITH_GOLD},{LIFETIME_CTE},{EXPECTED_PURCHASES_CTE}
+SELECT rank::INTEGER AS rank, customer_id, predicted_purchases FROM (
+  SELECT customer_id, predicted_purchases,
+         row_number() OVER (ORDER BY predicted_purchases DESC, customer_id ASC) AS rank
+  FROM forecasts
+) WHERE rank <= 5
+"""
