@@ -7,6 +7,11 @@ returns the mean log-likelihood at a central finite-difference stencil (the
 point, its 2n axis neighbours and 4 corners per parameter pair), from which
 the driver forms the gradient and Hessian. Only those sums reach the driver;
 the rows stay on the executors, checkpointed once before the search.
+
+The search stops when the gradient vanishes or the objective stalls, and
+reports convergence only if the end point is a strict local minimum (the
+Hessian is positive definite), so a fit drifting to a parameter of 0 or
+infinity is reported as not converged.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ LikelihoodFrame = Callable[[DataFrame], DataFrame]
 STENCIL_STEP = 1e-4
 # Log-parameters beyond this bound mean the fit is running off.
 LOG_BOUND = 25.0
+# Smallest Hessian eigenvalue, relative to the largest, of a strict minimum in log-parameters.
+MIN_CURVATURE = 1e-5
 
 
 @dataclass
@@ -39,6 +46,7 @@ class FitResult:
     converged: bool
     iterations: int
     rows: int
+    curvature: list[float] | None = None
 
 
 def _stencil(n: int, h: float) -> list[np.ndarray]:
@@ -167,4 +175,10 @@ def minimise(
             lam *= 10.0
             if lam > 1e12:
                 break
-    return FitResult([float(v) for v in np.exp(u)], float(f), converged, it, int(count))
+    curvature = sorted(float(e) for e in np.linalg.eigvalsh((H + H.T) / 2)) if np.all(np.isfinite(H)) else None
+    # Stopping is not enough: the end point must be a strict local minimum. A fit
+    # that runs off, or creeps towards a parameter of 0 or infinity, ends where
+    # the objective is flat in some direction of the log-parameters.
+    if converged and (curvature is None or curvature[0] <= MIN_CURVATURE * max(1.0, curvature[-1])):
+        converged = False
+    return FitResult([float(v) for v in np.exp(u)], float(f), converged, it, int(count), curvature)

@@ -22,10 +22,12 @@ from buyerlens.sources.tables import cut_lineage, new_run_dir, raw_path, read_ta
 log = logging.getLogger("buyerlens")
 
 RAW_TABLES = ["raw_customers", "raw_transactions"]
+# Part of every stored fit's key: bump it when the fitting method changes.
+FIT_METHOD_VERSION = 2
 
 
 def _key(spark: SparkSession, data_dir: str, settings: str) -> str:
-    return fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES], settings)
+    return fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES], f"v{FIT_METHOD_VERSION}|{settings}")
 
 
 def _split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
