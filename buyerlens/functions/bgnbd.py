@@ -74,18 +74,6 @@ def p_alive(x: Column, tx: Column, T: Column, params: Sequence) -> Column:
     return F.when(xd > 0, F.lit(1.0) / (F.lit(1.0) + F.exp(log_ratio))).otherwise(F.lit(1.0))
 
 
-def series_terms(params: Sequence[float], horizon: float, tol: float = 1e-16, cap: int = 20_000) -> int:
-    """Terms needed by the hypergeometric series at the largest z, t / (alpha + t)."""
-    alpha = float(params[1])
-    z = horizon / (alpha + horizon) if horizon > 0 else 0.0
-    if z <= 0.0:
-        return 1
-    if z >= 1.0:
-        return cap
-    need = math.ceil(math.log(tol) / math.log(z)) + 20
-    return int(min(cap, max(50, need)))
-
-
 def _row_terms(z: Column, p1: float, q1: float, tol: float = 1e-16, cap: int = 20_000) -> Column:
     """Terms the series needs for one row: its own z sets the geometric decay.
 

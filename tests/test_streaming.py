@@ -131,3 +131,20 @@ def test_replayed_micro_batch_changes_nothing(spark):
     assert normalised(tx_stream.read_silver_stream(spark, lake).collect()) == before
     assert normalised(tx_stream.read_daily_revenue(spark, lake).collect()) == daily
     assert tx_stream.read_bronze_stream(spark, lake).count() == len(BATCH_1) + len(BATCH_2)
+
+
+def test_state_snapshots_give_the_same_fold(spark):
+    root = tempfile.mkdtemp(prefix="compact-", dir="/tmp")
+    plain, compacted = f"{root}/plain", f"{root}/compacted"
+    batches = [BATCH_1, BATCH_2, [("t6", "b", "2024-01-03T10:00:00", 7.0, "p", _t(3, 1))]]
+    for lake, every in ((plain, 0), (compacted, 2)):
+        handle = tx_stream.ingest_transactions_batch(lake, compact_every=every)
+        for i, rows in enumerate(batches):
+            handle(_tx(spark, rows), i)
+    assert normalised(tx_stream.read_customer_rfm(spark, plain).collect()) == normalised(
+        tx_stream.read_customer_rfm(spark, compacted).collect()
+    )
+    assert normalised(tx_stream.read_daily_revenue(spark, plain).collect()) == normalised(
+        tx_stream.read_daily_revenue(spark, compacted).collect()
+    )
+    assert tx_stream.latest_snapshot(spark, f"{compacted}/customer_partials") == 1
