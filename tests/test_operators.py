@@ -7,7 +7,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from buyerlens.operators import analytics, churn, lifetime, quality
 from buyerlens.operators.features import customer_features
