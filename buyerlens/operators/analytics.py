@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import days_between, month_start
+from buyerlens.operators.features import customer_features
 from buyerlens.operators.ranking import order_statistic_cutoffs, prefix_sums, score_by_quantile
 from buyerlens.sources.tables import cut_lineage
 
@@ -323,3 +324,30 @@ def value_by_segment(labelled: DataFrame, segments: DataFrame, values: DataFrame
         F.sum("lifetime_value").alias("total_value"),
         F.avg("lifetime_value").alias("mean_value"),
     )
+
+
+def rfm_cells_as_of(silver_customers: DataFrame, silver_tx: DataFrame, as_of) -> DataFrame:
+    """Each customer's RFM cell as it stood on ``as_of``.
+
+    Only transactions dated on or before ``as_of`` count, and only customers
+    whose signup date is known and not after ``as_of`` are scored.
+    """
+    ref = F.lit(as_of).cast("date") if not isinstance(as_of, Column) else as_of
+    customers = silver_customers.where(F.col("signup_date") <= ref)
+    tx = silver_tx.where(F.col("transaction_date") <= ref)
+    return rfm_quintiles(customer_features(customers, tx, ref)).select("customer_id", "rfm_cell")
+
+
+def rfm_cell_migration(silver_customers: DataFrame, silver_tx: DataFrame, start, end) -> DataFrame:
+    """Customers counted by RFM cell on ``start`` and on ``end``.
+
+    ``from_cell`` is null for customers not yet scored on ``start`` (signed up
+    later). One row per (from_cell, to_cell) pair that occurs.
+    """
+    before = rfm_cells_as_of(silver_customers, silver_tx, start).withColumnRenamed("rfm_cell", "from_cell")
+    after = rfm_cells_as_of(silver_customers, silver_tx, end).withColumnRenamed("rfm_cell", "to_cell")
+    return (
+        after.join(before, "customer_id", "left")
+        .groupBy("from_cell", "to_cell")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    )

@@ -6,6 +6,8 @@ except where the job's purpose is to store tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from buyerlens.plans.medallion import (
 )
 from buyerlens.schemas import CUSTOMER_COLUMNS, CUSTOMERS_CONTRACT, TRANSACTION_COLUMNS, TRANSACTIONS_CONTRACT
 from buyerlens.sources import lines as landing
-from buyerlens.sources.tables import new_run_dir, raw_path
+from buyerlens.sources.tables import cut_lineage, new_run_dir, raw_path
 
 
 def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -187,3 +189,17 @@ def silver_transactions_all_channels_job(spark: SparkSession, data_dir: str) ->
     parsed = landing.parsed_rows(landing.classify_lines(_raw(spark, data_dir, "raw_transaction_lines")))
     combined = first_arrivals_across_channels(_raw(spark, data_dir, "raw_transactions"), parsed)
     return store(combined, new_run_dir(spark, "silver_all_channels"))
+
+
+def rfm_cell_migration_job(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Customers moving between RFM cells over the ``days`` days up to gold's reference date.
+
+    Both silver tables are materialised once, since the two scoring passes and
+    the reference date all read them.
+    """
+    tx = cut_lineage(silver_transactions(spark, data_dir))
+    customers = cut_lineage(silver_customers(spark, data_dir))
+    end = tx.agg(F.max("transaction_date")).first()[0]
+    if end is None:
+        raise ValueError("no dated transaction: the reference date is undefined")
+    return analytics.rfm_cell_migration(customers, tx, end - dt.timedelta(days=days), end)

@@ -233,3 +233,46 @@ def test_value_by_segment_matches_brute_force(spark):
     assert (p.customers, p.churned, p.churn_rate, p.valued_customers, p.total_value, p.mean_value) == (2, 1, 0.5, 2, 40.0, 20.0)
     n = got[None]
     assert (n.customers, n.churned, n.valued_customers, n.total_value, n.mean_value) == (2, 0, 0, None, None)
+
+
+def test_rfm_cell_migration_matches_brute_force(spark):
+    random.seed(21)
+    base = dt.date(2024, 1, 1)
+    customers = [(f"c{i}", base + dt.timedelta(days=random.randint(0, 120))) for i in range(40)]
+    txs = [
+        (f"t{j}", random.choice(customers)[0], float(random.randint(1, 50)), base + dt.timedelta(days=random.randint(0, 200)))
+        for j in range(200)
+    ]
+    silver_c = spark.createDataFrame(
+        [(c, "n", "e", s, "North") for c, s in customers],
+        "customer_id string, name string, email string, signup_date date, region string",
+    )
+    silver_t = spark.createDataFrame(
+        [(t, c, "p", a, d) for t, c, a, d in txs],
+        "transaction_id string, customer_id string, product_id string, amount double, transaction_date date",
+    )
+    start, end = dt.date(2024, 4, 1), dt.date(2024, 6, 30)
+
+    def cells(as_of):
+        rows = {}
+        for c, signup in customers:
+            if signup > as_of:
+                continue
+            mine = [(a, d) for _, cc, a, d in txs if cc == c and d <= as_of]
+            last = max((d for _, d in mine), default=None)
+            money = sum(a for a, _ in mine) / len(mine) if mine else 0.0
+            rows[c] = (-((as_of - (last or signup)).days), len(mine), money)
+
+        def score(values, v):
+            return 1 + (5 * sum(1 for x in values if x < v)) // len(values)
+
+        cols = list(zip(*rows.values()))
+        return {c: "".join(str(score(cols[k], v[k])) for k in range(3)) for c, v in rows.items()}
+
+    before, after = cells(start), cells(end)
+    want = {}
+    for c, cell in after.items():
+        key = (before.get(c), cell)
+        want[key] = want.get(key, 0) + 1
+    got = {(r.from_cell, r.to_cell): r.customers for r in analytics.rfm_cell_migration(silver_c, silver_t, start, end).collect()}
+    assert got == want
