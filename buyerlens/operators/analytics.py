@@ -351,3 +351,27 @@ def rfm_cell_migration(silver_customers: DataFrame, silver_tx: DataFrame, start,
         .groupBy("from_cell", "to_cell")
         .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
     )
+
+
+def segment_transitions(raw_customers: DataFrame) -> DataFrame:
+    """Segment changes between consecutive snapshots of each customer.
+
+    Snapshots sharing customer and landing time are copies and count once.
+    One row per (from_segment, to_segment) with the number of changes and of
+    distinct customers making them; a null segment is a value of its own, and
+    snapshots that keep the segment are not changes. The window runs per
+    customer over its few snapshot versions.
+    """
+    versions = raw_customers.groupBy("customer_id", "ingested_at").agg(F.min("segment").alias("segment"))
+    w = Window.partitionBy("customer_id").orderBy("ingested_at")
+    steps = versions.select(
+        "customer_id",
+        F.lag("segment").over(w).alias("from_segment"),
+        F.col("segment").alias("to_segment"),
+        (F.row_number().over(w) > 1).alias("_has_previous"),
+    )
+    changes = steps.where(F.col("_has_previous") & ~F.col("from_segment").eqNullSafe(F.col("to_segment")))
+    return changes.groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).cast("bigint").alias("changes"),
+        F.countDistinct("customer_id").cast("bigint").alias("customers"),
+    )

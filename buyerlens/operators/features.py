@@ -41,12 +41,22 @@ def as_date_column(as_of: Column | str | dt.date | None, default: Column) -> Col
     return F.lit(as_of).cast("date") if isinstance(as_of, dt.date) else F.to_date(F.lit(as_of))
 
 
+def exact_mean(col: str) -> Column:
+    """Mean of non-null values summed in exact decimal arithmetic, as a double.
+
+    A double sum depends on the order rows arrive in, so two customers with
+    the same true mean could get values a bit apart and rank differently from
+    run to run; the decimal mean does not depend on partitioning.
+    """
+    return F.avg(F.col(col).cast("decimal(38,10)")).cast("double")
+
+
 def rfm_aggregate(silver_tx: DataFrame) -> DataFrame:
     """Per customer id: latest date, transaction count and mean non-null amount."""
     return silver_tx.groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_purchase_date"),
         F.count("transaction_id").alias("frequency"),
-        F.avg("amount").alias("monetary_value"),
+        exact_mean("amount").alias("monetary_value"),
     )
 
 

@@ -203,3 +203,8 @@ def rfm_cell_migration_job(spark: SparkSession, data_dir: str, days: int = 90) -
     if end is None:
         raise ValueError("no dated transaction: the reference date is undefined")
     return analytics.rfm_cell_migration(customers, tx, end - dt.timedelta(days=days), end)
+
+
+def segment_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register segment changes between consecutive customer snapshots."""
+    return analytics.segment_transitions(_raw(spark, data_dir, "raw_customers"))

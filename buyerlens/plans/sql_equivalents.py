@@ -46,7 +46,7 @@ GOLD_CTE = """
 gold_as_of AS (SELECT max(transaction_date) AS as_of FROM silver_transactions),
 rfm AS (
   SELECT customer_id, max(transaction_date) AS last_purchase_date,
-         count(transaction_id) AS frequency, avg(amount) AS monetary_value
+         count(transaction_id) AS frequency, avg(amount::DECIMAL(38, 10))::DOUBLE AS monetary_value
   FROM silver_transactions GROUP BY customer_id
 ),
 gold AS (
@@ -628,3 +628,18 @@ SELECT rank::INTEGER AS rank, customer_id, predicted_purchases FROM (
   FROM forecasts
 ) WHERE rank <= 5
 """
+
+SEGMENT_TRANSITIONS_SQL = """
+WITH versions AS (
+  SELECT customer_id, ingested_at, min(segment) AS segment FROM raw_customers GROUP BY customer_id, ingested_at
+),
+steps AS (
+  SELECT customer_id, lag(segment) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS from_segment,
+         segment AS to_segment,
+         row_number() OVER (PARTITION BY customer_id ORDER BY ingested_at) > 1 AS has_previous
+  FROM versions
+)
+SELECT from_segment, to_segment, count(*)::BIGINT AS changes, count(DISTINCT customer_id)::BIGINT AS customers
+FROM steps WHERE has_previous AND from_segment IS DISTINCT FROM to_segment
+GROUP BY from_segment, to_segment
+"""
