@@ -135,7 +135,7 @@ def _features(landmarks: Landmarks):
                 heads = np.flatnonzero(np.diff(owner, prepend=-1))
                 sums[owner[heads]] += np.add.reduceat(values[row[words.codes[some]]], heads)
             size = np.diff(words.starts)[:, None]
-            every = np.concatenate([np.log1p(sums), np.log1p(1000 * sums / (size + 50)), np.log1p(size)], axis=1)
+            every = np.concatenate([np.log1p(sums), np.log1p(1000 * sums / (size + 50))], axis=1)
             flat = pa.array(every.astype(np.float64).ravel())
             offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * every.shape[1])
             others = [part.column(c) for c in part.schema.names if c != "text"]

@@ -1,0 +1,280 @@
+"""Text operators against plain re-computations, on small tables with odd rows.
+
+All texts here are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import random
+import re
+from collections import Counter, defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from buyerlens.llm.decontamination import benchmark_overlap
+from buyerlens.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
+from buyerlens.llm.language_id import identify_languages, train_language_model
+from buyerlens.llm.language_model import score_documents
+from buyerlens.llm.lattice import Lattice
+from buyerlens.llm.licences import scan_licences
+from buyerlens.llm.mixing import mix_sources, mixed_documents
+from buyerlens.llm.simhash import close_pairs, near_duplicates, text_fingerprint
+from buyerlens.llm.token_shards import permuted, read_sequences, write_training_order
+from buyerlens.llm.toxicity import Landmarks, score_toxicity, train_toxicity_model
+from buyerlens.llm.web_archives import ARC_FIELDS, convert_archives, read_warc
+
+DOCS = "doc_id long, text string, source string, score double, key string"
+
+
+def odd_docs(seed: int = 1, n: int = 120) -> list[tuple]:
+    """Random texts with copies, near copies, repeated rows, nulls, empty texts and one long text; ``key`` and ``score`` clash."""
+    rng = random.Random(seed)
+    words = [a + b for a in ("ka", "lo", "mi", "ne", "su") for b in ("ta", "ro", "x1", "É", "-q")]
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(n)]
+    texts += [t + " end" for t in texts[:10]] + texts[:20] * 2 + ["", "", " \n", None, None, "!!! ???", " ".join(rng.choices(words, k=30_000))]
+    rows = [(i, t, rng.choice(["a", "a", "a", "b", "c", None]), None, "k") for i, t in enumerate(texts)]
+    return rows + rows[:3] + [(None, texts[0], "a", 1.0, None)]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return spark.createDataFrame(odd_docs(), DOCS).repartition(5).persist()
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], DOCS)
+
+
+def lower(text: str | None) -> str:
+    return (text or "").translate({i: i + 32 for i in range(65, 91)})
+
+
+def test_simhash_components_equal_all_pairs(docs, empty):
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    prints = {t: text_fingerprint(t, 3) for _, t in rows}
+    reach = {p: {p} for p in prints.values()}
+    for a in list(reach):
+        for b in list(reach):
+            if (a ^ b).bit_count() <= 2 and reach[a] is not reach[b]:
+                reach[a] |= reach[b]
+                for p in reach[a]:
+                    reach[p] = reach[a]
+    want = Counter()
+    for i, t in rows:
+        same = [j for j, u in rows if j is not None and prints[u] in reach[prints[t]]]
+        want[(i, f"{prints[t]:016x}", min(same, default=None))] += 1
+    assert Counter(map(tuple, near_duplicates(docs).collect())) == want
+    assert near_duplicates(empty).count() == 0
+
+
+def test_bit_sliced_distances_equal_popcounts():
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 6, dtype=np.uint64)
+    prints = np.concatenate([b ^ (np.uint64(1) << rng.integers(0, 64, 70, dtype=np.uint64)) for b in base])
+    ends = np.repeat([100, 101, 420], [100, 1, 319])
+    got = {(i, j) for a, b in close_pairs(prints, ends, 2) for i, j in zip(a.tolist(), b.tolist())}
+    want = {(i, j) for i in range(420) for j in range(i + 1, ends[i]) if int(prints[i] ^ prints[j]).bit_count() <= 2}
+    assert got == want
+
+
+def test_exact_duplicates_keep_the_largest_key(docs, empty):
+    groups = defaultdict(list)
+    for r in docs.collect():
+        groups[r.text or ""].append(r.doc_id)
+    want = Counter()
+    for text, ids in groups.items():
+        keep = max(i for i in ids if i is not None)
+        want.update((i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids)
+    assert Counter(map(tuple, exact_duplicates(docs, owners=3).collect())) == want
+    assert exact_duplicates(empty).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 77, 5000])
+def test_golomb_codes_round_trip(n):
+    values = np.unique(np.random.default_rng(n).integers(0, 1 << 44, n))
+    assert np.array_equal(golomb_decode(len(values), *golomb_encode(values)), values)
+
+
+def test_benchmark_windows_equal_a_plain_scan(spark, docs, empty):
+    texts = {r.doc_id: r.text for r in docs.where("doc_id is not null").collect()}
+    split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
+    words = split(lower(texts[5]))
+    items = [(1, " ".join(split(lower(texts[3]))[:14])), (2, "kata"), (3, " ".join(words[:4])), (4, None), (5, ""), (6, "not there at all"), (2, "KATA!")]
+    windows = defaultdict(set)
+    for item, text in items:
+        own = split(lower(text))
+        for k in range(len(own) - min(10, len(own)) + 1) if own else ():
+            windows[tuple(own[k : k + 10])].add(item)
+    want = Counter()
+    for r in docs.collect():
+        own, hit, found = split(lower(r.text)), set(), set()
+        for size in {len(w) for w in windows}:
+            for k in range(len(own) - size + 1):
+                if match := windows.get(tuple(own[k : k + size])):
+                    hit.update(range(k, k + size))
+                    found |= match
+        digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
+        want[(r.doc_id, len(own), len(hit), len(found), digest, bool(hit))] += 1
+    table = spark.createDataFrame(items, "item_id int, text string")
+    assert Counter(map(tuple, benchmark_overlap(docs, table).collect())) == want
+    assert benchmark_overlap(empty, table).count() == 0
+    assert benchmark_overlap(docs, table.limit(0)).where("contaminated").count() == 0
+
+
+def test_mix_meets_targets_and_repeats(spark, empty):
+    rng = random.Random(4)
+    rows = [(i, "w " * rng.randint(0, 9), rng.choice("aaaaaabcd"), None, None) for i in range(4000)] + [(9999, None, None, None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    mixed = mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").persist()
+    sources = mixed.groupBy("source").agg(F.sum("size").alias("n"), F.first("target").alias("t"), F.sum("taken").alias("k")).collect()
+    by_name = {r.source: r for r in sources}
+    assert abs(sum(r.t for r in sources) - sum(r.n for r in sources)) < 1e-6
+    assert all(abs(r.k - r.t) <= 9 and r.t <= 3 * r.n + 1e-9 for r in sources)
+    assert by_name["b"].t == pytest.approx(min(3 * by_name["b"].n, 2 * by_name["c"].t), rel=1e-9) or by_name["c"].t == 3 * by_name["c"].n
+    assert mixed.where("taken > 3 * size").count() == 0
+    again = mixed_documents(docs)
+    assert again.columns == docs.columns
+    assert again.count() == mixed.agg(F.sum("times")).first()[0]
+    assert mix_sources(empty).count() == 0 and mixed_documents(empty).count() == 0
+
+
+def test_permutation_is_one_to_one():
+    for size in (1, 2, 5, 1000, 4097):
+        assert sorted(permuted(np.arange(size), size, 3)) == list(range(size))
+    assert not np.array_equal(permuted(np.arange(1000), 1000, 3), permuted(np.arange(1000), 1000, 4))
+
+
+def test_token_shards_round_trip(spark, docs, empty, tmp_path):
+    import tiktoken
+
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    write_training_order(docs, str(tmp_path / "out"), ranks, sequence_tokens=64, shards=3)
+    rows = read_sequences(spark, str(tmp_path / "out"), 64).orderBy("slot").collect()
+    assert [r.slot for r in rows] == list(range(len(rows)))
+    assert read_sequences(spark, str(tmp_path / "out"), 64, start_slot=50).orderBy("slot").collect() == rows[50:]
+    from buyerlens.llm.token_shards import _encoding
+
+    with open(ranks, "rb") as file:
+        encoding = _encoding(file.read())
+    assert isinstance(encoding, tiktoken.Encoding)
+    want = Counter()
+    for r in docs.collect():
+        if r.text:
+            want.update([*encoding.encode_ordinary(r.text), encoding.n_vocab])
+    assert Counter(t for r in rows for t in r.tokens) == want
+    write_training_order(empty, str(tmp_path / "none"), ranks, shards=2)
+    assert read_sequences(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_languages_of_held_out_texts(spark, docs, empty):
+    rng = random.Random(5)
+    parts = {"xx": ["sha", "ble", "ing", "the"], "yy": ["ción", "ñe", "los", "que"]}
+
+    def text(language):
+        return " ".join("".join(rng.choices(parts[language], k=rng.randint(1, 4))) for _ in range(20))
+
+    train = spark.createDataFrame([(text(k), k) for k in ("xx", "yy") for _ in range(60)] + [(None, "xx"), ("a", None)], "text string, lang string")
+    model = train_language_model(train)
+    test = spark.createDataFrame([(i, text("xy"[i % 2] * 2)) for i in range(100)] + [(100, None), (101, "12 ½ —"), (102, "")], "doc_id long, text string")
+    found = {r.doc_id: r for r in identify_languages(test, model).collect()}
+    assert sum(found[i].lang_pred == "xy"[i % 2] * 2 for i in range(100)) >= 98
+    assert [found[i].lang_pred for i in (100, 101, 102)] == ["und"] * 3
+    assert all(0 <= r.score <= 1 for r in found.values())
+    assert identify_languages(docs, model).count() == docs.count() and identify_languages(empty, model).count() == 0
+    unknown = train_language_model(train.limit(0))
+    assert identify_languages(test, unknown).where("lang_pred <> 'und'").count() == 0
+
+
+def test_lattice_sums_over_all_segmentations():
+    lattice = Lattice(["▁", "a", "b", "ab", "▁a", "ba", "bab"], -np.arange(1.0, 8))
+    p = dict(zip(lattice.pieces, np.exp(lattice.log_p)))
+
+    def total(word):
+        return 1.0 if not word else sum(p[word[:k]] * total(word[k:]) for k in range(1, len(word) + 1) if word[:k] in p)
+
+    words = ["▁abab", "▁ba", "▁"]
+    assert np.allclose(lattice.log_probability(words), [np.log(total(w)) + lattice.log_p[-1] for w in words])
+    assert lattice.expected_counts(["▁aZ"], np.array([2.0]))[-2] == pytest.approx(2)
+
+
+def test_document_baseline_is_exact(docs, empty):
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("training", F.col("doc_id") % 3 > 0)
+    texts = {r.doc_id: lower(r.text).encode().split() + ["end"] for r in rows.collect()}
+    counts = Counter(w for i, t in texts.items() if i % 3 for w in t)
+    n, v = counts.total(), len(counts)
+    for r in score_documents(rows, "training", pieces, common_words=5).collect():
+        own = texts[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), n)
+        assert r.base_score == pytest.approx(sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in own))
+        assert r.score < 0
+    assert score_documents(empty.withColumn("training", F.lit(True)), "training", pieces).count() == 0
+
+
+def test_toxic_words_are_found_in_disguise(spark, docs, empty):
+    rng = random.Random(6)
+    plain = ["shore", "thing", "entire", "under", "reading", "mountain", "water"]
+    bad = ["glorkish", "snazzbat"]  # stand-ins for insults
+
+    def text(toxic):
+        return " ".join(rng.choices(plain, k=rng.randint(5, 50)) + (rng.choices(bad, k=3) if toxic else []))
+
+    rows = spark.createDataFrame([(i, text(i % 4 == 0)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(None, 1), (7000, None)], "doc_id long, toxic int")
+    model = train_toxicity_model(rows, labels)
+    test = spark.createDataFrame([(1, "under water glorkish snazzbat glorkish thing"), (2, "under gl.ork-ish water snaz1zbat glorxkish"), (3, "under water thing"), (4, None)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_toxicity(test, model).collect()}
+    assert score[1] > 0.5 and score[2] > 0.5 and score[3] < 0.5 and score[4] < 0.5
+    assert score_toxicity(docs, model).count() == docs.count() and score_toxicity(empty, model).count() == 0
+    assert score_toxicity(test, train_toxicity_model(rows, labels.where("toxic = 0"))).agg(F.max("score")).first()[0] == 0
+
+
+def test_landmark_similarity_tolerates_gaps():
+    words, values = Landmarks(["glorkish"]).similar(["glorkish", "glorxkish", "mountain", "", "g"])
+    assert words.tolist() == [0, 1] and values[0, 0] == pytest.approx(1) and 0.5 < values[1, 0] < 1
+
+
+def test_licence_notices(spark, docs, empty):
+    header = "Licensed under the Apache License Version 2.0"
+    rows = [(1, f"some prose {header} more. Released under the MIT license"), (2, "licensed under nothing"), (3, None), (4, header.replace("the ", "an "))]
+    found = {r.doc_id: r for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [p.licence for p in found[1].passages] == ["Apache-2.0", "MIT"] and found[1].licence == "Apache-2.0"
+    assert (found[1].passages[0].first_word, found[1].passages[0].last_word) == (2, 9)
+    assert found[2].licence is None and found[3].passages == []
+    assert scan_licences(docs).count() == docs.count() and scan_licences(empty).count() == 0
+
+
+@pytest.mark.parametrize("version", ["1", "2"])
+def test_archives_convert_and_read_back(spark, tmp_path, version):
+    big, pages = "x" * 1500, {}
+    about = f"{version} 0 test\n{' '.join(ARC_FIELDS[version])}\n"
+    content = f"filedesc://a.arc 0.0.0.0 20200101000000 text/plain {len(about)}\n{about}".encode()
+    for i, html in enumerate([big, "small", big, "small", "", big + "é\r\n\r\nWARC/1.0\r\n"]):
+        block = b"HTTP/1.0 200 OK\r\nA: b\r\n\r\n" + html.encode()
+        more = "" if version == "1" else " 200 - - 0 a"
+        content += f"\nhttp://h/{i} 192.0.2.1 2020010100000{i} text/html{more} {len(block)}\n".encode() + block
+        pages[f"http://h/{i}"] = html.encode()
+    archives = spark.createDataFrame([("a.arc", bytearray(content)), ("b.arc", None), ("c.arc", bytearray())], "path string, content binary")
+    convert_archives(archives, str(tmp_path / "warc"))
+    found = {r.uri: r for r in read_warc(spark, str(tmp_path / "warc")).collect()}
+    assert set(found) == set(pages)
+    for uri, r in found.items():
+        assert (r.payload_bytes, r.payload_sha1) == (len(pages[uri]), hashlib.sha1(pages[uri]).hexdigest())
+    assert {u[-1]: r.record_type for u, r in found.items()} == {"0": "revisit"} | dict.fromkeys("12345", "response")
+    assert found["http://h/0"].refers_to == found["http://h/2"].record_id
+    assert found["http://h/0"].refers_to_date == "2020-01-01T00:00:02Z"
+
+
+def test_words_split_as_bytes_do():
+    from buyerlens.llm.words import split_words
+
+    texts = [" The  a\tb\x0b ", None, "", "é É x-1\n"]
+    words = split_words(pa.array(texts))
+    listed = np.array(words.vocabulary.to_pylist(), object)[words.codes].tolist()
+    assert listed == [w.decode() for t in texts for w in lower(t).encode().split()]
