@@ -14,6 +14,7 @@ from buyerlens.llm.language_model import score_documents
 from buyerlens.llm.licences import scan_licences
 from buyerlens.llm.mixing import mix_sources
 from buyerlens.llm.simhash import near_duplicates
+from buyerlens.llm.storage import hand_over_few_texts
 from buyerlens.llm.token_shards import read_sequences, write_training_order
 from buyerlens.llm.toxicity import score_toxicity, train_toxicity_model
 from buyerlens.sources.tables import new_run_dir, raw_path
@@ -29,6 +30,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    hand_over_few_texts(spark)
     return spark.read.parquet(raw_path(data_dir, name))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from buyerlens.sources.tables import new_run_dir
 
@@ -17,3 +17,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hand_over_few_texts(spark: SparkSession, rows: int = 500) -> None:
+    """Let the session pass at most ``rows`` rows at once to Python.
+
+    Spark's default of 10,000 suits numbers; as many texts fill a worker's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))

@@ -15,7 +15,7 @@ from buyerlens.llm.language_id import UNDETERMINED, identify_languages, train_la
 from buyerlens.llm.mixing import mixed_documents
 from buyerlens.llm.queries import TOKEN_RANKS, tokenizer_file
 from buyerlens.llm.simhash import near_duplicates
-from buyerlens.llm.storage import stored
+from buyerlens.llm.storage import hand_over_few_texts, stored
 from buyerlens.llm.token_shards import read_sequences, write_training_order
 from buyerlens.sources.tables import new_run_dir, raw_path
 
@@ -33,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     The model learns from the documents that carry a language. If none does, all that
     have a letter stay.
     """
+    hand_over_few_texts(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -43,6 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies; exact repeats of a row count as copies."""
+    hand_over_few_texts(spark)
     rows = _with_row(docs)
     found = near_duplicates(rows, key=ROW)
     stay = stored(found.where(F.col(ROW) == F.col("component_id")).select(ROW).distinct(), "near-duplicates-kept")
@@ -51,6 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a window of a benchmark item."""
+    hand_over_few_texts(spark)
     rows = _with_row(docs)
     found = benchmark_overlap(rows, spark.read.parquet(raw_path(data_dir, "benchmark")), key=ROW)
     hit = stored(found.where("contaminated").select(ROW).distinct(), "contaminated")
@@ -64,6 +67,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents' token ids in training order and list the written sequences."""
+    hand_over_few_texts(spark)
     path = new_run_dir(spark, "training-order")
     write_training_order(docs, path, tokenizer_file(TOKEN_RANKS))
     return read_sequences(spark, path, with_tokens=False)
