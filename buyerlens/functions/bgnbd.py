@@ -74,16 +74,16 @@ def p_alive(x: Column, tx: Column, T: Column, params: Sequence) -> Column:
     return F.when(xd > 0, F.lit(1.0) / (F.lit(1.0) + F.exp(log_ratio))).otherwise(F.lit(1.0))
 
 
-def _row_terms(z: Column, p1: float, q1: float, tol: float = 1e-16, cap: int = 20_000) -> Column:
+def _row_terms(z: Column, p1: float, q1: float, tol: float = 1e-16) -> Column:
     """Terms the series needs for one row: its own z sets the geometric decay.
 
     Term ratios are z (p1 + k)(q1 + k) / ((c + k)(k + 1)), at most z once k
     exceeds |p1| + |q1|, so that many extra terms are added before the
-    geometric bound applies.
+    geometric bound applies. The number grows with the horizon over alpha + T.
     """
     extra = math.ceil(abs(p1) + abs(q1)) + 20
     decay = F.ceil(F.lit(math.log(tol)) / F.log(z))
-    return F.when(z <= 0, F.lit(1)).otherwise(F.least(F.lit(cap), decay.cast("int") + F.lit(extra)))
+    return F.when(z <= 0, F.lit(1)).otherwise(decay.cast("int") + F.lit(extra))
 
 
 def _regularised(params: Sequence[float]) -> tuple[float, float, float, float]:

@@ -46,9 +46,12 @@ def exact_mean(col: str) -> Column:
 
     A double sum depends on the order rows arrive in, so two customers with
     the same true mean could get values a bit apart and rank differently from
-    run to run; the decimal mean does not depend on partitioning.
+    run to run; the decimal mean does not depend on partitioning. Where a value
+    is no such decimal (NaN, infinite or from 1e28 on), the mean of the doubles stands.
     """
-    return F.avg(F.col(col).cast("decimal(38,10)")).cast("double")
+    exact = F.col(col).try_cast("decimal(38,10)")
+    beyond = F.count_if(F.col(col).isNotNull() & exact.isNull()) > 0
+    return F.when(beyond, F.avg(col)).otherwise(F.avg(exact).cast("double"))
 
 
 def rfm_aggregate(silver_tx: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ point, its 2n axis neighbours and 4 corners per parameter pair), from which
 the driver forms the gradient and Hessian. Only those sums reach the driver;
 the rows stay on the executors, checkpointed once before the search.
 
-The search stops when the gradient vanishes or the objective stalls, and
+The search stops when the next step would move no parameter noticeably, and
 reports convergence only if the end point is a strict local minimum (the
 Hessian is positive definite), so a fit drifting to a parameter of 0 or
 infinity is reported as not converged.
@@ -32,11 +32,11 @@ log = logging.getLogger("buyerlens")
 LikelihoodFrame = Callable[[DataFrame], DataFrame]
 
 # Relative step of the stencil in each parameter.
-STENCIL_STEP = 1e-4
+STENCIL_STEP = 1e-3
 # Log-parameters beyond this bound mean the fit is running off.
 LOG_BOUND = 25.0
 # Smallest Hessian eigenvalue, relative to the largest, of a strict minimum in log-parameters.
-MIN_CURVATURE = 1e-5
+MIN_CURVATURE = 1e-8
 
 
 @dataclass
@@ -88,10 +88,7 @@ def minimise(
     start: Sequence[float],
     penalizer: float = 0.0,
     max_iter: int = 200,
-    grad_tol: float = 1e-8,
-    step_tol: float = 1e-10,
-    stall_tol: float = 1e-8,
-    stall_steps: int = 3,
+    step_tol: float = 1e-5,
 ) -> FitResult:
     """Minimise the penalised mean negative log-likelihood over positive parameters.
 
@@ -127,7 +124,6 @@ def minimise(
 
     u = np.log(np.asarray(start, dtype=float))
     f, g, H = evaluate(u)
-    history = [f]
     lam = 1e-3
     converged = False
     it = 0
@@ -149,7 +145,9 @@ def minimise(
         norm = float(np.max(np.abs(d)))
         if norm > 2.0:
             d *= 2.0 / norm
-        if float(np.max(np.abs(d))) < step_tol and float(np.max(np.abs(g))) < grad_tol:
+        # A short step counts only when it isn't the damping that shortened it.
+        lowest = float(np.linalg.eigvalsh((H + H.T) / 2)[0])
+        if norm < step_tol and lam * scale <= lowest:
             converged = True
             break
         trial = u + d
@@ -160,17 +158,9 @@ def minimise(
             "fit step %d: objective %.12g -> %.12g, damping %.1e, params %s, gradient %s",
             it, f, f_new, lam, np.exp(trial).round(6).tolist(), g.round(9).tolist(),
         )
-        if math.isfinite(f_new) and f_new <= f:
+        if math.isfinite(f_new) and f_new <= f + 1e-14 * abs(f):  # sums differ in their last digits
             u, f, g, H = trial, f_new, g_new, H_new
-            history.append(f)
             lam = max(lam / 10.0, 1e-12)
-            # Converged when the gradient vanishes, or when the last accepted
-            # steps together improved the objective by less than stall_tol
-            # (a minimum on the boundary, approached ever more slowly).
-            stalled = len(history) > stall_steps and history[-1 - stall_steps] - f < stall_tol
-            if float(np.max(np.abs(g))) < grad_tol or stalled:
-                converged = True
-                break
         else:
             lam *= 10.0
             if lam > 1e12:

@@ -12,7 +12,7 @@ from buyerlens.operators.refine import first_arrivals, latest_snapshots
 from buyerlens.plans import incremental
 from buyerlens.plans.medallion import bronze_transactions
 from compare import normalised
-from conftest import data_root
+from folders import data_root
 
 
 @pytest.fixture(scope="module")

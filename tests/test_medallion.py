@@ -10,7 +10,7 @@ import pytest
 from buyerlens.operators.quality import ContractError
 from buyerlens.plans.medallion import run_medallion
 from compare import normalised
-from conftest import data_root
+from folders import data_root
 
 
 def _tables(spark, lake):

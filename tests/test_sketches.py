@@ -7,7 +7,7 @@ import os
 from buyerlens.plans import reports
 from buyerlens.plans.sql_equivalents import WITH_SILVER
 from compare import duckdb_rows
-from conftest import data_root
+from folders import data_root
 
 
 def test_distinct_buyers_within_tolerance(spark):
