@@ -1,7 +1,7 @@
 """The stages on a small folder of made-up documents."""
 
 from corpus_pipeline import STAGES, drop_near_duplicates
-from test_operators import DOCS, odd_docs
+from test_corpus_operators import DOCS, odd_docs
 
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
