@@ -259,45 +259,52 @@ def churn_rate_by_region_cohort(labelled: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_validity(raw_customers: DataFrame) -> DataFrame:
-    """Each distinct customer snapshot with the time it stopped being current.
+def region_intervals(raw_customers: DataFrame) -> DataFrame:
+    """Each customer's region over time: rows (customer_id, valid_from, valid_to, region, region_now).
 
-    Snapshots sharing id and landing time are copies and fold to one row.
-    The window runs per customer over its few versions.
+    A snapshot holds until the customer's next one. An interval without ``valid_from``
+    and region covers the time before the first, so every instant lies in exactly one
+    interval. Snapshots sharing id and landing time are copies and fold to one row.
     """
     versions = raw_customers.groupBy("customer_id", "ingested_at").agg(F.min("region").alias("region"))
-    w = Window.partitionBy("customer_id").orderBy("ingested_at")
-    return versions.withColumn("valid_to", F.lead("ingested_at").over(w))
+    in_order = Window.partitionBy("customer_id").orderBy("ingested_at")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = versions.select(
+        "customer_id",
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(in_order).alias("valid_to"),
+        "region",
+        F.last("region").over(whole).alias("region_now"),
+        (F.row_number().over(in_order) == 1).alias("first"),
+    )
+    own = F.struct("valid_from", "valid_to", "region")
+    nothing = F.struct(
+        F.lit(None).cast("timestamp").alias("valid_from"), F.col("valid_from").alias("valid_to"), F.lit(None).cast("string").alias("region")
+    )
+    spans = F.when(F.col("first"), F.array(nothing, own)).otherwise(F.array(own))
+    return known.select("customer_id", "region_now", F.explode(spans).alias("s")).select(
+        "customer_id", "s.valid_from", "s.valid_to", "s.region", "region_now"
+    )
 
 
-def region_as_of_arrival(first_arrivals: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def region_as_of_arrival(first_arrivals: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each transaction with its customer's region as known when it landed, and now.
 
-    An as-of join: each snapshot is valid from its landing time until the next
-    snapshot of the same customer, and each transaction falls in at most one
-    such interval, so the join emits at most one row per transaction.
+    An as-of join with ``region_intervals``: a transaction falls in one interval of its
+    customer, or has no such customer. Read the intervals from storage, so that Spark
+    can split a hot customer's transactions.
     """
-    validity = snapshot_validity(raw_customers)
     tx = first_arrivals.where(F.col("customer_id").isNotNull()).select(
         "transaction_id", "customer_id", F.col("ingested_at").alias("arrived_at")
     )
-    v = validity.alias("v")
-    t = tx.alias("t")
-    at_arrival = t.join(
-        v,
-        (F.col("t.customer_id") == F.col("v.customer_id"))
-        & (F.col("v.ingested_at") <= F.col("t.arrived_at"))
-        & (F.col("v.valid_to").isNull() | (F.col("t.arrived_at") < F.col("v.valid_to"))),
-        "left",
-    ).select(
-        F.col("t.transaction_id").alias("transaction_id"),
-        F.col("t.customer_id").alias("customer_id"),
-        F.col("v.region").alias("region_at_arrival"),
-        F.col("v.ingested_at").isNotNull().alias("known_at_arrival"),
-    )
-    now = validity.where(F.col("valid_to").isNull()).select("customer_id", F.col("region").alias("region_now"))
-    return at_arrival.join(now, "customer_id", "left").select(
-        "transaction_id", "customer_id", "region_at_arrival", "known_at_arrival", "region_now"
+    at = F.col("arrived_at")
+    within = (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    return tx.join(intervals.withColumnRenamed("customer_id", "known_id"), (F.col("customer_id") == F.col("known_id")) & within, "left").select(
+        "transaction_id",
+        "customer_id",
+        F.col("region").alias("region_at_arrival"),
+        F.col("valid_from").isNotNull().alias("known_at_arrival"),
+        "region_now",
     )
 
 

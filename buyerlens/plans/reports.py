@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators import analytics, quality, sketches
+from buyerlens.operators import analytics, customers, quality, sketches
 from buyerlens.operators.features import customers_without_purchases, first_purchase_latency, reference_date
 from buyerlens.operators.features import reference_dates as reference_dates_of
 from buyerlens.operators.refine import first_arrivals, first_arrivals_across_channels
@@ -30,6 +30,15 @@ def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(raw_path(data_dir, table))
 
 
+def _stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers read back from storage.
+
+    A deduplicated table keeps the partitioning of its window, and Spark then can't split
+    a hot customer's transactions in a join with it; a stored table allows that.
+    """
+    return store(silver_customers(spark, data_dir), new_run_dir(spark, "silver_customers"))
+
+
 # -- data quality -------------------------------------------------------------------
 
 
@@ -79,12 +88,12 @@ def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver transactions that match no silver customer."""
-    return quality.orphan_transactions(silver_transactions(spark, data_dir), silver_customers(spark, data_dir))
+    return quality.orphan_transactions(silver_transactions(spark, data_dir), _stored_customers(spark, data_dir))
 
 
 def customer_key_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan transactions whose customer id differs from a customer's only by case or white space."""
-    return quality.customer_key_variants(silver_transactions(spark, data_dir), silver_customers(spark, data_dir))
+    return quality.customer_key_variants(silver_transactions(spark, data_dir), _stored_customers(spark, data_dir))
 
 
 # -- features and dates -------------------------------------------------------------
@@ -142,8 +151,10 @@ def rfm_quintile_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_as_of_purchase_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw_c = _raw(spark, data_dir, "raw_customers")
-    return analytics.region_as_of_arrival(first_arrivals(_raw(spark, data_dir, "raw_transactions")), raw_c)
+    """Each transaction with its customer's region when it landed, and now."""
+    regions = analytics.region_intervals(_raw(spark, data_dir, "raw_customers"))
+    regions = store(regions, new_run_dir(spark, "region_intervals"))
+    return analytics.region_as_of_arrival(first_arrivals(_raw(spark, data_dir, "raw_transactions")), regions)
 
 
 # -- approximate reports ------------------------------------------------------------
@@ -154,7 +165,7 @@ def approx_distinct_buyers_monthly_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_spend_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_spend_percentiles(silver_transactions(spark, data_dir), silver_customers(spark, data_dir))
+    return sketches.approx_spend_percentiles(silver_transactions(spark, data_dir), _stored_customers(spark, data_dir))
 
 
 def heavy_hitter_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,13 +209,37 @@ def rfm_cell_migration_job(spark: SparkSession, data_dir: str, days: int = 90) -
     the reference date all read them.
     """
     tx = cut_lineage(silver_transactions(spark, data_dir))
-    customers = cut_lineage(silver_customers(spark, data_dir))
+    register = cut_lineage(silver_customers(spark, data_dir))
     end = tx.agg(F.max("transaction_date")).first()[0]
     if end is None:
         raise ValueError("no dated transaction: the reference date is undefined")
-    return analytics.rfm_cell_migration(customers, tx, end - dt.timedelta(days=days), end)
+    return analytics.rfm_cell_migration(register, tx, end - dt.timedelta(days=days), end)
 
 
 def segment_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register segment changes between consecutive customer snapshots."""
     return analytics.segment_transitions(_raw(spark, data_dir, "raw_customers"))
+
+
+def silver_customers_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every customer with its period of validity."""
+    return store(customers.customer_history(_raw(spark, data_dir, "raw_customers")), new_run_dir(spark, "customer_history"))
+
+
+def customer_identity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which customer ids belong to one person, by shared email addresses."""
+    raw = _raw(spark, data_dir, "raw_customers")
+    addresses = store(customers.email_links(raw), new_run_dir(spark, "customer_addresses"))
+    return store(customers.resolve_persons(raw, addresses), new_run_dir(spark, "persons"))
+
+
+def monthly_churn_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers gained, won back and lost per month."""
+    tx = silver_transactions(spark, data_dir)
+    return customers.monthly_churn_flow(silver_customers(spark, data_dir), tx, reference_date(tx))
+
+
+def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the same customers buy, for cross-selling."""
+    bought = customers.buyers_of_products(silver_transactions(spark, data_dir))
+    return customers.product_affinity(store(bought, new_run_dir(spark, "product_buyers")))

@@ -643,3 +643,68 @@ SELECT from_segment, to_segment, count(*)::BIGINT AS changes, count(DISTINCT cus
 FROM steps WHERE has_previous AND from_segment IS DISTINCT FROM to_segment
 GROUP BY from_segment, to_segment
 """
+
+SILVER_CUSTOMERS_HISTORY_SQL = f"""
+WITH snapshots AS (
+  SELECT DISTINCT customer_id, ingested_at, name, email, signup_date, region, segment FROM raw_customers
+), marked AS (
+  SELECT *, row_number() OVER w = 1
+    OR (name, email, signup_date, region, segment) IS DISTINCT FROM
+       (lag(name) OVER w, lag(email) OVER w, lag(signup_date) OVER w, lag(region) OVER w, lag(segment) OVER w) AS opens
+  FROM snapshots WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at)
+)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, name, email, {_date_rule('signup_date')} AS signup_date,
+       region, segment, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to,
+       lead(ingested_at) OVER w IS NULL AS is_current
+FROM marked WHERE opens WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at)
+"""
+
+CUSTOMER_IDENTITY_RESOLUTION_SQL = """
+WITH RECURSIVE addresses AS (
+  SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email
+  FROM raw_customers WHERE regexp_replace(email, '^\\s+|\\s+$', '', 'g') <> ''
+), links AS (
+  SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM addresses a JOIN addresses b USING (email)
+), reached AS (
+  SELECT DISTINCT customer_id, customer_id AS other FROM raw_customers
+  UNION
+  SELECT r.customer_id, l.b FROM reached r JOIN links l ON r.other = l.a
+)
+SELECT customer_id, min(other) AS person_id, count(*) AS ids FROM reached GROUP BY customer_id
+"""
+
+MONTHLY_CHURN_FLOW_SQL = f"""{WITH_SILVER}, days AS (
+  SELECT DISTINCT customer_id, transaction_date AS day FROM silver_transactions
+  WHERE transaction_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM silver_customers)
+), gaps AS (
+  SELECT day, lag(day) OVER w AS before, lead(day) OVER w AS after
+  FROM days WINDOW w AS (PARTITION BY customer_id ORDER BY day)
+), events AS (
+  SELECT day, 1 AS new, 0 AS back, 0 AS lapsed FROM gaps WHERE before IS NULL
+  UNION ALL SELECT day, 0, 1, 0 FROM gaps WHERE day - before > 90
+  UNION ALL SELECT day + 91, 0, 0, 1 FROM gaps
+    WHERE (after IS NULL OR after - day > 90) AND day + 91 <= (SELECT max(transaction_date) FROM silver_transactions)
+), active AS (
+  SELECT m.month, count(DISTINCT d.customer_id) AS n
+  FROM (SELECT DISTINCT CAST(date_trunc('month', day) AS DATE) AS month FROM events) m
+  JOIN days d ON d.day BETWEEN m.month - 91 AND m.month - 1 GROUP BY m.month
+)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, coalesce(any_value(n), 0) AS opening_active,
+       CAST(sum(new) AS BIGINT) AS new_customers, CAST(sum(back) AS BIGINT) AS won_back, CAST(sum(lapsed) AS BIGINT) AS lapsed,
+       sum(lapsed) / any_value(n) AS churn_rate
+FROM events LEFT JOIN active ON active.month = CAST(date_trunc('month', day) AS DATE) GROUP BY 1
+"""
+
+PRODUCT_AFFINITY_SQL = f"""{WITH_SILVER}, bought AS (
+  SELECT DISTINCT customer_id, lower(regexp_replace(product_id, '^\\s+|\\s+$', '', 'g')) AS product
+  FROM silver_transactions WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+), buyers AS (SELECT product, count(*) AS n FROM bought WHERE product <> '' GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS buyers_both
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product < b.product
+  WHERE a.product <> '' GROUP BY 1, 2 HAVING count(*) >= 10
+)
+SELECT product_a, product_b, a.n AS buyers_a, b.n AS buyers_b, buyers_both,
+       buyers_both * (SELECT count(DISTINCT customer_id) FROM bought)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN buyers a ON a.product = product_a JOIN buyers b ON b.product = product_b
+"""
