@@ -6,15 +6,17 @@ purchase (or since signup for non-buyers) at gold's reference date.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.operators.features import exact_mean
 from buyerlens.operators.ranking import exact_auc, exact_auc_by_column, prefix_sums
 
 FEATURES = ["frequency", "monetary_value"]
@@ -164,3 +166,48 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
 def auc_by_feature(labelled: DataFrame) -> DataFrame:
     """Exact AUC of each feature alone: P(churned value < active value) + half the ties."""
     return exact_auc_by_column(labelled, FEATURES, "churn", higher_is_positive=False)
+
+
+def early_warning_rows(silver_customers: DataFrame, silver_tx: DataFrame, as_of: dt.date, days: int = CHURN_DAYS) -> DataFrame:
+    """Active customers of three periods, with features up to each cutoff and whether they then stopped buying.
+
+    ``train`` looks from two spans of ``days`` before ``as_of``, ``test`` from one and
+    ``current`` from ``as_of`` itself, where ``churn`` is still unknown. Every
+    transaction is set against the three cutoffs and folded per customer in one pass.
+    """
+    cutoffs = [("train", as_of - dt.timedelta(2 * days)), ("test", as_of - dt.timedelta(days)), ("current", as_of)]
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), F.lit(day).alias("cutoff")) for name, day in cutoffs])
+    dated = silver_tx.where(F.col("transaction_date").isNotNull()).select(
+        "customer_id", "transaction_date", "amount", F.inline(periods)
+    )
+    past = F.col("transaction_date") <= F.col("cutoff")
+    ahead = ~past & (F.datediff("transaction_date", "cutoff") <= days)
+    known = dated.withColumn("past_amount", F.when(past, F.col("amount")))
+    folded = known.groupBy("customer_id", "period", "cutoff").agg(
+        F.max(F.when(past, F.col("transaction_date"))).alias("last"),
+        F.count_if(past).alias("frequency"),
+        F.coalesce(exact_mean("past_amount"), F.lit(0.0)).alias("monetary_value"),
+        F.count_if(ahead).alias("ahead"),
+    )
+    active = folded.withColumn("recency", F.datediff("cutoff", "last")).where(F.col("recency") <= days)
+    stopped = F.when(F.col("period") != "current", (F.col("ahead") == 0).cast("int"))
+    return active.join(silver_customers.select("customer_id"), "customer_id", "left_semi").select(
+        "period", "customer_id", "cutoff", "recency", "frequency", "monetary_value", stopped.alias("churn")
+    )
+
+
+def fit_early_warning(train: DataFrame) -> PipelineModel:
+    """Logistic regression on recency, frequency and monetary value, the last two on a log scale.
+
+    Amounts are held to a finite range first, so unusual ones can't spoil the fit.
+    Raises ValueError unless both classes are present.
+    """
+    classes = {r[0] for r in train.select("churn").distinct().collect()}
+    if classes != {0, 1}:
+        raise ValueError(f"early-warning training rows need active and churned customers; found classes {sorted(classes)}")
+    scales = SQLTransformer(
+        statement="SELECT *, ln(frequency + 1) AS log_frequency, signum(held) * ln(abs(held) + 1) AS log_value "
+        "FROM (SELECT *, greatest(least(monetary_value, 1e300D), -1e300D) AS held FROM __THIS__)"
+    )
+    assembler = VectorAssembler(inputCols=["recency", "log_frequency", "log_value"], outputCol="features")
+    return Pipeline(stages=[scales, assembler, LogisticRegression(labelCol="churn")]).fit(train)

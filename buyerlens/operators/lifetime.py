@@ -6,6 +6,7 @@ one aggregation per step (see ``fitting``), forecasts are column expressions.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -248,3 +249,23 @@ def campaign_lists(values: DataFrame, labels: DataFrame, share: float = 0.8, acc
         "churn",
         F.when(F.col("churn") == 1, "retention").otherwise("high_value").alias("list"),
     )
+
+
+def backtest_rows(silver_customers: DataFrame, silver_tx: DataFrame, cutoff: dt.date, days: int = FORECAST_HORIZON_DAYS) -> DataFrame:
+    """BG/NBD inputs known at ``cutoff``, next to each customer's purchases in the ``days`` after it.
+
+    Customers whose ages are unknown or negative are left out.
+    """
+    past = F.col("transaction_date") <= F.lit(cutoff)
+    ahead = ~past & (F.col("transaction_date") <= F.lit(cutoff + dt.timedelta(days)))
+    counts = silver_tx.where(F.col("transaction_date").isNotNull()).groupBy("customer_id").agg(
+        F.count_if(past).alias("before"), F.max(F.when(past, F.col("transaction_date"))).alias("last"), F.count_if(ahead).alias("after")
+    )
+    inputs = silver_customers.select("customer_id", "signup_date").join(counts, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("before", F.lit(0)).cast("bigint").alias("frequency"),
+        F.when(F.col("last").isNull(), 0).otherwise(F.datediff("last", "signup_date")).cast("int").alias("lifetimes_recency"),
+        F.datediff(F.lit(cutoff), "signup_date").cast("int").alias("T"),
+        F.coalesce("after", F.lit(0)).cast("bigint").alias("actual_purchases"),
+    )
+    return inputs.where((F.col("T") >= 0) & (F.col("lifetimes_recency") >= 0))

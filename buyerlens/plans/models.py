@@ -7,6 +7,7 @@ need a fit load it when present and fit (and store) it otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.ml import PipelineModel
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.operators import analytics, churn, lifetime
 from buyerlens.operators.refine import latest_snapshots
-from buyerlens.plans.medallion import gold_features, store
+from buyerlens.plans.medallion import gold_features, silver_customers, silver_transactions, store
 from buyerlens.sources.registry import fingerprint, model_path, path_exists
 from buyerlens.sources.tables import cut_lineage, new_run_dir, raw_path, read_table
 
@@ -23,7 +24,7 @@ log = logging.getLogger("buyerlens")
 
 RAW_TABLES = ["raw_customers", "raw_transactions"]
 # Part of every stored fit's key: bump it when the fitting method changes.
-FIT_METHOD_VERSION = 2
+FIT_METHOD_VERSION = 3
 
 
 def _key(spark: SparkSession, data_dir: str, settings: str) -> str:
@@ -57,7 +58,8 @@ def churn_class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_auc_by_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of each model feature alone against the churn label."""
-    return churn.auc_by_feature(churn.labelled_features(gold_features(spark, data_dir)))
+    labelled = churn.labelled_features(gold_features(spark, data_dir)).select(*churn.FEATURES, "churn")
+    return churn.auc_by_feature(cut_lineage(labelled))
 
 
 def churn_rate_by_region_cohort_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,18 +79,23 @@ class ChurnTraining:
         self.train = self.rows.where(F.col("split") == "train")
         self.train_rows = self.negatives + self.positives
         key = _key(spark, data_dir, f"churn-gbt|{params}")
-        self.model_path = model_path(spark, "churn-gbt", key)
+        self.finished = model_path(spark, "churn-gbt", key)
         self.model = self._load_or_fit()
 
     def _load_or_fit(self) -> PipelineModel:
-        if path_exists(self.spark, f"{self.model_path}/metadata/_SUCCESS"):
+        # The note of where the model lies is written last, so a half-saved model is never loaded.
+        if path_exists(self.spark, f"{self.finished}/_SUCCESS"):
+            self.model_path = read_table(self.spark, self.finished).first()["model_path"]
             return PipelineModel.load(self.model_path)
         if not self.negatives or not self.positives:
             raise ValueError(
                 f"churn training rows need both classes: {self.negatives} active, {self.positives} churned"
             )
         model = churn.fit_churn_model(self.train, self.positive_weight, self.params)
-        model.write().overwrite().save(self.model_path)
+        self.model_path = new_run_dir(self.spark, "churn_model")
+        model.write().save(self.model_path)
+        note = self.spark.createDataFrame([(self.model_path,)], "model_path string")
+        note.coalesce(1).write.mode("append").parquet(self.finished)
         return model
 
 
@@ -256,12 +263,12 @@ def purchase_forecast_training_job(spark: SparkSession, data_dir: str) -> DataFr
     """The forecast job: lifetime inputs, penalised fit, 90-day forecasts; stores params, forecasts and the top five."""
     gold = gold_features(spark, data_dir)
     summary = lifetime.lifetime_summary(gold)
-    rejected = lifetime.invalid_lifetime_count(gold).first()
-    log.info("forecast rejects %d of %d gold customers", rejected["invalid"], rejected["rows_in"])
     params = fitted_bgnbd(spark, data_dir)
     r = params.first()
     run_dir = new_run_dir(spark, "purchase_forecast")
     store(params, f"{run_dir}/params")
+    rejected = store(lifetime.invalid_lifetime_count(gold), f"{run_dir}/rejected").first()
+    log.info("forecast rejects %d of %d gold customers", rejected["invalid"], rejected["rows_in"])
     forecasts = store(
         lifetime.with_expected_purchases(summary, (r["r"], r["alpha"], r["a"], r["b"])), f"{run_dir}/forecasts"
     )
@@ -307,3 +314,48 @@ def customer_value_by_segment_job(spark: SparkSession, data_dir: str) -> DataFra
         lifetime.lifetime_summary(gold), gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
     )
     return analytics.value_by_segment(churn.churn_labels(gold), segments, values)
+
+
+def churn_early_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each active customer stops buying, learnt from an earlier period and tested on a later one.
+
+    Stores the model, the scored rows and a summary with the ROC AUC of the test period.
+    """
+    tx = silver_transactions(spark, data_dir)
+    as_of = tx.agg(F.max("transaction_date")).first()[0]
+    if as_of is None:
+        raise ValueError("no dated transaction: the reference date is undefined")
+    run_dir = new_run_dir(spark, "early_warning")
+    rows = store(churn.early_warning_rows(silver_customers(spark, data_dir), tx, as_of), f"{run_dir}/rows")
+    model = churn.fit_early_warning(rows.where(F.col("period") == "train"))
+    model.write().save(f"{run_dir}/model")
+    scored = store(churn.score(model, rows).select(*rows.columns, "churn_probability"), f"{run_dir}/scores")
+    tested = churn.exact_auc(scored.where(F.col("period") == "test"), "churn_probability", "churn")
+    summary = store(tested.select(F.lit(as_of).alias("as_of"), "positives", "negatives", "auc"), f"{run_dir}/summary")
+    log.info("early warning: %s", summary.first())
+    return scored
+
+
+def purchase_forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's 90-day forecast, fitted without the last 90 days, against the purchases that followed.
+
+    Stores the rows and a summary with both totals and the mean absolute error.
+    """
+    end = gold_features(spark, data_dir).agg(F.max("last_purchase_date")).first()[0]
+    if end is None:
+        raise ValueError("no customer has a dated purchase: the forecast date is undefined")
+    cutoff = end - dt.timedelta(lifetime.FORECAST_HORIZON_DAYS)
+    run_dir = new_run_dir(spark, "forecast_backtest")
+    known = lifetime.backtest_rows(silver_customers(spark, data_dir), silver_transactions(spark, data_dir), cutoff)
+    rows = store(known, f"{run_dir}/rows")
+    fit = lifetime.fit_bgnbd(rows)
+    forecast = lifetime.with_expected_purchases(rows, (fit.r, fit.alpha, fit.a, fit.b)).select(
+        "customer_id", "frequency", "lifetimes_recency", "T", "predicted_purchases", "actual_purchases"
+    )
+    forecast = store(forecast, f"{run_dir}/forecasts")
+    error = F.abs(F.col("predicted_purchases") - F.col("actual_purchases"))
+    totals = forecast.agg(
+        F.sum("predicted_purchases").alias("predicted"), F.sum("actual_purchases").alias("actual"), F.avg(error).alias("mean_absolute_error")
+    )
+    log.info("forecast backtest: %s", store(totals, f"{run_dir}/summary").first())
+    return forecast
