@@ -1,23 +1,20 @@
 """Streaming upsert of customer register snapshots into silver customers.
 
-Each micro-batch is merged into the current table: a snapshot replaces the
-stored row of its customer only when it is later (by ``ingested_at``), so
-out-of-order snapshots never overwrite newer ones. Micro-batch N writes table
-version N from version N-1; replaying N after a restart recomputes the same
-version, and the latest complete version is the current table.
+Each micro-batch writes the latest snapshot of the customers it touches to a folder of
+its own, which a replay replaces. Reading the table keeps each customer's latest row
+(by ``ingested_at``), so out-of-order snapshots never hide newer ones and no micro-batch
+reads or rewrites customers that didn't change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from buyerlens.plans.incremental import UPSERT_COLUMNS, upsert_snapshots
-from buyerlens.sources.registry import path_exists
-from buyerlens.streaming.transactions import read_landing
+from buyerlens.operators.refine import dedup_by_key, latest_snapshots, smallest_first
+from buyerlens.streaming.transactions import read_landing, start_stream, write_micro_batch
 
 RAW_CUSTOMERS_SCHEMA = StructType(
     [
@@ -32,36 +29,10 @@ RAW_CUSTOMERS_SCHEMA = StructType(
 )
 
 
-def _latest_complete(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Highest version folder with a _SUCCESS marker (and below ``before``)."""
-    if not path_exists(spark, table):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        v = int(name[2:])
-        if before is not None and v >= before:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{name}/_SUCCESS")) and (best is None or v > best):
-            best = v
-    return best
-
-
-def upsert_batch(table: str) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _latest_complete(spark, table, before=batch_id)
-        current = spark.read.parquet(f"{table}/v={prev}") if prev is not None else None
-        upsert_snapshots(current, batch).select(*UPSERT_COLUMNS).write.mode("overwrite").parquet(
-            f"{table}/v={batch_id}"
-        )
-
-    return handle
+SILVER_CUSTOMERS_SCHEMA = (
+    "customer_id string, name string, email string, signup_date date, region string, segment string, "
+    "updated_at timestamp"
+)
 
 
 def start_snapshot_upsert(
@@ -69,25 +40,19 @@ def start_snapshot_upsert(
     landing_dir: str,
     table: str,
     checkpoint: str,
-    available_now: bool = True,
+    processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
 ) -> StreamingQuery:
     """Start merging landed register snapshots into the silver customers table."""
     stream = read_landing(spark, landing_dir, RAW_CUSTOMERS_SCHEMA, max_files_per_trigger, recursive)
-    writer = (
-        stream.writeStream.foreachBatch(upsert_batch(table))
-        .option("checkpointLocation", checkpoint)
-        .queryName("snapshot_upsert")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    write = write_micro_batch(table)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(latest_snapshots(batch), batch_id))
+    return start_stream(writer, checkpoint, "snapshot_upsert", processing_time)
 
 
 def read_current_customers(spark: SparkSession, table: str) -> DataFrame:
-    version = _latest_complete(spark, table)
-    if version is None:
-        return spark.createDataFrame([], "customer_id string, name string, email string, signup_date date, "
-                                         "region string, segment string, updated_at timestamp")
-    return spark.read.parquet(f"{table}/v={version}").select(*UPSERT_COLUMNS)
+    """Each customer's latest snapshot."""
+    changes = spark.read.schema(SILVER_CUSTOMERS_SCHEMA).parquet(table).drop("batch_id")
+    order = [F.col("updated_at").desc()] + smallest_first(["name", "email", "region", "segment"])
+    return dedup_by_key(changes, ["customer_id"], order)

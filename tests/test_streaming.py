@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from buyerlens.operators.refine import first_arrivals
@@ -38,12 +41,17 @@ def test_transaction_stream_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     landing, lake, ckpt = f"{root}/landing", f"{root}/lake", f"{root}/ckpt"
     _tx(spark, BATCH_1).write.parquet(f"{landing}/run-1")
-    tx_stream.start_transaction_ingest(spark, landing, lake, ckpt, recursive=True).awaitTermination()
+    tx_stream.ingest_transactions(spark, landing, lake, ckpt, recursive=True)
     _tx(spark, BATCH_2).write.parquet(f"{landing}/run-2")
     # A new query on the same checkpoint resumes after the first run.
-    tx_stream.start_transaction_ingest(spark, landing, lake, ckpt, recursive=True).awaitTermination()
-    tx_stream.start_transaction_ingest(spark, landing, lake, ckpt, recursive=True).awaitTermination()
+    tx_stream.ingest_transactions(spark, landing, lake, ckpt, recursive=True)
+    tx_stream.ingest_transactions(spark, landing, lake, ckpt, recursive=True)
 
+    _assert_whole(spark, lake)
+
+
+def _assert_whole(spark, lake):
+    """The tables hold both runs, nothing lost or repeated."""
     all_rows = _tx(spark, BATCH_1 + BATCH_2)
     silver = tx_stream.read_silver_stream(spark, lake)
     assert normalised(silver.collect()) == normalised(first_arrivals(all_rows).collect())
@@ -118,33 +126,40 @@ def test_windowed_revenue_drops_rows_behind_watermark(spark):
     assert dt.date(2024, 1, 30) not in got  # still open behind the watermark
 
 
-def test_replayed_micro_batch_changes_nothing(spark):
-    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
-    lake = f"{root}/lake"
-    handle = tx_stream.ingest_transactions_batch(lake)
-    handle(_tx(spark, BATCH_1), 0)
-    handle(_tx(spark, BATCH_2), 1)
-    before = normalised(tx_stream.read_silver_stream(spark, lake).collect())
-    daily = normalised(tx_stream.read_daily_revenue(spark, lake).collect())
-    # A restart re-runs the last micro-batch over the same rows.
-    handle(_tx(spark, BATCH_2), 1)
-    assert normalised(tx_stream.read_silver_stream(spark, lake).collect()) == before
-    assert normalised(tx_stream.read_daily_revenue(spark, lake).collect()) == daily
-    assert tx_stream.read_bronze_stream(spark, lake).count() == len(BATCH_1) + len(BATCH_2)
-
-
-def test_state_snapshots_give_the_same_fold(spark):
-    root = tempfile.mkdtemp(prefix="compact-", dir="/tmp")
-    plain, compacted = f"{root}/plain", f"{root}/compacted"
-    batches = [BATCH_1, BATCH_2, [("t6", "b", "2024-01-03T10:00:00", 7.0, "p", _t(3, 1))]]
-    for lake, every in ((plain, 0), (compacted, 2)):
-        handle = tx_stream.ingest_transactions_batch(lake, compact_every=every)
-        for i, rows in enumerate(batches):
-            handle(_tx(spark, rows), i)
-    assert normalised(tx_stream.read_customer_rfm(spark, plain).collect()) == normalised(
-        tx_stream.read_customer_rfm(spark, compacted).collect()
-    )
-    assert normalised(tx_stream.read_daily_revenue(spark, plain).collect()) == normalised(
-        tx_stream.read_daily_revenue(spark, compacted).collect()
-    )
-    assert tx_stream.latest_snapshot(spark, f"{compacted}/customer_partials") == 1
+@pytest.mark.parametrize(
+    "table,finished,stopped_run",
+    [("silver_stream", False, 0), ("silver_stream", True, 1), ("customer_totals", False, 0), ("day_buyers", True, 1)],
+)
+def test_stop_around_a_write_and_restart(spark, monkeypatch, table, finished, stopped_run):
+    root = tempfile.mkdtemp(prefix="stopped-", dir="/tmp")
+    landing, lake, ckpt = f"{root}/landing", f"{root}/lake", f"{root}/ckpt"
+    for run, rows in enumerate((BATCH_1, BATCH_2)):
+        _tx(spark, rows).write.parquet(f"{landing}/run-{run}")
+        if run == stopped_run:
+            with monkeypatch.context() as patched:
+                patched.setattr(tx_stream, "write_micro_batch", _stopping(table, finished))
+                with pytest.raises(StreamingQueryException):
+                    tx_stream.ingest_transactions(spark, landing, lake, ckpt, recursive=True)
+        tx_stream.ingest_transactions(spark, landing, lake, ckpt, recursive=True)
+    _assert_whole(spark, lake)
+
+
+def _stopping(stopped_table, finished):
+    """The micro-batch writer, but it stops at one table: after its write, or with an unfinished folder."""
+    write_micro_batch = tx_stream.write_micro_batch
+
+    def writer(table):
+        write = write_micro_batch(table)
+
+        def handle(batch, batch_id):
+            if not table.endswith(stopped_table):
+                return write(batch, batch_id)
+            if finished:
+                write(batch, batch_id)
+            else:
+                os.makedirs(f"{table}/batch_id={batch_id}/_temporary")
+            raise RuntimeError("stopped for the test")
+
+        return handle
+
+    return writer
