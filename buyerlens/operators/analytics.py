@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import days_between, month_start
-from buyerlens.operators.features import customer_features
+from buyerlens.operators.features import beyond_decimal, customer_features, exact_decimal, exact_sum
 from buyerlens.operators.ranking import order_statistic_cutoffs, prefix_sums, score_by_quantile
 from buyerlens.sources.tables import cut_lineage
 
@@ -26,16 +26,6 @@ def _revenue(col: str = "amount") -> Column:
     return F.sum(col)
 
 
-def exact_money_sum(col: str = "amount") -> Column:
-    """Sum of non-null amounts in exact decimal arithmetic, returned as a double.
-
-    Used where results are ranked or compared: a double sum depends on the
-    order rows arrive in, so equal totals could rank differently from run to
-    run. The decimal sum does not depend on partitioning.
-    """
-    return F.sum(F.col(col).cast("decimal(38,10)")).cast("double")
-
-
 def monthly_revenue_by_region(silver_tx: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Revenue, transactions and buyers per calendar month and customer region."""
     per_customer_month = (
@@ -118,7 +108,7 @@ def top_customers_per_region(silver_tx: DataFrame, silver_customers: DataFrame,
     spend = (
         silver_tx.where(F.col("amount").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(exact_money_sum("amount").alias("total_spend"))
+        .agg(exact_sum("amount").alias("total_spend"))
     )
     joined = spend.join(silver_customers.select("customer_id", "region"), "customer_id", "inner")
     w = Window.partitionBy("region").orderBy(F.col("total_spend").desc(), F.col("customer_id").asc())
@@ -185,12 +175,15 @@ def product_revenue_ranking(silver_tx: DataFrame) -> DataFrame:
     revenues rather than a single-task window.
     """
     per_product_buyer = silver_tx.groupBy("product_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(38,10)")).alias("revenue")
+        F.count(F.lit(1)).alias("n"),
+        F.sum(exact_decimal("amount")).alias("revenue"),
+        F.sum("amount").alias("rough_revenue"),
+        beyond_decimal("amount").alias("beyond"),
     )
     per_product = per_product_buyer.groupBy("product_id").agg(
         F.sum("n").cast("bigint").alias("transactions"),
         F.count("customer_id").cast("bigint").alias("buyers"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        F.when(F.sum("beyond") > 0, F.sum("rough_revenue")).otherwise(F.sum("revenue").cast("double")).alias("revenue"),
     )
     levels = (
         per_product.where(F.col("revenue").isNotNull())

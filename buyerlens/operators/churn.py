@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.features import exact_mean
@@ -33,12 +33,17 @@ class BoostingParams:
     seed: int = 42
 
 
+def churned(days: int = CHURN_DAYS) -> Column:
+    """1 for customers whose last purchase lies more than ``days`` days back, else 0."""
+    return F.when(F.col("recency") > days, 1).otherwise(0).cast("int")
+
+
 def churn_labels(gold: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """1 when recency exceeds ``days``, else 0; a null recency gives 0."""
     return gold.select(
         "customer_id",
         "recency",
-        F.when(F.col("recency") > days, 1).otherwise(0).cast("int").alias("churn"),
+        churned(days).alias("churn"),
     )
 
 
@@ -51,7 +56,7 @@ def labelled_features(gold: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
         "recency",
         "frequency",
         "monetary_value",
-        F.when(F.col("recency") > days, 1).otherwise(0).cast("int").alias("churn"),
+        churned(days).alias("churn"),
     )
 
 

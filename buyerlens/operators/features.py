@@ -41,17 +41,30 @@ def as_date_column(as_of: Column | str | dt.date | None, default: Column) -> Col
     return F.lit(as_of).cast("date") if isinstance(as_of, dt.date) else F.to_date(F.lit(as_of))
 
 
+def exact_decimal(col: str) -> Column:
+    """The value as a decimal; null for NaN, infinite values and those from 1e18 on, whose sums could overflow."""
+    return F.col(col).try_cast("decimal(28,10)")
+
+
+def beyond_decimal(col: str) -> Column:
+    """How many values of a group ``exact_decimal`` can't hold."""
+    return F.count_if(F.col(col).isNotNull() & exact_decimal(col).isNull())
+
+
+def exact_sum(col: str) -> Column:
+    """Sum of non-null values as a double, by the rule of ``exact_mean``."""
+    return F.when(beyond_decimal(col) > 0, F.sum(col)).otherwise(F.sum(exact_decimal(col)).cast("double"))
+
+
 def exact_mean(col: str) -> Column:
     """Mean of non-null values summed in exact decimal arithmetic, as a double.
 
     A double sum depends on the order rows arrive in, so two customers with
     the same true mean could get values a bit apart and rank differently from
     run to run; the decimal mean does not depend on partitioning. Where a value
-    is no such decimal (NaN, infinite or from 1e28 on), the mean of the doubles stands.
+    is no such decimal (NaN, infinite or from 1e18 on), the mean of the doubles stands.
     """
-    exact = F.col(col).try_cast("decimal(38,10)")
-    beyond = F.count_if(F.col(col).isNotNull() & exact.isNull()) > 0
-    return F.when(beyond, F.avg(col)).otherwise(F.avg(exact).cast("double"))
+    return F.when(beyond_decimal(col) > 0, F.avg(col)).otherwise(F.avg(exact_decimal(col)).cast("double"))
 
 
 def rfm_aggregate(silver_tx: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ FORECAST_HORIZON_DAYS = 90
 BGNBD_PENALIZER = 0.1
 
 
-def lifetime_inputs(gold: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Purchase count, age at last purchase and age today for every gold customer.
+def with_lifetime(gold: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Gold with each customer's age at the last purchase and age today.
 
     ``T`` runs from signup to the forecast date (the latest last purchase in
     gold unless ``as_of`` is given). ``lifetimes_recency`` runs from signup to
@@ -37,8 +37,7 @@ def lifetime_inputs(gold: DataFrame, as_of: Column | None = None) -> DataFrame:
     """
     ref = as_of if as_of is not None else forecast_date(gold)
     return gold.select(
-        "customer_id",
-        "frequency",
+        "*",
         F.when(F.col("frequency") == 0, F.lit(0))
         .otherwise(days_between("signup_date", "last_purchase_date"))
         .cast("int")
@@ -47,7 +46,13 @@ def lifetime_inputs(gold: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
-def _valid(df: DataFrame) -> Column:
+def lifetime_inputs(gold: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Purchase count and both ages of every gold customer."""
+    return with_lifetime(gold, as_of).select("customer_id", "frequency", "lifetimes_recency", "T")
+
+
+def valid_lifetime() -> Column:
+    """Whether both ages are known, not negative and in order."""
     return (
         F.col("T").isNotNull()
         & F.col("lifetimes_recency").isNotNull()
@@ -60,7 +65,7 @@ def _valid(df: DataFrame) -> Column:
 def lifetime_summary(gold: DataFrame, as_of: Column | None = None) -> DataFrame:
     """The BG/NBD input: customers whose ages are known and not negative."""
     inputs = lifetime_inputs(gold, as_of)
-    return inputs.where(_valid(inputs))
+    return inputs.where(valid_lifetime())
 
 
 def invalid_lifetime_count(gold: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def invalid_lifetime_count(gold: DataFrame) -> DataFrame:
     inputs = lifetime_inputs(gold)
     return inputs.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_in"),
-        F.count_if(~F.coalesce(_valid(inputs), F.lit(False))).cast("bigint").alias("invalid"),
+        F.count_if(~F.coalesce(valid_lifetime(), F.lit(False))).cast("bigint").alias("invalid"),
     )
 
 
@@ -218,16 +223,15 @@ def with_expected_spend(rows: DataFrame, params: Sequence[float] = DEFAULT_GAMMA
 
 
 def customer_value(
-    summary: DataFrame,
     gold: DataFrame,
     bgnbd_params: Sequence[float],
     gg_params: Sequence[float],
     horizon: float = FORECAST_HORIZON_DAYS,
 ) -> DataFrame:
     """Expected spend over the horizon: forecast purchases times expected spend per purchase."""
-    purchases = with_expected_purchases(summary, bgnbd_params, horizon).select("customer_id", "predicted_purchases")
-    spend = with_expected_spend(spend_rows(gold), gg_params).select("customer_id", "expected_spend")
-    return purchases.join(spend, "customer_id", "inner").select(
+    buyers = spend_rows(with_lifetime(gold).where(valid_lifetime()))
+    rows = buyers.select("customer_id", "frequency", "monetary_value", "lifetimes_recency", "T")
+    return with_expected_spend(with_expected_purchases(rows, bgnbd_params, horizon), gg_params).select(
         "customer_id",
         "predicted_purchases",
         "expected_spend",

@@ -242,7 +242,7 @@ def customer_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Expected 90-day spend per customer from the fitted purchase and spend models; stored."""
     gold = gold_features(spark, data_dir)
     values = lifetime.customer_value(
-        lifetime.lifetime_summary(gold), gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
+        gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
     )
     return store(values, new_run_dir(spark, "customer_value"))
 
@@ -251,7 +251,7 @@ def campaign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and high-value lists: customers in the top fifth of lifetime value; stored."""
     gold = gold_features(spark, data_dir)
     values = lifetime.customer_value(
-        lifetime.lifetime_summary(gold), gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
+        gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
     )
     lists = lifetime.campaign_lists(values, churn.churn_labels(gold))
     return store(lists, new_run_dir(spark, "campaign_lists"), partition_by=["list"]).select(
@@ -283,13 +283,10 @@ def customer_wide_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = latest_snapshots(spark.read.parquet(raw_path(data_dir, "raw_customers"))).select(
         "customer_id", "segment"
     )
-    inputs = lifetime.lifetime_summary(gold).select("customer_id", "lifetimes_recency", "T")
-    labels = churn.churn_labels(gold).select("customer_id", "churn")
+    valid = F.coalesce(lifetime.valid_lifetime(), F.lit(False))
     return (
-        gold.select("customer_id", "region", "signup_date", "frequency", "monetary_value", "recency")
+        lifetime.with_lifetime(gold)
         .join(segments, "customer_id", "left")
-        .join(labels, "customer_id", "left")
-        .join(inputs, "customer_id", "left")
         .select(
             "customer_id",
             "region",
@@ -298,10 +295,10 @@ def customer_wide_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
             "frequency",
             "monetary_value",
             "recency",
-            "churn",
-            "lifetimes_recency",
-            "T",
-            F.col("T").isNotNull().alias("lifetime_valid"),
+            churn.churned().alias("churn"),
+            F.when(valid, F.col("lifetimes_recency")).alias("lifetimes_recency"),
+            F.when(valid, F.col("T")).alias("T"),
+            valid.alias("lifetime_valid"),
         )
     )
 
@@ -311,7 +308,7 @@ def customer_value_by_segment_job(spark: SparkSession, data_dir: str) -> DataFra
     gold = gold_features(spark, data_dir)
     segments = latest_snapshots(spark.read.parquet(raw_path(data_dir, "raw_customers")))
     values = lifetime.customer_value(
-        lifetime.lifetime_summary(gold), gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
+        gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
     )
     return analytics.value_by_segment(churn.churn_labels(gold), segments, values)
 

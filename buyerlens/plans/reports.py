@@ -208,7 +208,8 @@ def rfm_cell_migration_job(spark: SparkSession, data_dir: str, days: int = 90) -
     Both silver tables are materialised once, since the two scoring passes and
     the reference date all read them.
     """
-    tx = cut_lineage(silver_transactions(spark, data_dir))
+    used = ["transaction_id", "customer_id", "transaction_date", "amount"]
+    tx = cut_lineage(silver_transactions(spark, data_dir).select(*used))
     register = cut_lineage(silver_customers(spark, data_dir))
     end = tx.agg(F.max("transaction_date")).first()[0]
     if end is None:

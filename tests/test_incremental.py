@@ -76,3 +76,42 @@ def test_bronze_job_keeps_every_row(spark, small):
     raw = bronze_transactions(spark, small)
     assert out.count() == raw.count()
     assert out.where(F.col("batch_date").isNull()).count() == 0
+
+
+def test_running_means_keep_unusual_amounts(spark):
+    """Amounts made up for the test: beyond decimals, not a number, plain."""
+    first = [("big", 1e30), ("odd", 1.0), ("plain", 0.1)]
+    second = [("big", 3e30), ("odd", float("nan")), ("plain", 0.2)]
+    aggregates = None
+    for rows in (first, second):
+        batch = spark.createDataFrame(rows, "customer_id string, amount double").select(
+            "*", F.lit("t").alias("transaction_id"), F.lit("2024-01-01").cast("date").alias("transaction_date")
+        )
+        aggregates = incremental.merge_aggregates(aggregates, incremental.batch_aggregates(batch))
+    customers = aggregates.select("customer_id", *[F.lit(None).cast(t).alias(c) for c, t in (("name", "string"), ("email", "string"), ("signup_date", "date"), ("region", "string"))])
+    gold = incremental.gold_from_state(customers, aggregates, F.lit("2024-01-02").cast("date"))
+    means = {r.customer_id: r.monetary_value for r in gold.collect()}
+    assert means["big"] == 2e30 and means["odd"] != means["odd"] and means["plain"] == 0.15
+
+
+def test_stopped_backfill_resumes_at_its_last_commit(spark, small, monkeypatch):
+    raw = spark.read.parquet(os.path.join(small, "raw_transactions.parquet"))
+    bronze = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
+    days = incremental.landing_days(raw)[:9]
+    commits = []
+
+    def commit_once(*args):
+        if commits:
+            raise RuntimeError("stopped for the test")
+        commits.append(args)
+        commit(*args)
+
+    commit = incremental.commit
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "commit", commit_once)
+        with pytest.raises(RuntimeError):
+            incremental.append_bronze_batches(spark, raw, bronze, days, days_per_commit=4)
+    assert incremental.committed_days(spark, bronze) == set(days[:4])
+    incremental.append_bronze_batches(spark, raw, bronze, days[4:])
+    landed = raw.where(incremental.landed_on(days))
+    assert incremental.read_bronze_batches(spark, bronze).count() == landed.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import random
 import tempfile
 
@@ -86,3 +88,59 @@ def test_bgnbd_fit_lowers_the_objective(spark):
     assert fit.objective <= -at_one + 0.1 * 4 + 1e-9
     forecasts = lifetime.with_expected_purchases(summary, fit.params).collect()
     assert all(r.predicted_purchases >= 0 for r in forecasts)
+
+
+def test_metrics_of_hand_counted_predictions(spark):
+    scored = spark.createDataFrame(
+        [(1, 1.0, 0.9), (1, 0.0, 0.4), (0, 1.0, 0.6), (0, 0.0, 0.1), (0, 0.0, 0.2)],
+        "churn int, prediction double, churn_probability double",
+    )
+    metrics = churn.classification_metrics(scored).first()
+    assert (metrics.accuracy, metrics.f1) == (0.6, 0.5)
+    assert metrics.roc_auc == pytest.approx(5 / 6)
+
+
+def test_gamma_gamma_fit_is_a_minimum(spark):
+    """Spend drawn from the model itself; the likelihood is recomputed with the standard library."""
+    random.seed(3)
+    rows = []
+    for _ in range(500):
+        x, rate = random.randint(1, 9), random.gammavariate(4.0, 1 / 15.0)
+        rows.append((x, random.gammavariate(6.0 * x, 1 / (x * rate))))
+
+    def objective(p, q, v):
+        return -sum(
+            math.lgamma(p * x + q) - math.lgamma(p * x) - math.lgamma(q) + q * math.log(v)
+            + (p * x - 1) * math.log(m) + p * x * math.log(x) - (p * x + q) * math.log(x * m + v)
+            for x, m in rows
+        ) / len(rows)
+
+    fit = lifetime.fit_gamma_gamma(spark.createDataFrame(rows, "frequency long, monetary_value double"))
+    assert fit.converged and fit.customers == 500
+    found = [fit.p, fit.q, fit.v]
+    for k in range(3):
+        for step in (0.97, 1.03):
+            moved = [n * step if i == k else n for i, n in enumerate(found)]
+            assert objective(*moved) > objective(*found)
+
+
+def test_customer_value_and_campaign_lists(spark):
+    day = dt.date(2024, 6, 1)
+    gold = spark.createDataFrame(
+        [
+            ("buyer", day - dt.timedelta(300), day, 2, 30.0),
+            ("never", day - dt.timedelta(300), None, 0, 0.0),
+            ("refunds", day - dt.timedelta(300), day, 3, -5.0),
+            ("undated", None, day, 3, 5.0),
+        ],
+        "customer_id string, signup_date date, last_purchase_date date, frequency long, monetary_value double",
+    )
+    (row,) = lifetime.customer_value(gold, lifetime.DEFAULT_BGNBD_PARAMS, (2.0, 3.0, 20.0)).collect()
+    assert row.customer_id == "buyer"
+    assert row.expected_spend == pytest.approx(2 * (20 + 2 * 30) / (2 * 2 + 3 - 1))
+    assert row.lifetime_value == pytest.approx(row.predicted_purchases * row.expected_spend)
+
+    values = spark.createDataFrame([(str(i), float(i)) for i in range(1, 11)], "customer_id string, lifetime_value double")
+    labels = values.select("customer_id", (F.col("lifetime_value") == 9).cast("int").alias("churn"))
+    lists = {r.customer_id: r.list for r in lifetime.campaign_lists(values, labels).collect()}
+    assert lists == {"8": "high_value", "9": "retention", "10": "high_value"}
