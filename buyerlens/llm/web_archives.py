@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import logging
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from buyerlens.llm.storage import stored
 
+log = logging.getLogger("buyerlens")
+
 #: Header fields of ARC records by version, for archives whose version block has no field line.
 ARC_FIELDS = {
     "1": ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
@@ -37,6 +41,8 @@ ARC_FIELDS = {
         "Archive-length",
     ],
 }
+#: What header fields may hold; others have no spaces. URLs, types and redirect targets often come unescaped.
+FIELD_PATTERNS = {"URL": ".*", "Archive-date": r"\d{12,17}", "Content-type": ".*?", "Result-code": r"[-\d]*", "Location": ".*"}
 #: Bytes of payloads that a task hands on at once.
 BATCH_BYTES = 16 << 20
 
@@ -46,36 +52,52 @@ RECORD_SCHEMA = (
 )
 
 
+def _header_pattern(fields: list[str]) -> re.Pattern:
+    """Header lines of records with these fields, the last of which is the length."""
+    kinds = [FIELD_PATTERNS.get(name, r"\S*") for name in fields[:-1]] + [r"\d+"]
+    return re.compile(" ".join(f"({kind})" for kind in kinds), re.ASCII)
+
+
 def arc_records(name: str, content: bytes) -> Iterator[dict]:
     """The records of an ARC file (plain or gzipped), without its version block.
 
-    A record whose declared length passes the end of the file is cut there, and reading
-    stops at a header line that doesn't have the version's fields.
+    A URL may be empty or hold spaces. A record whose declared length passes the end of
+    the file is cut there. Where no header line stands, as after a wrong length, reading
+    goes on at the next one, and a warning names the bytes passed over.
     """
     if content[:2] == b"\x1f\x8b":
         content = gzip.decompress(content)
-    fields, at = ARC_FIELDS["1"], 0
+    fields, at, lost = ARC_FIELDS["1"], 0, None
+    pattern = _header_pattern(fields)
     while at < len(content):
         if content[at : at + 1] in (b"\n", b"\r"):  # records are set apart by line ends
             at += 1
             continue
         end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").strip()
-        values = line.split(" ")
-        if line.startswith("filedesc://"):
+        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip()
+        size = line.rpartition(" ")[2]
+        about = line.startswith("filedesc://")
+        found = end >= 0 and size.isdecimal() and (about or pattern.fullmatch(line))
+        if not found:
+            lost = at if lost is None else lost
+            at = end + 1 if end >= 0 else len(content)
+            continue
+        if lost is not None:
+            log.warning("%s: no record header in bytes %d to %d", name, lost, at)
+            lost = None
+        if about:
             start = end + 1
-            block = content[start : start + int(values[-1])].decode("utf-8", "replace").splitlines()
+            block = content[start : start + int(size)].decode("utf-8", "replace").splitlines()
             fields = block[1].split(" ") if len(block) > 1 and block[1] else ARC_FIELDS[block[0][:1]]
-            at = start + int(values[-1])
+            pattern = _header_pattern(fields)
+            at = start + int(size)
             continue
-        if end < 0 or len(values) != len(fields) or not values[-1].isdigit():
-            return
-        header = dict(zip(fields, values))
-        body = content[end + 1 : end + 1 + int(values[-1])]
+        header = dict(zip(fields, found.groups()))
+        body = content[end + 1 : end + 1 + int(size)]
         http, payload = b"", body
         if body.startswith(b"HTTP/") and (split := body.find(b"\r\n\r\n")) >= 0:
             http, payload = body[: split + 4], body[split + 4 :]
-        date = header["Archive-date"]
+        date = header["Archive-date"].ljust(14, "0")
         yield {
             "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>",
             "uri": header["URL"],
@@ -87,7 +109,9 @@ def arc_records(name: str, content: bytes) -> Iterator[dict]:
             "payload_bytes": len(payload),
             "payload_sha1": hashlib.sha1(payload).hexdigest(),
         }
-        at = end + 1 + int(values[-1])
+        at = end + 1 + int(size)
+    if lost is not None:
+        log.warning("%s: no record header in bytes %d to %d", name, lost, len(content))
 
 
 def warc_records(content: bytes) -> Iterator[dict]:

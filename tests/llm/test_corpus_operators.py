@@ -26,7 +26,7 @@ from buyerlens.llm.mixing import mix_sources, mixed_documents
 from buyerlens.llm.simhash import close_pairs, near_duplicates, text_fingerprint
 from buyerlens.llm.token_shards import permuted, read_sequences, write_training_order
 from buyerlens.llm.toxicity import Landmarks, score_toxicity, train_toxicity_model
-from buyerlens.llm.web_archives import ARC_FIELDS, convert_archives, read_warc
+from buyerlens.llm.web_archives import ARC_FIELDS, arc_records, convert_archives, read_warc
 
 DOCS = "doc_id long, text string, source string, score double, key string"
 
@@ -271,6 +271,29 @@ def test_archives_convert_and_read_back(spark, tmp_path, version):
     assert found["http://h/0"].refers_to_date == "2020-01-01T00:00:02Z"
 
 
+@pytest.mark.parametrize("version", ["1", "2"])
+def test_archives_are_read_past_odd_header_lines(version, caplog):
+    about = f"{version} 0 test\n{' '.join(ARC_FIELDS[version])}\n"
+    content = f"filedesc://a.arc 0.0.0.0 20200101000000 text/plain {len(about)}\n{about}"
+    more = "" if version == "1" else " 200 - http://h/to here 0 a"
+    for url in ["http://h/0", "", "http://h/a b  c", "http://h/3"]:
+        content += f"\n{url} 192.0.2.1 20200101000000 text/html; charset=utf-8{more} 5\n<{url[-1:]:>3}>"
+    # A header without a date, and one with a wrong length, both made up for the test.
+    content += f"\nhttp://h/4 192.0.2.1 text/html{more} 5\nlost\n\nhttp://h/5 192.0.2.1 20200101000000 text/html{more} 2\nwhole\n"
+    content += f"\nhttp://h/6 192.0.2.1 20200101000000 text/html{more} 4\nlast"
+    found = [(r["uri"], r["ip"], r["content_type"], r["payload"]) for r in arc_records("a.arc", content.encode())]
+    kind = "text/html; charset=utf-8"
+    assert found == [
+        ("http://h/0", "192.0.2.1", kind, b"<  0>"),
+        ("", "192.0.2.1", kind, b"<   >"),
+        ("http://h/a b  c", "192.0.2.1", kind, b"<  c>"),
+        ("http://h/3", "192.0.2.1", kind, b"<  3>"),
+        ("http://h/5", "192.0.2.1", "text/html", b"wh"),
+        ("http://h/6", "192.0.2.1", "text/html", b"last"),
+    ]
+    assert len(caplog.records) == 2
+
+
 def test_words_split_as_bytes_do():
     from buyerlens.llm.words import split_words
 
