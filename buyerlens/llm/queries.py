@@ -15,7 +15,7 @@ from buyerlens.llm.licences import scan_licences
 from buyerlens.llm.mixing import mix_sources
 from buyerlens.llm.simhash import near_duplicates
 from buyerlens.llm.storage import hand_over_few_texts
-from buyerlens.llm.token_shards import read_sequences, write_training_order
+from buyerlens.llm.token_shards import read_index, write_training_order
 from buyerlens.llm.toxicity import score_toxicity, train_toxicity_model
 from buyerlens.sources.tables import new_run_dir, raw_path
 
@@ -49,10 +49,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token ids in training order: the slot, shard and byte offset of every sequence written."""
+    """All documents as token ids in training order: the slot, shard, byte offset and documents of every sequence written."""
     path = new_run_dir(spark, "training-order")
     write_training_order(_table(spark, data_dir, "documents"), path, tokenizer_file(TOKEN_RANKS))
-    return read_sequences(spark, path, with_tokens=False)
+    return read_index(spark, path)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,16 @@ in the training order without a sort over the corpus or a table of random number
 places beyond the numbered range are walked on until they fall inside. Each shard
 is one range of places, written in order, so training reads files front to back and
 resumes at any slot by arithmetic: shard, then record size times the rest.
+
+Beside the records of a shard lies its index, a JSON line for each record in the same
+order, which lists all documents in the sequence and where they begin.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,7 +23,7 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: How byte-level BPE vocabularies of this kind split text before merging.
@@ -30,6 +34,9 @@ NUMBERS = 10**15
 ROUNDS = 6
 #: Written where a document has no key.
 NO_KEY = -(1 << 63)
+#: Folders of the records and of their index.
+RECORDS, INDEX = "index=false", "index=true"
+DOCUMENTS = "array<struct<doc_id:bigint,first_token:int,document_token:bigint>>"
 
 
 def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -75,19 +82,38 @@ def _sequences(ranks: bytes, sequence_tokens: int, shards: int, key: int):
     layout = record_type(sequence_tokens)
     share = -(-NUMBERS // shards)
 
-    def records(tokens: np.ndarray, docs: np.ndarray, first: int, task: int) -> pa.RecordBatch:
+    def records(tokens: np.ndarray, docs: list[tuple], first: int, task: int) -> pa.RecordBatch:
+        """Records and index lines of ``tokens``, which ``docs`` (key, tokens, tokens written before) make up."""
         count = -(-len(tokens) // sequence_tokens)
         made = np.zeros(count, layout)
         flat = np.full(count * sequence_tokens, tokens[-1], "<u2")
         flat[: len(tokens)] = tokens
         made["tokens"] = flat.reshape(count, sequence_tokens)
-        made["doc_id"] = docs[::sequence_tokens]
         made["n_tokens"] = np.minimum(len(tokens) - np.arange(count) * sequence_tokens, sequence_tokens)
+        inside: list[list] = [[] for _ in range(count)]
+        at = 0
+        for doc, size, before in docs:
+            start, stop = at, at + size
+            while at < stop:
+                inside[at // sequence_tokens].append([doc, at % sequence_tokens, before + at - start])
+                at = min(stop, (at // sequence_tokens + 1) * sequence_tokens)
+        made["doc_id"] = [NO_KEY if found[0][0] is None else found[0][0] for found in inside]
         place = permuted(task * PER_TASK + first + np.arange(count), NUMBERS, key)
         width = layout.itemsize
         data = made.tobytes()
-        cut = pa.array([data[i * width : (i + 1) * width - 1] for i in range(count)], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array((place // share).astype(np.int32)), pa.array(place), cut], ["shard", "place", "record"])
+        cut = [data[i * width : (i + 1) * width - 1] for i in range(count)]
+        lines = [
+            json.dumps({"n_tokens": n, "documents": found}, separators=(",", ":")).encode()
+            for n, found in zip(made["n_tokens"].tolist(), inside)
+        ]
+        return pa.RecordBatch.from_pydict(
+            {
+                "index": pa.array(np.repeat([False, True], count)),
+                "shard": pa.array(np.tile(place // share, 2).astype(np.int32)),
+                "place": pa.array(np.tile(place, 2)),
+                "record": pa.array(cut + lines, pa.binary()),
+            }
+        )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -100,17 +126,19 @@ def _sequences(ranks: bytes, sequence_tokens: int, shards: int, key: int):
                 if not text:
                     continue
                 ids = encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2")
+                size = len(ids) + 1
                 tokens += [ids, end]
-                docs.append(np.full(len(ids) + 1, NO_KEY if doc is None else doc))
-                waiting += len(ids) + 1
-                if waiting >= 256 * sequence_tokens:
-                    joined, owners = np.concatenate(tokens), np.concatenate(docs)
-                    whole = waiting // sequence_tokens * sequence_tokens
-                    yield records(joined[:whole], owners[:whole], done, task)
-                    done += whole // sequence_tokens
-                    tokens, docs, waiting = [joined[whole:]], [owners[whole:]], waiting - whole
+                waiting += size
+                if waiting < 256 * sequence_tokens:
+                    docs.append((doc, size, 0))
+                    continue
+                joined, rest = np.concatenate(tokens), waiting % sequence_tokens
+                docs.append((doc, size - rest, 0))  # no earlier document reaches past the whole sequences
+                yield records(joined[: waiting - rest], docs, done, task)
+                done += waiting // sequence_tokens
+                tokens, docs, waiting = [joined[waiting - rest :]], [(doc, rest, size - rest)], rest
         if waiting:
-            yield records(np.concatenate(tokens), np.concatenate(docs), done, task)
+            yield records(np.concatenate(tokens), docs, done, task)
 
     return write
 
@@ -132,57 +160,107 @@ def write_training_order(
     the first id after the vocabulary; the last sequence of a task is padded with it.
     Null and empty texts give no tokens, a null key reads back as null, repeated rows are
     written as often as they come, and other columns are ignored. An empty table gives
-    shards without records. ``shards`` defaults to the session's number of shuffle
+    no shards. ``shards`` defaults to the session's number of shuffle
     partitions. The order depends on ``seed`` and on how the input is split into tasks.
     """
     with open(ranks_file, "rb") as file:
         ranks = file.read()
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long"), F.col(text).cast("string"))
-    made = rows.mapInArrow(_sequences(ranks, sequence_tokens, shards, seed), "shard int, place long, record binary")
-    ordered = made.repartitionById(shards, F.col("shard")).sortWithinPartitions("place")
-    ordered.select(F.col("record").cast("string")).write.option("lineSep", "\n").text(path)
+    made = rows.mapInArrow(_sequences(ranks, sequence_tokens, shards, seed), "index boolean, shard int, place long, record binary")
+    ordered = made.repartitionById(shards, F.col("shard")).sortWithinPartitions("index", "place")
+    ordered.select("index", F.col("record").cast("string")).write.partitionBy("index").option("lineSep", "\n").text(path)
+
+
+def _shard(name: str) -> int:
+    return int(re.search(r"part-(\d+)", name.rpartition("/")[2])[1])
+
 
+def _shards(spark: SparkSession, path: str, record_bytes: int, start_slot: int) -> dict[int, tuple[int, str]]:
+    """First slot and records file of each shard that has slots from ``start_slot`` on."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "length")
+    found, first = {}, 0
+    for name, size in sorted(files.where(F.col("path").contains(f"/{RECORDS}/")).collect()):  # one row a shard
+        if first + size // record_bytes > start_slot:
+            found[_shard(name)] = first, unquote(name)
+        first += size // record_bytes
+    return found
 
-def read_sequences(
-    spark: SparkSession, path: str, sequence_tokens: int = 2048, start_slot: int = 0, with_tokens: bool = True
-) -> DataFrame:
+
+def read_sequences(spark: SparkSession, path: str, sequence_tokens: int = 2048, start_slot: int = 0) -> DataFrame:
     """Sequences of written shards from ``start_slot`` on: rows (slot, shard, byte_offset, doc_id, n_tokens, tokens).
 
     ``slot`` is the sequence's number in the training order and ``tokens`` its ids without
-    padding; ``doc_id`` names the document of the first token. Shards before the start
-    aren't read. Without ``with_tokens`` that column is left out.
+    padding; ``doc_id`` names the document of the first token, and ``read_index`` all of
+    them. Shards before the start aren't read.
     """
     layout = record_type(sequence_tokens)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)  # one row a shard
-    count = (F.col("length") / layout.itemsize).cast("long")
-    first = files.select("path", F.coalesce(F.sum(count).over(before), F.lit(0)).alias("first"), count.alias("count"))
-    first = {r.path: (r.first, r.count_) for r in first.withColumnRenamed("count", "count_").collect()}
-    wanted = [p for p, (start, n) in first.items() if start + n > start_slot and n]
+    shards = _shards(spark, path, layout.itemsize, start_slot)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = np.frombuffer(content.as_buffer(), layout)
-                shard = int(re.search(r"part-(\d+)", name.rpartition("/")[2])[1])
-                skipped = max(0, start_slot - first[name][0])
-                for lo in range(skipped, len(rows), 4096):
+                first = shards[_shard(name)][0]
+                for lo in range(max(0, start_slot - first), len(rows), 4096):
                     part = rows[lo : lo + 4096]
                     at = np.arange(lo, lo + len(part))
-                    columns = {
-                        "slot": pa.array(first[name][0] + at),
-                        "shard": pa.array(np.full(len(part), shard, np.int32)),
-                        "byte_offset": pa.array(at * layout.itemsize),
-                        "doc_id": pa.array(part["doc_id"], mask=part["doc_id"] == NO_KEY),
-                        "n_tokens": pa.array(part["n_tokens"].astype(np.int32)),
-                    }
-                    if with_tokens:
-                        columns["tokens"] = pa.array([r["tokens"][: r["n_tokens"]].astype(np.int32) for r in part], pa.list_(pa.int32()))
-                    yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "slot long, shard int, byte_offset long, doc_id long, n_tokens int" + ", tokens array<int>" * with_tokens
-    if not wanted:
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "slot": pa.array(first + at),
+                            "shard": pa.array(np.full(len(part), _shard(name), np.int32)),
+                            "byte_offset": pa.array(at * layout.itemsize),
+                            "doc_id": pa.array(part["doc_id"], mask=part["doc_id"] == NO_KEY),
+                            "n_tokens": pa.array(part["n_tokens"].astype(np.int32)),
+                            "tokens": pa.array([r["tokens"][: r["n_tokens"]].astype(np.int32) for r in part], pa.list_(pa.int32())),
+                        }
+                    )
+
+    schema = "slot long, shard int, byte_offset long, doc_id long, n_tokens int, tokens array<int>"
+    if not shards:
         return spark.createDataFrame([], schema)
-    chosen = spark.read.format("binaryFile").load([unquote(p) for p in wanted])
+    chosen = spark.read.format("binaryFile").load([name for _, name in shards.values()])
     return chosen.select("path", "content").mapInArrow(read, schema)
+
+
+def read_index(spark: SparkSession, path: str, sequence_tokens: int = 2048, start_slot: int = 0) -> DataFrame:
+    """The documents in each sequence from ``start_slot`` on: rows (slot, shard, byte_offset, doc_id, n_tokens, documents).
+
+    ``documents`` lists every document with tokens in the sequence, in order: its
+    ``doc_id``, the place of its ``first_token`` in the sequence, and as ``document_token``
+    how many of its tokens earlier sequences hold. A document's end mark counts as its
+    last token. The other columns are those of ``read_sequences``; no record is read.
+    """
+    record_bytes = record_type(sequence_tokens).itemsize
+    shards = _shards(spark, path, record_bytes, start_slot)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if _shard(name) not in shards:
+                    continue
+                lines = content.as_py().splitlines()
+                first = shards[_shard(name)][0]
+                for lo in range(max(0, start_slot - first), len(lines), 4096):
+                    part = [json.loads(line) for line in lines[lo : lo + 4096]]
+                    at = np.arange(lo, lo + len(part))
+                    ids, firsts, befores = zip(*(found for r in part for found in r["documents"]))
+                    columns = [pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()), pa.array(befores, pa.int64())]
+                    documents = pa.StructArray.from_arrays(columns, ["doc_id", "first_token", "document_token"])
+                    ends = np.cumsum([0, *(len(r["documents"]) for r in part)])
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "slot": pa.array(first + at),
+                            "shard": pa.array(np.full(len(part), _shard(name), np.int32)),
+                            "byte_offset": pa.array(at * record_bytes),
+                            "doc_id": pa.array([r["documents"][0][0] for r in part], pa.int64()),
+                            "n_tokens": pa.array([r["n_tokens"] for r in part], pa.int32()),
+                            "documents": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), documents),
+                        }
+                    )
+
+    schema = f"slot long, shard int, byte_offset long, doc_id long, n_tokens int, documents {DOCUMENTS}"
+    if not shards:
+        return spark.createDataFrame([], schema)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/{INDEX}")
+    return files.select("path", "content").mapInArrow(read, schema)

@@ -16,7 +16,7 @@ from buyerlens.llm.mixing import mixed_documents
 from buyerlens.llm.queries import TOKEN_RANKS, tokenizer_file
 from buyerlens.llm.simhash import near_duplicates
 from buyerlens.llm.storage import hand_over_few_texts, stored
-from buyerlens.llm.token_shards import read_sequences, write_training_order
+from buyerlens.llm.token_shards import read_index, write_training_order
 from buyerlens.sources.tables import new_run_dir, raw_path
 
 #: Tells rows apart that have no key of their own; rows equal in key and text are one document.
@@ -66,11 +66,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the documents' token ids in training order and list the written sequences."""
+    """Write the documents' token ids in training order and list the written sequences with the documents in each."""
     hand_over_few_texts(spark)
     path = new_run_dir(spark, "training-order")
     write_training_order(docs, path, tokenizer_file(TOKEN_RANKS))
-    return read_sequences(spark, path, with_tokens=False)
+    return read_index(spark, path)
 
 
 STAGES = [

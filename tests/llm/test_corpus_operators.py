@@ -24,7 +24,7 @@ from buyerlens.llm.lattice import Lattice
 from buyerlens.llm.licences import scan_licences
 from buyerlens.llm.mixing import mix_sources, mixed_documents
 from buyerlens.llm.simhash import close_pairs, near_duplicates, text_fingerprint
-from buyerlens.llm.token_shards import permuted, read_sequences, write_training_order
+from buyerlens.llm.token_shards import permuted, read_index, read_sequences, write_training_order
 from buyerlens.llm.toxicity import Landmarks, score_toxicity, train_toxicity_model
 from buyerlens.llm.web_archives import ARC_FIELDS, arc_records, convert_archives, read_warc
 
@@ -170,6 +170,34 @@ def test_token_shards_round_trip(spark, docs, empty, tmp_path):
     assert Counter(t for r in rows for t in r.tokens) == want
     write_training_order(empty, str(tmp_path / "none"), ranks, shards=2)
     assert read_sequences(spark, str(tmp_path / "none")).count() == 0
+    assert read_index(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_every_document_is_found_in_the_shards(spark, docs, tmp_path):
+    from buyerlens.llm.token_shards import _encoding
+
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    write_training_order(docs, str(tmp_path / "out"), ranks, sequence_tokens=64, shards=3)
+    rows = read_sequences(spark, str(tmp_path / "out"), 64).orderBy("slot").collect()
+    index = read_index(spark, str(tmp_path / "out"), 64).orderBy("slot").collect()
+    assert [r[:5] for r in index] == [r[:5] for r in rows]
+    assert read_index(spark, str(tmp_path / "out"), 64, start_slot=50).orderBy("slot").collect() == index[50:]
+    pieces = defaultdict(list)
+    for row, found in zip(rows, index):
+        stops = [d.first_token for d in found.documents[1:]] + [row.n_tokens]
+        for d, stop in zip(found.documents, stops):
+            pieces[d.doc_id].append((d.document_token, row.tokens[d.first_token : stop]))
+    with open(ranks, "rb") as file:
+        encoding = _encoding(file.read())
+    want = defaultdict(list)
+    for r in docs.collect():
+        if r.text:
+            want[r.doc_id].append([*encoding.encode_ordinary(r.text), encoding.n_vocab])
+    assert set(pieces) == set(want)
+    for doc, copies in want.items():
+        assert Counter(t for _, part in pieces[doc] for t in part) == Counter(t for c in copies for t in c)
+        if len(copies) == 1:
+            assert [t for _, part in sorted(pieces[doc]) for t in part] == copies[0]
 
 
 def test_languages_of_held_out_texts(spark, docs, empty):
