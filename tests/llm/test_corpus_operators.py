@@ -278,6 +278,26 @@ def test_licence_notices(spark, docs, empty):
     assert scan_licences(docs).count() == docs.count() and scan_licences(empty).count() == 0
 
 
+def test_related_licences_are_told_apart(spark):
+    from buyerlens.llm.licence_texts import HEADERS, LICENCE_NOTICES
+
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    texts = [
+        ("LGPL-2.1", f"This library is free software; {gnu.format('Lesser General Public License')}; either version 2.1 of the License, or (at your option) any later version."),
+        ("AGPL-3.0", f"This program is free software: {gnu.format('Affero General Public License')}, either version 3 of the License, or (at your option) any later version."),
+        ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+        ("GPL", "licensed under the GNU General Public License"),
+        ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
+        *((name, text.replace("COPYRIGHT HOLDERS", "REGENTS")) for name, text in HEADERS),
+        *LICENCE_NOTICES,
+    ]
+    assert {"CC0-1.0", "Unlicense", "EPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "AGPL-3.0"} <= {name for name, _ in texts}
+    rows = [(i, f"copyright somebody {text} int main") for i, (_, text) in enumerate(texts)]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string").repartition(16)).collect()
+    wrong = {(texts[r.doc_id][0], tuple(p.licence for p in r.passages), texts[r.doc_id][1][:60]) for r in found if {p.licence for p in r.passages} != {texts[r.doc_id][0]}}
+    assert not wrong
+
+
 @pytest.mark.parametrize("version", ["1", "2"])
 def test_archives_convert_and_read_back(spark, tmp_path, version):
     big, pages = "x" * 1500, {}
