@@ -219,6 +219,15 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert identify_languages(test, unknown).where("lang_pred <> 'und'").count() == 0
 
 
+def test_small_languages_keep_their_words(spark):
+    rng = random.Random(6)
+    large = ["".join(rng.choices("abcde", k=5)) for _ in range(300)]
+    small = ["".join(rng.choices("abcde", k=6)) for _ in range(40)]
+    rows = [(" ".join(rng.choices(large, k=50)), "xx") for _ in range(100)] + [(" ".join(small), "yy")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), most_words=100, most_grams=200)
+    assert set(small) <= set(model.words) and 60 < len(set(large) & set(model.words)) < 140
+
+
 def test_lattice_sums_over_all_segmentations():
     lattice = Lattice(["▁", "a", "b", "ab", "▁a", "ba", "bab"], -np.arange(1.0, 8))
     p = dict(zip(lattice.pieces, np.exp(lattice.log_p)))
