@@ -13,13 +13,16 @@ from buyerlens.llm.language_id import identify_languages, train_language_model
 from buyerlens.llm.language_model import score_documents
 from buyerlens.llm.licences import scan_licences
 from buyerlens.llm.mixing import mix_sources
+from buyerlens.llm.ranked_search import search_documents
 from buyerlens.llm.simhash import near_duplicates
 from buyerlens.llm.storage import hand_over_few_texts
+from buyerlens.llm.token_alignment import align_tokens
 from buyerlens.llm.token_shards import read_index, write_training_order
 from buyerlens.llm.toxicity import score_toxicity, train_toxicity_model
 from buyerlens.sources.tables import new_run_dir, raw_path
 
 #: Vocabulary files within the tokenizer folder.
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_PIECES = "piece_bpe_32k.model"
 
@@ -96,3 +99,13 @@ def document_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for every document's text, and how many share it."""
     return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary correspond in every document."""
+    return align_tokens(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_VOCABULARY), tokenizer_file(WORD_PIECES))
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
