@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,9 @@ from pyspark.sql import functions as F
 
 from buyerlens.llm.storage import stored
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
+#: Words whose tokens a worker remembers from earlier batches.
+KNOWN_WORDS = 300_000
 #: A long text enters the state vector in pieces of about this many bytes.
 PIECE_BYTES = 2048
 #: Token pairs of a larger group are counted by distinct ids.
@@ -86,8 +90,8 @@ def _encoder(path: str) -> ByteLevelEncoder | PieceEncoder:
 
 
 def _joins_words(entries: list[bytes]) -> bool:
-    """Whether an entry holds a space behind another character."""
-    return any(b" " in entry.lstrip(b" ") for entry in entries)
+    """Whether an entry holds a space behind a character that is no white space."""
+    return any(re.search(r"\S ", entry.decode(errors="replace")) for entry in entries)
 
 
 @dataclass
@@ -111,19 +115,53 @@ def word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.union1d(text_starts, space[after_word])
 
 
-def _encode_distinct(encoder: ByteLevelEncoder | PieceEncoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: where its tokens start, their ids, the ends within the word, and whether their bytes make up the word."""
-    found = encoder.encode(words.cast(pa.large_string()).to_pylist())
-    starts = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64)
-    ids = np.fromiter((i for x in found for i in x), np.int32, starts[-1])
-    sizes = np.array([len(e) for e in encoder.entries])[ids]
-    total = np.concatenate([[0], np.cumsum(sizes)])
-    right = np.diff(total[starts]) == np.asarray(pc.binary_length(words))
-    spelt = pa.array(encoder.entries, pa.large_binary()).take(pa.array(ids))
-    if not right.all() or bytes(spelt.buffers()[2] or b"") != b"".join(words.to_pylist()):
-        for i, word in enumerate(words.to_pylist()):
-            right[i] = b"".join(encoder.entries[t] for t in found[i]) == word
-    return starts, ids, total[1:] - np.repeat(total[starts[:-1]], np.diff(starts)), right
+class WordTokens:
+    """The tokens of words, each encoded once; at most KNOWN_WORDS words stay in memory beside a batch's own."""
+
+    def __init__(self, encoder: ByteLevelEncoder | PieceEncoder):
+        self.encoder = encoder
+        self.entries = pa.array(encoder.entries, pa.large_binary())
+        self.sizes = np.array([len(e) for e in encoder.entries])
+        self.joins_words = _joins_words(encoder.entries)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_binary())
+        #: Where each word's tokens start, their ids, their ends within the word, and whether their bytes make up the word.
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.ends, self.right = np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of these different words stands among the known ones, after encoding the new ones."""
+        if len(self.words) > KNOWN_WORDS:
+            self._forget()
+        place = pc.index_in(words, value_set=self.words)
+        self._learn(words.filter(place.is_null()))
+        new = np.asarray(place.is_null())
+        place = np.asarray(place.fill_null(0)).astype(np.int64)
+        place[new] = len(self.words) - new.sum() + np.arange(new.sum())
+        return place
+
+    def _learn(self, words: pa.Array) -> None:
+        found = self.encoder.encode(words.cast(pa.large_string()).to_pylist())
+        starts = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
+        ids = np.fromiter(chain.from_iterable(found), np.int32, starts[-1])
+        total = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        right = np.diff(total[starts]) == np.asarray(pc.binary_length(words))
+        spelt = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(words), [None, pa.py_buffer(total[starts].astype(np.int64)), self.entries.take(pa.array(ids)).buffers()[2]]
+        )
+        right &= np.asarray(pc.equal(spelt, words))
+        self.words = pa.concat_arrays([self.words, words])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, total[1:] - np.repeat(total[starts[:-1]], np.diff(starts))])
+        self.right = np.concatenate([self.right, right])
+
+
+@lru_cache(maxsize=4)
+def _word_tokens(path: str) -> WordTokens:
+    return WordTokens(_encoder(path))
 
 
 def lockstep_groups(a_ends: np.ndarray, b_ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -180,29 +218,30 @@ def _unpacked(data: bytes) -> np.ndarray:
 class AlignedBatch:
     """Both tokenizers' tokens of a batch of texts, aligned."""
 
-    def __init__(self, texts: pa.Array, a: ByteLevelEncoder | PieceEncoder, b: ByteLevelEncoder | PieceEncoder):
-        self.a_encoder, self.b_encoder = a, b
+    def __init__(self, texts: pa.Array, a: WordTokens, b: WordTokens):
+        self.a_ids, self.b_ids = len(a.entries), len(b.entries)
         empty = np.asarray(pc.fill_null(pc.binary_length(texts), 0)) == 0
         start, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
         spaced = pc.binary_join_element_wise(start, pc.fill_null(texts, "").cast(pa.large_string()), space)
         offsets = np.frombuffer(spaced.buffers()[1], np.int64)[: len(texts) + 1]
         data = np.frombuffer(spaced.buffers()[2], np.uint8)[: offsets[-1]]
-        whole = _joins_words(a.entries) or _joins_words(b.entries)
+        whole = a.joins_words or b.joins_words
         starts = offsets[:-1] if whole else word_starts(data, offsets[:-1])
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, offsets[-1]).astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
         code = np.asarray(words.indices)
         text = np.searchsorted(offsets, starts, side="right") - 1
-        found = [_encode_distinct(e, words.dictionary) for e in (a, b)]
-        bad = np.bincount(text, ~(found[0][3] & found[1][3])[code], len(texts)) > 0
+        places = [known.places(words.dictionary) for known in (a, b)]
+        bad = np.bincount(text, ~(a.right[places[0]] & b.right[places[1]])[code], len(texts)) > 0
         kept = ~(bad | empty)[text]
         code, starts, text = code[kept], starts[kept], text[kept]
         tokens, counts = [], []
-        for first, ids, ends, _ in found:
-            n = np.diff(first)[code]
-            at = np.repeat(first[code] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            tokens.append(Tokens(ids[at], ends[at] + np.repeat(starts, n)))
+        for known, place in zip((a, b), places):
+            word = place[code]
+            n = np.diff(known.starts)[word]
+            at = np.repeat(known.starts[word] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            tokens.append(Tokens(known.ids[at], known.ends[at] + np.repeat(starts, n)))
             counts.append(np.concatenate([[0], np.cumsum(n)]))
         self.a, self.b = tokens
         before = np.column_stack(counts)
@@ -227,8 +266,8 @@ class AlignedBatch:
         last_a, last_b = np.zeros(len(self.a.ids), np.int32), np.zeros(len(self.b.ids), np.int32)
         last_a[a1 - 1], last_b[b1 - 1] = 1, 1
         words[np.arange(len(last_a)) + np.repeat(b0, a1 - a0)] = 2 * self.a.ids + last_a
-        words[np.arange(len(last_b)) + np.repeat(a1, b1 - b0)] = 2 * (len(self.a_encoder.entries) + self.b.ids) + last_b
-        texts = _decimal_words(len(self.a_encoder.entries), len(self.b_encoder.entries))
+        words[np.arange(len(last_b)) + np.repeat(a1, b1 - b0)] = 2 * (self.a_ids + self.b.ids) + last_b
+        texts = _decimal_words(self.a_ids, self.b_ids)
         for low, high in zip(self.text_starts[:-1].sum(axis=1), self.text_starts[1:].sum(axis=1)):
             part = texts.take(pa.array(words[low:high]))
             yield bytes(part.buffers()[2] or b"")[:-1]
@@ -240,7 +279,7 @@ class AlignedBatch:
         """
         group, a, b, times = _links(self.groups, self.a.ids, self.b.ids)
         text = np.searchsorted(self.group_starts, group, side="right") - 1
-        code = text * self.pair_codes + a.astype(np.int64) * len(self.b_encoder.entries) + b
+        code = text * self.pair_codes + a.astype(np.int64) * self.b_ids + b
         order = np.argsort(code) if (times > 1).any() else None
         code = np.sort(code) if order is None else code[order]
         first = np.flatnonzero(np.diff(code, prepend=-1))
@@ -256,7 +295,7 @@ class AlignedBatch:
 
     @property
     def pair_codes(self) -> int:
-        return len(self.a_encoder.entries) * len(self.b_encoder.entries)
+        return self.a_ids * self.b_ids
 
 
 @lru_cache(maxsize=2)
@@ -287,7 +326,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _aligned(a_file: str, b_file: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made = TaskContext.get().partitionId(), 0
-        a, b = _encoder(a_file), _encoder(b_file)
+        a, b = _word_tokens(a_file), _word_tokens(b_file)
         for table in _gathered(batches):
             batch = AlignedBatch(table["text"].combine_chunks(), a, b)
             known, texts, places, times = batch.pairs()
