@@ -2,9 +2,10 @@
 
 Functions named ``*_job`` take ``(spark, data_dir)`` where ``data_dir`` holds
 the raw landing tables (``raw_customers``, ``raw_transactions``,
-``raw_transaction_lines``). Jobs that store a table write it under a fresh
-folder of the session's shared work root and return the rows read back from
-storage, so the caller's DataFrame does not recompute the job.
+``raw_transaction_lines``). Jobs that store a table keep it in a folder of the
+session's shared work root, the same for every run over a data folder, and
+return the rows read back from storage, so the caller's DataFrame does not
+recompute the job.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from buyerlens.schemas import (
     TRANSACTIONS_CONTRACT,
     TableContract,
 )
-from buyerlens.sources.tables import new_run_dir, overwrite_table, raw_path, read_raw, read_table
+from buyerlens.sources.tables import job_dir, overwrite_table, raw_path, read_raw, read_table
 
 log = logging.getLogger("buyerlens")
 
@@ -131,14 +132,14 @@ def run_medallion(spark: SparkSession, raw_dir: str, lake_dir: str, as_of=None)
 
 def bronze_customers_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the customer register as bronze after the contract gate."""
-    target = new_run_dir(spark, "bronze_customers")
+    target = job_dir(spark, "bronze_customers", data_dir)
     out = ingest_table(spark, raw_path(data_dir, "raw_customers"), target, CUSTOMERS_CONTRACT, BRONZE_CUSTOMERS)
     return out if out is not None else spark.createDataFrame([], BRONZE_CUSTOMERS)
 
 
 def bronze_transactions_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the transaction feed as bronze after the contract gate."""
-    target = new_run_dir(spark, "bronze_transactions")
+    target = job_dir(spark, "bronze_transactions", data_dir)
     out = ingest_table(
         spark, raw_path(data_dir, "raw_transactions"), target, TRANSACTIONS_CONTRACT, BRONZE_TRANSACTIONS
     )
@@ -151,7 +152,7 @@ def silver_customers_refine_job(spark: SparkSession, data_dir: str) -> DataFrame
         bronze_customers(spark, data_dir),
         refine_customers,
         "customer_id",
-        new_run_dir(spark, "silver_customers"),
+        job_dir(spark, "silver_customers", data_dir),
         "customers",
     )
 
@@ -162,14 +163,14 @@ def silver_transactions_refine_job(spark: SparkSession, data_dir: str) -> DataFr
         bronze_transactions(spark, data_dir),
         refine_transactions,
         "transaction_id",
-        new_run_dir(spark, "silver_transactions"),
+        job_dir(spark, "silver_transactions", data_dir),
         "transactions",
     )
 
 
 def gold_customer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the gold customer feature table."""
-    return store(gold_features(spark, data_dir), new_run_dir(spark, "gold_customer_features"))
+    return store(gold_features(spark, data_dir), job_dir(spark, "gold_customer_features", data_dir))
 
 
 def gold_features_as_of_job(spark: SparkSession, data_dir: str, as_of: str = "2024-06-30") -> DataFrame:
@@ -179,4 +180,4 @@ def gold_features_as_of_job(spark: SparkSession, data_dir: str, as_of: str = "20
 
 def medallion_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files to stored bronze, silver and gold in one call; returns gold."""
-    return run_medallion(spark, data_dir, new_run_dir(spark, "lake"))
+    return run_medallion(spark, data_dir, job_dir(spark, "lake", data_dir))

@@ -708,3 +708,51 @@ SELECT product_a, product_b, a.n AS buyers_a, b.n AS buyers_b, buyers_both,
        buyers_both * (SELECT count(DISTINCT customer_id) FROM bought)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
 FROM pairs JOIN buyers a ON a.product = product_a JOIN buyers b ON b.product = product_b
 """
+
+TRANSACTIONS_AUDITED_PUBLISH_SQL = f"""
+WITH landed AS (
+  SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) AS day, {_date_rule('date')} AS transaction_date FROM raw_transactions
+),
+good_days AS (
+  SELECT day FROM landed GROUP BY day
+  HAVING greatest(count(*) FILTER (customer_id IS NULL), count(*) FILTER (date IS NULL),
+                  count(*) FILTER (date IS NOT NULL AND transaction_date IS NULL),
+                  count(*) FILTER (amount IS NULL), count(*) FILTER (product_id IS NULL)) * 20 <= count(*)
+)
+SELECT transaction_id, customer_id, product_id, amount, transaction_date, ingested_at
+FROM landed SEMI JOIN good_days USING (day)
+WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND amount IS NOT NULL AND product_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at) = 1
+"""
+
+# Each customer's gold values after every landing day with a snapshot or a new transaction, next to those before it.
+GOLD_CHANGE_FEED_SQL = f"""WITH {FIRST_ARRIVAL_CTE},
+events AS (
+  SELECT customer_id, CAST(timezone('UTC', ingested_at) AS DATE) AS batch_date, ingested_at,
+         struct_pack(name := name, email := email, signup_date := {_date_rule('signup_date')}, region := region) AS profile,
+         NULL::DATE AS bought_on, 0 AS purchases, NULL::DOUBLE AS amount
+  FROM raw_customers
+  UNION ALL
+  SELECT customer_id, CAST(timezone('UTC', ingested_at) AS DATE), ingested_at, NULL, transaction_date, 1, amount
+  FROM first_arrival WHERE customer_id IS NOT NULL
+),
+running AS (
+  SELECT customer_id, batch_date, last_value(profile IGNORE NULLS) OVER w AS profile, max(bought_on) OVER w AS last_purchase_date,
+         sum(purchases) OVER w AS frequency, coalesce(avg(amount) OVER w, 0.0) AS monetary_value,
+         row_number() OVER (PARTITION BY customer_id, batch_date ORDER BY ingested_at DESC) AS from_end
+  FROM events
+  WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at)
+),
+days AS (
+  SELECT *, lag(profile) OVER w AS old_profile, lag(last_purchase_date) OVER w AS old_date, lag(frequency) OVER w AS old_frequency
+  FROM running WHERE from_end = 1
+  WINDOW w AS (PARTITION BY customer_id ORDER BY batch_date)
+)
+SELECT batch_date, customer_id, CASE WHEN old_profile IS NULL THEN 'insert' ELSE 'update' END AS change,
+       profile.name AS name, profile.email AS email, profile.signup_date AS signup_date, profile.region AS region,
+       last_purchase_date, frequency::BIGINT AS frequency, monetary_value
+FROM days
+WHERE profile IS NOT NULL AND (old_profile IS NULL OR frequency <> old_frequency OR last_purchase_date IS DISTINCT FROM old_date
+  OR profile.name IS DISTINCT FROM old_profile.name OR profile.email IS DISTINCT FROM old_profile.email
+  OR profile.signup_date IS DISTINCT FROM old_profile.signup_date OR profile.region IS DISTINCT FROM old_profile.region)
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 import uuid
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerlens.sources.versioned import VersionedTable, replace_table
+
 log = logging.getLogger("buyerlens")
 
 
@@ -55,13 +58,23 @@ def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "par
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Current contents of a lake table."""
+    if fmt == "parquet":
+        table = VersionedTable(spark, path)
+        if table.exists():
+            return table.read()
     return spark.read.format(fmt).load(path)
 
 
 def overwrite_table(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
 ) -> None:
-    """Replace a table's rows and schema, so that a rerun adds nothing."""
+    """Replace a table's rows and schema, so that a rerun adds nothing.
+
+    A Parquet table is replaced in one step: until then, and if the write stops, readers get the old rows.
+    """
+    if fmt == "parquet":
+        replace_table(df, path, partition_by or ())
+        return
     writer = df.write.format(fmt).mode("overwrite")
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
@@ -94,6 +107,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/buyerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of a job's table for one raw data folder; the same in every run."""
+    return f"{work_root(spark)}/buyerlens/tables/{name}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the reliable checkpoint folder.
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,10 @@ from pyspark.sql import functions as F
 from buyerlens.operators.refine import first_arrivals, latest_snapshots
 from buyerlens.plans import incremental
 from buyerlens.plans.medallion import bronze_transactions
-from compare import normalised
+from buyerlens.sources import versioned
+from buyerlens.sources.versioned import VersionedTable, replace_table
+from buyerlens.plans.sql_equivalents import GOLD_INCREMENTAL_REFRESH_SQL
+from compare import assert_same_rows, normalised
 from folders import data_root
 
 
@@ -24,94 +30,207 @@ def _rows(df, cols):
     return normalised(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_bronze_batches_replay_and_resume(spark, small):
-    raw = spark.read.parquet(os.path.join(small, "raw_transactions.parquet"))
-    bronze = tempfile.mkdtemp(prefix="bronze-", dir="/tmp")
-    days = incremental.landing_days(raw)
-    incremental.append_bronze_batches(spark, raw, bronze, days[: len(days) // 2])
-    # A restart picks up exactly the uncommitted days.
-    resumed = incremental.append_bronze_batches(spark, raw, bronze)
-    assert resumed == days[len(days) // 2 :]
-    before = _rows(incremental.read_bronze_batches(spark, bronze), ["transaction_id", "amount", "date", "batch_date"])
-    incremental.append_bronze_batches(spark, raw, bronze, days[3:5])
-    after = _rows(incremental.read_bronze_batches(spark, bronze), ["transaction_id", "amount", "date", "batch_date"])
-    assert before == after
-    assert len(after) == raw.count()
-
-
-def test_silver_merge_in_runs_equals_first_arrivals(spark, small):
-    raw = spark.read.parquet(os.path.join(small, "raw_transactions.parquet"))
-    silver = tempfile.mkdtemp(prefix="silver-", dir="/tmp")
-    for run in incremental.chunked(incremental.landing_days(raw), 3):
-        incremental.merge_first_arrivals(spark, raw, silver, run)
-    days = incremental.landing_days(raw)
-    incremental.merge_first_arrivals(spark, raw, silver, days[2:4])
-    cols = incremental.SILVER_MERGE_COLUMNS
-    got = _rows(incremental.read_silver_merge(spark, silver), cols)
-    want = _rows(first_arrivals(raw), cols)
-    assert got == want
-
-
-def test_customer_upsert_in_runs_equals_latest(spark, small):
-    raw = spark.read.parquet(os.path.join(small, "raw_customers.parquet"))
-    table = tempfile.mkdtemp(prefix="customers-", dir="/tmp")
-    for run in incremental.chunked(incremental.landing_days(raw), 4):
-        incremental.upsert_customer_days(spark, raw, table, run)
-    # Replaying an early day changes nothing.
-    incremental.upsert_customer_days(spark, raw, table, incremental.landing_days(raw)[:1])
-    cols = incremental.UPSERT_COLUMNS
-    assert _rows(incremental.read_current_customers(spark, table), cols) == _rows(latest_snapshots(raw), cols)
-
+def _folder(name):
+    return tempfile.mkdtemp(prefix=f"{name}-", dir="/tmp")
 
-def test_gold_refresh_equals_full_rebuild(spark, small):
-    from buyerlens.plans.sql_equivalents import GOLD_INCREMENTAL_REFRESH_SQL
-    from compare import assert_same_rows
 
-    gold = incremental.gold_incremental_refresh_job(spark, small, chunks=3)
-    assert_same_rows(gold, GOLD_INCREMENTAL_REFRESH_SQL, small)
+@pytest.fixture(scope="module")
+def raw_tx(spark, small):
+    return spark.read.parquet(os.path.join(small, "raw_transactions.parquet"))
 
 
-def test_bronze_job_keeps_every_row(spark, small):
+@pytest.fixture(scope="module")
+def raw_customers(spark, small):
+    return spark.read.parquet(os.path.join(small, "raw_customers.parquet"))
+
+
+def test_bronze_batches_replay_and_resume(spark, raw_tx, monkeypatch):
+    monkeypatch.setattr(versioned, "MANY_SMALL", 3)
+    bronze = _folder("bronze")
+    days = incremental.landing_days(raw_tx)
+    incremental.append_bronze_batches(spark, raw_tx, bronze, days[: len(days) // 2])
+    # A restart picks up exactly the days that aren't loaded.
+    assert incremental.append_bronze_batches(spark, raw_tx, bronze) == days[len(days) // 2 :]
+    assert incremental.append_bronze_batches(spark, raw_tx, bronze) == []
+    cols = ["transaction_id", "amount", "date", "batch_date"]
+    before = _rows(incremental.read_bronze_batches(spark, bronze), cols)
+    assert len(before) == raw_tx.count()
+    incremental.append_bronze_batches(spark, raw_tx, bronze, days[3:5])
+    assert _rows(incremental.read_bronze_batches(spark, bronze), cols) == before
+    # Three small loads became one, which holds every day once.
+    assert [len(p.days) for p in VersionedTable(spark, bronze).parts] == [len(days)]
+    # A day with other rows in the source replaces itself alone.
+    changed = raw_tx.where(~incremental.landed_on(days[7:8]) | (F.col("amount") > 20))
+    assert incremental.append_bronze_batches(spark, changed, bronze) == days[7:8]
+    assert _rows(incremental.read_bronze_batches(spark, bronze), cols) == _rows(incremental.with_batch_date(changed), cols)
+
+
+def test_silver_merge_in_runs_equals_first_arrivals(spark, raw_tx):
+    silver = _folder("silver")
+    days = incremental.landing_days(raw_tx)
+    for run in incremental.chunked(days, 3):
+        incremental.merge_first_arrivals(spark, raw_tx, silver, run)
+    incremental.merge_first_arrivals(spark, raw_tx, silver, days[2:4])
+    cols = incremental.SILVER_MERGE_COLUMNS
+    assert _rows(incremental.read_silver_merge(spark, silver), cols) == _rows(first_arrivals(raw_tx), cols)
+
+
+def test_merge_reads_only_days_that_hold_an_id(spark):
+    """Transactions made up for the test: one of the third day is known from the first."""
+    rows = [(f"t{i}", "c", "p", 1.0, "2024-01-01", dt.datetime(2024, 1, day, 12)) for i, day in enumerate((1, 1, 2, 2, 3))]
+    rows.append(("t0", "c", "p", 9.0, "2024-01-01", dt.datetime(2024, 1, 3, 13)))
+    raw = spark.createDataFrame(rows, "transaction_id string, customer_id string, product_id string, amount double, date string, ingested_at timestamp")
+    silver, days = _folder("silver-days"), [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    for day in days[:2]:
+        incremental.merge_first_arrivals(spark, raw, silver, [day])
+    table = VersionedTable(spark, silver)
+    third = raw.where(incremental.landed_on(days[2:]))
+    assert incremental.stored_days_with(table, third, ["2024-01-03"]) == ["2024-01-01"]
+    assert incremental.stored_days_with(table, third.where("amount < 2"), ["2024-01-03"]) == []
+    assert incremental.merge_first_arrivals(spark, raw, silver) == days[2:]
+    assert sorted((r.transaction_id, r.amount) for r in incremental.read_silver_merge(spark, silver).collect()) == [(f"t{i}", 1.0) for i in range(5)]
+
+
+def test_customer_upsert_in_runs_equals_latest(spark, raw_customers):
+    table = _folder("customers")
+    days = incremental.landing_days(raw_customers)
+    for run in incremental.chunked(days, 4):
+        incremental.upsert_customer_days(spark, raw_customers, table, run)
+    # Loading an early day again changes nothing.
+    incremental.upsert_customer_days(spark, raw_customers, table, days[:1])
+    cols = incremental.UPSERT_COLUMNS
+    assert _rows(incremental.read_current_customers(spark, table), cols) == _rows(latest_snapshots(raw_customers), cols)
+
+
+def _coarse(mean):
+    """A mean in steps of 0.00001, placed so that no mean of cents lies on the border of two."""
+    return math.floor(mean * 1e5 + 0.3141592)
+
+
+def gold_day_by_day(raw_customers, raw_tx):
+    """Gold after every landing day, each built anew from all that has landed: {day: {customer: row}}."""
+    profiles = raw_customers.select("customer_id", "name", "email", incremental.parse_date_text("signup_date").alias("signup_date"), "region", "ingested_at")
+    landed = defaultdict(list, {day: [] for raw in (raw_customers, raw_tx) for day in incremental.landing_days(raw)})
+    for r in profiles.orderBy("ingested_at").collect():
+        landed[r.ingested_at.date()].append(("profile", r))
+    for r in first_arrivals(raw_tx).collect():
+        landed[r.ingested_at.date()].append(("purchase", r))
+    register, bought, as_of, after = {}, defaultdict(list), None, {}
+    for day in sorted(landed):
+        for kind, r in landed[day]:
+            if kind == "profile":
+                register[r.customer_id] = (r.name, r.email, r.signup_date, r.region)
+            else:
+                bought[r.customer_id].append(r)
+                as_of = max(filter(None, [as_of, r.transaction_date]), default=None)
+        after[day] = {}
+        for customer, profile in register.items():
+            dates = [r.transaction_date for r in bought[customer] if r.transaction_date]
+            amounts = [round(r.amount * 100) for r in bought[customer] if r.amount is not None]
+            mean = _coarse(sum(amounts) / len(amounts) / 100) if amounts else _coarse(0.0)
+            last = max(dates, default=None)
+            recency = (as_of - (last or profile[2])).days if as_of and (last or profile[2]) else None
+            after[day][customer] = (*profile, last, len(bought[customer]), mean, recency)
+    return after
+
+
+def test_gold_follows_every_landing_day(spark, small, raw_customers, raw_tx, monkeypatch):
+    monkeypatch.setattr(versioned, "MANY_SMALL", 4)
+    expected = gold_day_by_day(raw_customers, raw_tx)
+    days = sorted(expected)
+    feed = set()
+    for day, before in zip(days, [{}, *(expected[d] for d in days)]):
+        for customer, row in expected[day].items():
+            if customer not in before or before[customer][:-1] != row[:-1]:
+                feed.add((day, customer, "update" if customer in before else "insert", *row[:-1]))
+
+    def rounded(df):
+        at = df.columns.index("monetary_value")
+        return {(*r[:at], _coarse(r[at]), *r[at + 1 :]) for r in df.collect()}
+
+    at_once, by_run = _folder("lake"), _folder("lake-runs")
+    assert incremental.refresh_gold(spark, at_once, raw_customers, raw_tx) == days
+    assert rounded(incremental.read_change_feed(spark, at_once)) == feed
+    half = len(days) // 2
+    for run in (days[:half], *([d] for d in days[half : half + 5]), days[half + 5 :]):
+        incremental.refresh_gold(spark, by_run, raw_customers, raw_tx, run)
+        gold = rounded(incremental.read_gold(spark, by_run))
+        assert gold == {(c, *row) for c, row in expected[run[-1]].items()}
+    assert rounded(incremental.read_change_feed(spark, by_run)) == feed
+    for day in days[::150]:
+        assert rounded(incremental.read_gold(spark, at_once, day)) == {(c, *row) for c, row in expected[day].items()}
+    # Days that are loaded already change nothing, whether named or not.
+    folders = VersionedTable(spark, f"{by_run}/gold").parts
+    assert incremental.refresh_gold(spark, by_run, raw_customers, raw_tx, days[4:6]) == []
+    assert incremental.refresh_gold(spark, by_run, raw_customers, raw_tx) == []
+    assert VersionedTable(spark, f"{by_run}/gold").parts == folders
+    assert_same_rows(incremental.read_gold(spark, by_run), GOLD_INCREMENTAL_REFRESH_SQL, small)
+
+
+def test_jobs_resume_in_place(spark, small):
     out = incremental.bronze_append_batches_job(spark, small)
     raw = bronze_transactions(spark, small)
     assert out.count() == raw.count()
     assert out.where(F.col("batch_date").isNull()).count() == 0
+    again = incremental.bronze_append_batches_job(spark, small)
+    assert again.inputFiles() == out.inputFiles()
 
 
 def test_running_means_keep_unusual_amounts(spark):
     """Amounts made up for the test: beyond decimals, not a number, plain."""
-    first = [("big", 1e30), ("odd", 1.0), ("plain", 0.1)]
-    second = [("big", 3e30), ("odd", float("nan")), ("plain", 0.2)]
-    aggregates = None
-    for rows in (first, second):
-        batch = spark.createDataFrame(rows, "customer_id string, amount double").select(
-            "*", F.lit("t").alias("transaction_id"), F.lit("2024-01-01").cast("date").alias("transaction_date")
-        )
-        aggregates = incremental.merge_aggregates(aggregates, incremental.batch_aggregates(batch))
-    customers = aggregates.select("customer_id", *[F.lit(None).cast(t).alias(c) for c, t in (("name", "string"), ("email", "string"), ("signup_date", "date"), ("region", "string"))])
-    gold = incremental.gold_from_state(customers, aggregates, F.lit("2024-01-02").cast("date"))
-    means = {r.customer_id: r.monetary_value for r in gold.collect()}
+    rows = [("big", 1e30, 1), ("odd", 1.0, 1), ("plain", 0.1, 1), ("big", 3e30, 2), ("odd", float("nan"), 2), ("plain", 0.2, 2)]
+    purchases = spark.createDataFrame(rows, "customer_id string, amount double, day int").select(
+        "*", F.lit("t").alias("transaction_id"), F.lit(None).cast("date").alias("transaction_date"), F.make_date(F.lit(2024), F.lit(1), "day").alias("batch_date")
+    )
+    register = purchases.select("customer_id").distinct().selectExpr("customer_id", "null name", "null email", "null signup_date", "null region", "timestamp '2024-01-01' ingested_at")
+    register = register.select([F.col(c).cast("string") if t == "void" else c for c, t in register.dtypes])
+    daily = incremental.daily_purchases(purchases)
+    first = incremental.customer_changes(incremental.daily_profiles(register), daily.where("batch_date < '2024-01-02'"))
+    second = incremental.customer_changes(incremental.daily_profiles(register.limit(0)), daily.where("batch_date > '2024-01-01'"), first)
+    means = {r.customer_id: r.monetary_value for r in second.collect()}
     assert means["big"] == 2e30 and means["odd"] != means["odd"] and means["plain"] == 0.15
 
 
-def test_stopped_backfill_resumes_at_its_last_commit(spark, small, monkeypatch):
-    raw = spark.read.parquet(os.path.join(small, "raw_transactions.parquet"))
-    bronze = tempfile.mkdtemp(prefix="backfill-", dir="/tmp")
-    days = incremental.landing_days(raw)[:9]
+def test_stopped_backfill_resumes_at_its_last_commit(spark, raw_tx, monkeypatch):
+    bronze = _folder("backfill")
+    days = incremental.landing_days(raw_tx)[:9]
     commits = []
 
-    def commit_once(*args):
+    def switch_once(*args):
         if commits:
             raise RuntimeError("stopped for the test")
         commits.append(args)
-        commit(*args)
+        switch(*args)
 
-    commit = incremental.commit
+    switch = VersionedTable.switch
     with monkeypatch.context() as patched:
-        patched.setattr(incremental, "commit", commit_once)
+        patched.setattr(VersionedTable, "switch", switch_once)
         with pytest.raises(RuntimeError):
-            incremental.append_bronze_batches(spark, raw, bronze, days, days_per_commit=4)
-    assert incremental.committed_days(spark, bronze) == set(days[:4])
-    incremental.append_bronze_batches(spark, raw, bronze, days[4:])
-    landed = raw.where(incremental.landed_on(days))
+            incremental.append_bronze_batches(spark, raw_tx, bronze, days, days_per_commit=4)
+    assert incremental.loaded_days(VersionedTable(spark, bronze)) == set(days[:4])
+    landed = raw_tx.where(incremental.landed_on(days))
+    assert incremental.append_bronze_batches(spark, landed, bronze) == days[4:]
     assert incremental.read_bronze_batches(spark, bronze).count() == landed.count()
+
+
+def test_tables_change_in_one_step(spark, monkeypatch):
+    path = _folder("table")
+    first = replace_table(spark.range(5), path)
+    for step in ("write", "switch"):
+        with monkeypatch.context() as patched:
+            patched.setattr(VersionedTable, step, lambda *args, **more: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                replace_table(spark.range(3), path)
+        assert VersionedTable(spark, path).read().count() == 5
+    second = replace_table(spark.range(3).withColumnRenamed("id", "other"), path)
+    assert second.columns == ["other"] and second.count() == 3
+    # A reader that began earlier still finds its rows; only that version and the stopped write are unused.
+    assert first.count() == 5 and len(VersionedTable(spark, path).unused_folders()) == 2
+
+
+def test_empty_sources_give_empty_tables(spark, raw_customers, raw_tx):
+    lake = _folder("empty")
+    incremental.refresh_gold(spark, lake, raw_customers.limit(0), raw_tx.limit(0))
+    assert incremental.read_gold(spark, lake).count() == incremental.read_change_feed(spark, lake).count() == 0
+    incremental.append_bronze_batches(spark, raw_tx.limit(0), f"{lake}/bronze")
+    assert incremental.read_bronze_batches(spark, f"{lake}/bronze").count() == 0

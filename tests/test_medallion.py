@@ -9,13 +9,14 @@ import pytest
 
 from buyerlens.operators.quality import ContractError
 from buyerlens.plans.medallion import run_medallion
+from buyerlens.sources.tables import read_table
 from compare import normalised
 from folders import data_root
 
 
 def _tables(spark, lake):
     names = ["bronze/customers", "bronze/transactions", "silver/customers", "silver/transactions", "gold/customer_features"]
-    return {n: normalised(spark.read.parquet(f"{lake}/{n}").collect()) for n in names}
+    return {n: normalised(read_table(spark, f"{lake}/{n}").collect()) for n in names}
 
 
 def test_rerun_leaves_the_same_tables(spark):
