@@ -22,12 +22,14 @@ class ContractError(ValueError):
     """A raw table broke its minimal data contract."""
 
 
-def missing_columns(spark: SparkSession, path: str, contract: TableContract) -> list[str] | None:
+def missing_columns(
+    spark: SparkSession, path: str, contract: TableContract, fmt: str = "parquet"
+) -> list[str] | None:
     """Required names absent from the source's own columns, in the order given.
 
     None when the source itself is missing. Names are compared exactly.
     """
-    cols = source_columns(spark, path)
+    cols = source_columns(spark, path, fmt)
     if cols is None:
         return None
     present = set(cols)
@@ -62,18 +64,19 @@ def contract_report(spark: SparkSession, path: str, contract: TableContract) ->
     return required.unionByName(not_empty)
 
 
-def enforce_contract(spark: SparkSession, path: str, contract: TableContract) -> bool:
+def enforce_contract(spark: SparkSession, path: str, contract: TableContract, fmt: str = "parquet") -> bool:
     """Raise ContractError when the contract fails; return False when the source is missing.
 
     Checks the file's own columns, before any declared schema is imposed, then
     that the table has a row.
     """
-    missing = missing_columns(spark, path, contract)
+    missing = missing_columns(spark, path, contract, fmt)
     if missing is None:
         return False
     if missing:
         raise ContractError(f"table {contract.table_name}: missing required columns {', '.join(missing)}")
-    if spark.read.parquet(path).isEmpty():
+    reader = spark.read.option("header", "true").format("text" if fmt == "json" else fmt)
+    if reader.load(path).isEmpty():
         raise ContractError(f"table {contract.table_name}: source {path} has no rows")
     return True
 

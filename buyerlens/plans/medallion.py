@@ -26,6 +26,8 @@ from buyerlens.schemas import (
     TableContract,
 )
 from buyerlens.sources.tables import job_dir, overwrite_table, raw_path, read_raw, read_table
+from buyerlens.sources.text_files import REASON, RECORD, read_text_records
+from buyerlens.sources.versioned import VersionedTable
 
 log = logging.getLogger("buyerlens")
 
@@ -83,6 +85,36 @@ def ingest_table(
     return store(read_raw(spark, source_path, schema), target_path)
 
 
+def ingest_text_table(
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    contract: TableContract,
+    schema,
+    fmt: str,
+) -> DataFrame | None:
+    """Bronze ingestion of one raw table that arrives as CSV or JSON files, by the rules of ``ingest_table``.
+
+    A record that can't be read, or has a value that isn't of its declared type, goes to the
+    table's quarantine with the reason (``read_quarantined_records``). Both change together.
+    """
+    if not enforce_contract(spark, source_path, contract, fmt):
+        log.warning("source %s for table %s is missing; skipped", source_path, contract.table_name)
+        return None
+    records = read_text_records(spark, source_path, schema, fmt)
+    table = VersionedTable(spark, target_path)
+    rows = table.write(records.where(F.col(REASON).isNull()).drop(REASON, RECORD))
+    rejected = table.write(records.where(F.col(REASON).isNotNull()), "quarantine")
+    table.switch([rows, rejected])
+    return table.read()
+
+
+def read_quarantined_records(spark: SparkSession, target_path: str) -> DataFrame:
+    """Records that the last text ingestion kept out of the table: the reason and the record as text."""
+    found = VersionedTable(spark, target_path).read("quarantine")
+    return found.select(F.col(REASON).alias("reason"), F.col(RECORD).alias("record"))
+
+
 def refine_and_store(bronze: DataFrame, refine, key: str, target_path: str, label: str) -> DataFrame:
     """Deduplicate and type a bronze table, counting rows on the way in and out.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buyerlens.sources.text_files import text_source_columns
 from buyerlens.sources.versioned import VersionedTable, replace_table
 
 log = logging.getLogger("buyerlens")
@@ -22,11 +23,13 @@ def raw_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def source_columns(spark: SparkSession, path: str) -> list[str] | None:
+def source_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str] | None:
     """Column names stored in the source itself, or None when it is missing.
 
-    Only file footers are read; no data is scanned.
+    Of Parquet files only the footers are read and of CSV files the header; JSON files are scanned.
     """
+    if fmt != "parquet":
+        return text_source_columns(spark, path, fmt)
     try:
         return spark.read.parquet(path).columns
     except AnalysisException as exc:
