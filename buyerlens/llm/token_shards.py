@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space so long that the pattern's look-ahead overflows its stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 #: Sequences are numbered task by task: room for a million tasks with a billion sequences each.
 PER_TASK = 10**9
 NUMBERS = 10**15
@@ -77,6 +79,17 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def encoded(encoding, text: str) -> np.ndarray:
+    """Token ids of ``text``. White space by the hundred thousand, on which the split pattern fails, is encoded apart."""
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The pattern leaves a run's last character to the word behind it.
+        stop = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()), encoding._encode_single_piece(text[run.start() : stop])]
+        at = stop
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())]).astype("<u2")
+
+
 def _sequences(ranks: bytes, sequence_tokens: int, shards: int, key: int):
     """Task function: this task's documents as records with their shard and place."""
     layout = record_type(sequence_tokens)
@@ -125,7 +138,7 @@ def _sequences(ranks: bytes, sequence_tokens: int, shards: int, key: int):
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if not text:
                     continue
-                ids = encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2")
+                ids = encoded(encoding, text)
                 size = len(ids) + 1
                 tokens += [ids, end]
                 waiting += size

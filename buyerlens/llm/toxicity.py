@@ -28,45 +28,50 @@ OFFSETS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 DECAY = 0.6
 #: Similarity from which a word counts as like a landmark.
 ALIKE = 0.5
+#: Longer words, and texts without spaces, are compared in pieces of PIECE characters, one every STEP.
+LONGEST, PIECE, STEP = 40, 12, 4
+#: Different characters of landmarks that are told apart; rarer ones count as unknown.
 _CODES = 128
 _NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
 
 
-def bare_words(vocabulary: pa.Array) -> list[str]:
-    """The words without ASCII digits and punctuation, also inside, at most 40 characters of each end to compare by."""
-    found = [w.encode().translate(None, _NO_LETTERS).decode().lower() for w in vocabulary.to_pylist()]
-    return [w if len(w) <= 80 else w[:40] + w[-40:] for w in found]
+def bare_words(vocabulary: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The words without ASCII digits and punctuation, also inside, long ones in overlapping pieces; and each one's word."""
+    found, owner = [], []
+    for i, word in enumerate(vocabulary.to_pylist()):
+        bare = word.encode().translate(None, _NO_LETTERS).decode().lower()
+        parts = [bare] if len(bare) <= LONGEST else [bare[at : at + PIECE] for at in range(0, len(bare) - PIECE + STEP, STEP)]
+        found += parts
+        owner += [i] * len(parts)
+    return found, np.array(owner, np.int64)
 
 
 def _code_points(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Characters of the words, each word's start and end marked, and where words start."""
     text = "".join(f"_{w}_" for w in words)
     sizes = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int32) % _CODES
-    return points, np.concatenate([[0], np.cumsum(sizes)])
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _triples(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word index, code and weight of every gapped triple of each word."""
+def _merged(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word index, characters (21 bits each) and weight of each word's gapped triples.
+
+    A word's repeats of a triple are added up, and its weights scaled to length one.
+    """
     points, starts = _code_points(words)
-    owner = np.repeat(np.arange(len(words)), np.diff(starts))
-    owners, codes, weights = [], [], []
+    word = np.repeat(np.arange(len(words)), np.diff(starts))
+    owners, codes, weights = [word[:0]], [points[:0]], [np.zeros(0)]
     for a, b in OFFSETS:
-        inside = np.flatnonzero(owner[:-b] == owner[b:]) if len(owner) > b else np.zeros(0, np.int64)
-        owners.append(owner[inside])
-        codes.append((points[inside] * _CODES + points[inside + a]) * _CODES + points[inside + b])
+        inside = np.flatnonzero(word[:-b] == word[b:]) if len(word) > b else np.zeros(0, np.int64)
+        owners.append(word[inside])
+        codes.append(points[inside] << 42 | points[inside + a] << 21 | points[inside + b])
         weights.append(np.full(len(inside), DECAY ** (b - 2)))
-    return np.concatenate(owners), np.concatenate(codes), np.concatenate(weights)
-
-
-def _merged(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Triples with each word's repeats added up and its length scaled to one."""
-    owner, code, weight = _triples(words)
-    keys, place = np.unique(owner * _CODES**3 + code, return_inverse=True)
-    total = np.bincount(place, weight, len(keys))
-    owner, code = keys // _CODES**3, keys % _CODES**3
+    known, code = np.unique(np.concatenate(codes), return_inverse=True)
+    keys, place = np.unique(np.concatenate(owners) * max(1, len(known)) + code, return_inverse=True)
+    total = np.bincount(place, np.concatenate(weights), len(keys))
+    owner, code = keys // max(1, len(known)), keys % max(1, len(known))
     norm = np.sqrt(np.bincount(owner, total**2, len(words)))
-    return owner, code, total / norm[owner]
+    return owner, known[code], total / norm[owner]
 
 
 class Landmarks:
@@ -75,17 +80,32 @@ class Landmarks:
     def __init__(self, words: Sequence[str]):
         self.words = list(words)
         owner, code, weight = _merged(self.words)
-        known, place = np.unique(code, return_inverse=True)
-        self.place = np.full(_CODES**3, -1, np.int32)
-        self.place[known] = np.arange(len(known))
-        self.weights = np.zeros((len(known), len(self.words)), np.float32)
+        self.triples, place = np.unique(code, return_inverse=True)
+        self.weights = np.zeros((len(self.triples), len(self.words)), np.float32)
         self.weights[place, owner] = weight
+        letters, times = np.unique(_code_points(self.words)[0], return_counts=True)
+        letters = letters[np.argsort(-times, kind="stable")][: _CODES - 2]
+        #: Short codes of the landmarks' characters, for a quick look; 0 is a character that no landmark has.
+        self.letter = np.zeros(0x110000, np.uint8)
+        self.letter[np.unique(_code_points(self.words)[0])] = _CODES - 1
+        self.letter[letters] = np.arange(1, len(letters) + 1)
         self.highest = np.zeros(_CODES**3, np.float32)
-        self.highest[known] = self.weights.max(axis=1, initial=0)
+        short = [self.letter[self.triples >> shift & 0x1FFFFF].astype(np.int64) for shift in (42, 21, 0)]
+        np.maximum.at(self.highest, (short[0] * _CODES + short[1]) * _CODES + short[2], self.weights.max(axis=1, initial=0))
+        self.normaliser = self._normaliser()
+
+    def _normaliser(self) -> np.ndarray:
+        """The inverse square root of the landmarks' own kernel matrix.
+
+        Kernel values at the landmarks, multiplied by it, have the kernel as their inner product.
+        """
+        values, vectors = np.linalg.eigh(self.weights.astype(np.float64).T @ self.weights)
+        return vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
 
     def _near(self, words: Sequence[str]) -> np.ndarray:
         """Indices of words that may be like a landmark: each triple is taken at its highest weight in any of them."""
         points, starts = _code_points(words)
+        points = self.letter[points].astype(np.int32)
         room = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(points))
         most = np.zeros(len(points), np.float32)
         squares = np.zeros(len(points), np.float32)
@@ -107,9 +127,11 @@ class Landmarks:
         for start in range(0, len(near), 1 << 15):
             some = near[start : start + (1 << 15)]
             owner, code, weight = _merged([words[i] for i in some])
-            place = self.place[code]
-            hit = place >= 0
+            place = np.minimum(np.searchsorted(self.triples, code), len(self.triples) - 1)
+            hit = self.triples[place] == code
             owner, place, weight = owner[hit], place[hit], weight[hit]
+            if not len(owner):
+                continue
             heads = np.flatnonzero(np.diff(owner, prepend=-1))
             sums = np.add.reduceat(self.weights[place] * weight[:, None].astype(np.float32), heads)
             alike = sums.max(axis=1) >= ALIKE
@@ -124,7 +146,12 @@ def _features(landmarks: Landmarks):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             words = split_words(part.column("text"), SPACED)
-            like, values = landmarks.similar(bare_words(words.vocabulary))
+            bare, word = bare_words(words.vocabulary)
+            like, values = landmarks.similar(bare)
+            # A long word counts by all its pieces.
+            like, row_of_piece = np.unique(word[like], return_inverse=True)
+            values, pieces = np.zeros((len(like), len(landmarks.words)), np.float32), values
+            np.add.at(values, row_of_piece, pieces)
             row = np.full(len(words.vocabulary), -1)
             row[like] = np.arange(len(like))
             tokens = np.flatnonzero(row[words.codes] >= 0)
@@ -135,7 +162,7 @@ def _features(landmarks: Landmarks):
                 heads = np.flatnonzero(np.diff(owner, prepend=-1))
                 sums[owner[heads]] += np.add.reduceat(values[row[words.codes[some]]], heads)
             size = np.diff(words.starts)[:, None]
-            every = np.concatenate([np.log1p(sums), np.log1p(1000 * sums / (size + 50))], axis=1)
+            every = np.concatenate([x @ landmarks.normaliser for x in (np.log1p(sums), np.log1p(1000 * sums / (size + 50)))], axis=1)
             flat = pa.array(every.astype(np.float64).ravel())
             offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * every.shape[1])
             others = [part.column(c) for c in part.schema.names if c != "text"]
@@ -149,11 +176,15 @@ def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Number of toxic and harmless texts of this task that have each word."""
     for part in chunks(batches):
         words = split_words(part.column("text"), SPACED)
-        bare = pa.array(bare_words(words.vocabulary), pa.string()).dictionary_encode()
-        codes = np.asarray(bare.indices, np.int64)[words.codes]
-        pairs = np.unique(words.text_of_word() * len(words.vocabulary) + codes)
-        toxic = np.asarray(part.column("toxic"), np.int64)[pairs // max(1, len(words.vocabulary))]
-        word = pairs % max(1, len(words.vocabulary))
+        found, word = bare_words(words.vocabulary)
+        bare = pa.array(found, pa.string()).dictionary_encode()
+        # Landmarks are whole words, so the pieces of long ones are left out.
+        alone = np.bincount(word, minlength=len(words.vocabulary)) == 1
+        codes = np.asarray(bare.indices, np.int64)[np.searchsorted(word, np.arange(len(words.vocabulary)))]
+        kept = alone[words.codes]
+        pairs = np.unique(words.text_of_word()[kept] * max(1, len(found)) + codes[words.codes[kept]])
+        toxic = np.asarray(part.column("toxic"), np.int64)[pairs // max(1, len(found))]
+        word = pairs % max(1, len(found))
         counts = [np.bincount(word, toxic == k, len(bare.dictionary)).astype(np.int64) for k in (1, 0)]
         yield pa.RecordBatch.from_arrays([bare.dictionary, *map(pa.array, counts)], ["word", "toxic", "harmless"])
 

@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from buyerlens.llm.licences import scan_licences
 from buyerlens.llm.mixing import mix_sources, mixed_documents
 from buyerlens.llm.simhash import close_pairs, near_duplicates, text_fingerprint
 from buyerlens.llm.token_shards import permuted, read_index, read_sequences, write_training_order
-from buyerlens.llm.toxicity import Landmarks, score_toxicity, train_toxicity_model
+from buyerlens.llm.toxicity import Landmarks, bare_words, score_toxicity, train_toxicity_model
 from buyerlens.llm.web_archives import ARC_FIELDS, arc_records, convert_archives, read_warc
 
 DOCS = "doc_id long, text string, source string, score double, key string"
@@ -173,6 +174,17 @@ def test_token_shards_round_trip(spark, docs, empty, tmp_path):
     assert read_index(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_white_space_by_the_million_is_encoded_like_any_other(spark):
+    from buyerlens.llm import token_shards
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = token_shards._encoding(file.read())
+    for text in ("a" + " " * 150_000 + "b", "\n" * 120_000, " \t" * 60_000 + "字 " + " " * 100_000, "a  b"):
+        assert token_shards.encoded(encoding, text).tolist() == encoding.encode_ordinary(text)
+    million = token_shards.encoded(encoding, " " * 1_000_000 + "b")
+    assert encoding.decode(million.tolist()) == " " * 1_000_000 + "b"
+
+
 def test_every_document_is_found_in_the_shards(spark, docs, tmp_path):
     from buyerlens.llm.token_shards import _encoding
 
@@ -272,6 +284,38 @@ def test_toxic_words_are_found_in_disguise(spark, docs, empty):
     assert score_toxicity(test, train_toxicity_model(rows, labels.where("toxic = 0"))).agg(F.max("score")).first()[0] == 0
 
 
+def test_kernel_equals_counting_subsequences():
+    """A kernel value adds up the shared triples, each occurrence at 0.6 for every character of span beyond three."""
+
+    def triples(word):
+        marked, found = f"_{word}_", Counter()
+        for i, j, k in combinations(range(len(marked)), 3):
+            if k - i < 5:
+                found[marked[i] + marked[j] + marked[k]] += 0.6 ** (k - i - 2)
+        return found
+
+    landmarks = ["glorkish", "glörkish", "banana", "ok"]
+    words = ["glorxkish", "glörkish", "bananana", "ok", "glorkish"]
+    found, values = Landmarks(landmarks).similar(words)
+    expected = np.zeros((len(words), len(landmarks)))
+    for row, word in enumerate(words):
+        for column, landmark in enumerate(landmarks):
+            a, b = triples(word), triples(landmark)
+            expected[row, column] = sum(a[t] * b[t] for t in a) / np.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+    assert found.tolist() == list(range(len(words)))
+    assert np.allclose(values, np.where(expected >= 0.5, expected, 0), atol=1e-5)
+    own = Landmarks(landmarks)
+    assert np.allclose(own.normaliser @ (own.weights.T @ own.weights) @ own.normaliser, np.eye(len(landmarks)), atol=1e-3)
+
+
+def test_insults_are_found_anywhere_in_a_long_word():
+    landmarks = Landmarks(["glorkish"])
+    long = "".join(random.Random(4).choices("aeinst", k=10_000))
+    for at in (0, 17, 5000, 9990):
+        pieces, owner = bare_words(pa.array(["short", long[:at] + "glorkish" + long[at:], long]))
+        assert set(owner[landmarks.similar(pieces)[0]]) == {1}
+
+
 def test_landmark_similarity_tolerates_gaps():
     words, values = Landmarks(["glorkish"]).similar(["glorkish", "glorxkish", "mountain", "", "g"])
     assert words.tolist() == [0, 1] and values[0, 0] == pytest.approx(1) and 0.5 < values[1, 0] < 1
