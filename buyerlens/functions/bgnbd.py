@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.functions.special import log_add_exp, with_lgamma
+from buyerlens.functions.special import lgamma, log_add_exp, with_lgamma
 
 
 def _lit(v) -> Column:
@@ -96,31 +96,68 @@ def _regularised(params: Sequence[float]) -> tuple[float, float, float, float]:
     return r, alpha, a, b
 
 
+#: From this z on, the series in 1 - z takes over where the parameters allow it.
+_FAR = 0.75
+
+
+def _hypergeometric(p: float, q: float, c: Column, z: Column, terms: Column) -> Column:
+    """Gauss's series 2F1(p, q; c; z), folded from its last term with ``aggregate``."""
+
+    def step(acc, k):
+        kd = k.cast("double")
+        return F.lit(1.0) + z * (F.lit(p) + kd) * (F.lit(q) + kd) / ((c + kd) * (kd + 1.0)) * acc
+
+    return F.aggregate(F.sequence(terms - 1, F.lit(0), F.lit(-1)), F.lit(1.0), step)
+
+
+def _hypergeometric_near_one(xd: Column, w: Column, params: tuple[float, float, float, float]) -> Column | None:
+    """2F1(a + b - 1 - r, a - 1; a + b + x - 1; 1 - w) from two series in w, or None where they would cancel out.
+
+    The connection formula for z = 1 - w, its second series turned by Euler's transformation so
+    that no series parameter grows with x. With w up to 1/4, some hundred terms are the most it takes.
+    """
+    r, _, a, b = params
+    shift = r - a + 1.0
+    wave = math.sin(math.pi * shift)
+    if shift <= 0 or abs(wave) < 1e-4:
+        return None
+    p, q = a + b - 1.0 - r, a - 1.0
+    c, s = xd + F.lit(a + b - 1.0), xd + F.lit(shift)
+    terms = (F.ceil(F.lit(3 * math.log(1e-16)) / F.log(w)) + 20).cast("int")
+    first = F.exp(lgamma(c + 1.0) + lgamma(s) - lgamma(xd + r) - lgamma(xd + b)) / c
+    sign = F.when(F.pmod(xd, F.lit(2.0)) == 0, 1.0).otherwise(-1.0)
+    size = F.exp(lgamma(c + 1.0) - lgamma(s + 1.0) + s * F.log(w) + (F.lit(2.0 - a - b) - xd) * F.log1p(-w)) / c
+    second = sign * size * F.lit(-math.pi / wave * _inverse_gamma(p) * _inverse_gamma(q))
+    return first * _hypergeometric(p, q, F.lit(1.0) - s, w, terms) + second * _hypergeometric(
+        2.0 - a, r - a - b + 2.0, s + 1.0, w, terms
+    )
+
+
+def _inverse_gamma(v: float) -> float:
+    """1 / Gamma(v), which is 0 at 0 and the negative whole numbers."""
+    return 0.0 if v <= 0 and v == math.floor(v) else 1.0 / math.gamma(v)
+
+
 def expected_purchases(x: Column, tx: Column, T: Column, params: Sequence[float], horizon: float) -> Column:
     """Conditional expected purchases in the next ``horizon`` time units.
 
     Uses Euler's transformation of the Gauss hypergeometric function,
     E = P(alive) * c / (a - 1) * (1 - (1 - z)^(a - 1) * 2F1(a + b - 1 - r, a - 1; c; z))
     with c = a + b + x - 1 and z = t / (alpha + T + t). Its series parameters do
-    not grow with x, so very large counts stay finite. The series is folded from
-    its last term with ``aggregate``, over as many terms as the row's z needs.
+    not grow with x, so very large counts stay finite. It takes as many terms as the
+    row's z needs; for long horizons, z near 1, a series in 1 - z stands in.
     """
     r, alpha, a, b = _regularised(params)
     xd = x.cast("double")
     t = F.lit(float(horizon))
     z = t / (F.lit(alpha) + T + t)
     c = F.lit(a + b - 1.0) + xd
-    p1 = a + b - 1.0 - r
-    q1 = a - 1.0
-
-    def step(acc, k):
-        kd = k.cast("double")
-        ratio = z * (F.lit(p1) + kd) * (F.lit(q1) + kd) / ((c + kd) * (kd + 1.0))
-        return F.lit(1.0) + ratio * acc
-
-    n = _row_terms(z, p1, q1)
-    hyp = F.aggregate(F.sequence(n - 1, F.lit(0), F.lit(-1)), F.lit(1.0), step)
-    body = c / F.lit(a - 1.0) * (F.lit(1.0) - F.pow(F.lit(1.0) - z, F.lit(a - 1.0)) * hyp)
+    w = (F.lit(alpha) + T) / (F.lit(alpha) + T + t)
+    hyp = _hypergeometric(a + b - 1.0 - r, a - 1.0, c, z, _row_terms(z, a + b - 1.0 - r, a - 1.0))
+    near_one = _hypergeometric_near_one(xd, w, (r, alpha, a, b))
+    if near_one is not None:
+        hyp = F.when(z > _FAR, near_one).otherwise(hyp)
+    body = c / F.lit(a - 1.0) * (F.lit(1.0) - F.pow(w, F.lit(a - 1.0)) * hyp)
     return F.when(t <= 0, F.lit(0.0)).otherwise(p_alive(x, tx, T, (r, alpha, a, b)) * body)
 
 

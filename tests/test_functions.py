@@ -118,3 +118,21 @@ def test_expected_spend_between_mean_and_prior(spark):
         assert lo - 1e-9 <= r.e <= hi + 1e-9
     with pytest.raises(ValueError):
         bgnbd.expected_spend(F.col("frequency"), F.col("monetary_value"), (2.0, 1.0, 20.0))
+
+
+@pytest.mark.parametrize("params", [(0.243, 4.414, 0.793, 2.426), (0.307004, 4.58258, 5.7764e-6, 3.04245e-3), (1.3, 20.0, 1.9, 0.4), (0.5, 9.0, 1.5, 2.0)])
+def test_long_horizons_equal_the_plain_series(spark, params):
+    r, alpha, a, b = params
+    rows = [(x, 0.9 * age if x else 0.0, float(age)) for x in (0, 1, 2, 7, 30, 400) for age in (0, 30, 700)]
+    df = spark.createDataFrame(rows, "x long, tx double, age double")
+    for horizon in (90.0, 1_000.0, 36_500.0):
+        found = df.select("x", "tx", "age", bgnbd.p_alive(F.col("x"), F.col("tx"), F.col("age"), params).alias("alive"), bgnbd.expected_purchases(F.col("x"), F.col("tx"), F.col("age"), params, horizon).alias("e"))
+        for row in found.collect():
+            z, c = horizon / (alpha + row.age + horizon), a + b + row.x - 1
+            term = total = 1.0
+            k = 0
+            while abs(term) > 1e-17 * abs(total) or k < 50:
+                term *= z * (a + b - 1 - r + k) * (a - 1 + k) / ((c + k) * (k + 1))
+                total, k = total + term, k + 1
+            plain = row.alive * c / (a - 1) * (1 - (1 - z) ** (a - 1) * total)
+            assert row.e == pytest.approx(plain, rel=1e-7, abs=1e-9), (row.x, row.age, horizon)
