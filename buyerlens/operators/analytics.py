@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.dates import days_between, month_start
+from buyerlens.functions.dates import days_between, month_start, parse_date_text, utc_day
 from buyerlens.operators.features import beyond_decimal, customer_features, exact_decimal, exact_sum
 from buyerlens.operators.ranking import order_statistic_cutoffs, prefix_sums, score_by_quantile
 from buyerlens.sources.tables import cut_lineage
@@ -375,3 +375,43 @@ def segment_transitions(raw_customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("changes"),
         F.countDistinct("customer_id").cast("bigint").alias("customers"),
     )
+
+
+def revenue_restatement(raw_transactions: DataFrame) -> DataFrame:
+    """How far each month's revenue has moved since the month closed.
+
+    Each landed row of a transaction id is a version, valid until the next one lands, and
+    belongs to the month of its date. A month closes when the next one begins. Compared are
+    the versions at the close and those now: their number, revenue, ids that came late
+    and ids whose amount has changed.
+    """
+    landed = Window.partitionBy("transaction_id").orderBy("ingested_at")
+    versions = raw_transactions.dropDuplicates(["transaction_id", "ingested_at"]).select(
+        "transaction_id",
+        "amount",
+        month_start(parse_date_text("date")).alias("month"),
+        utc_day("ingested_at").alias("from_day"),
+        utc_day(F.lead("ingested_at").over(landed)).alias("next_day"),
+    )
+    closed = F.add_months("month", 1)
+    flags = versions.where(F.col("month").isNotNull()).select(
+        "*",
+        ((F.col("from_day") < closed) & (F.col("next_day").isNull() | (F.col("next_day") >= closed))).alias("at_close"),
+        F.col("next_day").isNull().alias("now"),
+    )
+    # An id has at most one version in a month at either time.
+    ids = flags.where("at_close or now").groupBy("transaction_id", "month").agg(
+        F.max("at_close").alias("at_close"),
+        F.max("now").alias("now"),
+        F.max(F.when(F.col("at_close"), F.col("amount"))).alias("amount_at_close"),
+        F.max(F.when(F.col("now"), F.col("amount"))).alias("amount_now"),
+    )
+    both = F.col("at_close") & F.col("now")
+    return ids.groupBy("month").agg(
+        F.count_if("at_close").alias("transactions_at_close"),
+        F.coalesce(exact_sum("amount_at_close"), F.lit(0.0)).alias("revenue_at_close"),
+        F.count_if("now").alias("transactions_now"),
+        F.coalesce(exact_sum("amount_now"), F.lit(0.0)).alias("revenue_now"),
+        F.count_if(F.col("now") & ~F.col("at_close")).alias("late_transactions"),
+        F.count_if(both & ~F.col("amount_at_close").eqNullSafe(F.col("amount_now"))).alias("corrected_transactions"),
+    )

@@ -244,3 +244,8 @@ def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the same customers buy, for cross-selling."""
     bought = customers.buyers_of_products(silver_transactions(spark, data_dir))
     return customers.product_affinity(store(bought, new_run_dir(spark, "product_buyers")))
+
+
+def monthly_revenue_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue when it closed and now, with late and corrected transactions."""
+    return analytics.revenue_restatement(_raw(spark, data_dir, "raw_transactions"))

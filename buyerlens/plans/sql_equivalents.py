@@ -756,3 +756,26 @@ WHERE profile IS NOT NULL AND (old_profile IS NULL OR frequency <> old_frequency
   OR profile.name IS DISTINCT FROM old_profile.name OR profile.email IS DISTINCT FROM old_profile.email
   OR profile.signup_date IS DISTINCT FROM old_profile.signup_date OR profile.region IS DISTINCT FROM old_profile.region)
 """
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT transaction_id, ingested_at, amount, date_trunc('month', {_date_rule('date')})::DATE AS month FROM raw_transactions
+),
+months AS (SELECT DISTINCT month, timezone('UTC', (month + INTERVAL 1 MONTH)::TIMESTAMP) AS closed FROM versions WHERE month IS NOT NULL),
+latest AS (SELECT transaction_id, arg_max(struct_pack(month := month, amount := amount), ingested_at) AS v FROM versions GROUP BY ALL),
+at_close AS (
+  SELECT m.month AS closing, transaction_id, arg_max(struct_pack(month := v.month, amount := v.amount), ingested_at) AS v
+  FROM months m JOIN versions v ON v.ingested_at < m.closed GROUP BY ALL
+),
+pairs AS (
+  SELECT coalesce(c.closing, l.v.month) AS month, c.transaction_id IS NOT NULL AS was, l.transaction_id IS NOT NULL AS is_now,
+         c.v.amount AS old, l.v.amount AS new
+  FROM (SELECT * FROM at_close WHERE v.month = closing) c
+  FULL JOIN (SELECT * FROM latest WHERE v.month IS NOT NULL) l ON c.transaction_id = l.transaction_id AND c.closing = l.v.month
+)
+SELECT month, count(*) FILTER (was) AS transactions_at_close, coalesce(sum(old) FILTER (was), 0.0) AS revenue_at_close,
+       count(*) FILTER (is_now) AS transactions_now, coalesce(sum(new) FILTER (is_now), 0.0) AS revenue_now,
+       count(*) FILTER (is_now AND NOT was) AS late_transactions,
+       count(*) FILTER (is_now AND was AND old IS DISTINCT FROM new) AS corrected_transactions
+FROM pairs GROUP BY month
+"""
