@@ -7,6 +7,7 @@ purchase (or since signup for non-buyers) at gold's reference date.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.operators.features import exact_mean
-from buyerlens.operators.ranking import exact_auc, exact_auc_by_column, prefix_sums
+from buyerlens.operators.ranking import exact_auc, exact_auc_by_column
 
 FEATURES = ["frequency", "monetary_value"]
 CHURN_DAYS = 90
@@ -66,25 +67,32 @@ def stratified_split(labelled: DataFrame, test_fraction: float = 0.3, seed: int
     Within each churn class of n rows, exactly floor(test_fraction * n + 0.5)
     rows are 'test': those first in the order of (hash(seed, customer_id),
     customer_id). The hash makes the choice depend only on the seed and the
-    id. Ranks within each class come from distributed prefix sums, not from a
-    window over the whole class.
+    id, of which no two rows of a class share one.
+
+    A histogram of the hashes' first 16 bits tells in which bucket a class's last
+    test row lies. Only that bucket is sorted; all other rows are compared with
+    the row found. ``labelled`` is read three times, so read it from storage.
     """
-    keyed = labelled.select(
-        "*",
-        F.xxhash64(F.lit(seed), F.col("customer_id")).alias("_h"),
-        (F.col("churn") == 0).cast("long").alias("_c0"),
-        (F.col("churn") == 1).cast("long").alias("_c1"),
-    )
-    ranked = prefix_sums(keyed, ["churn", "_h", "customer_id"], ["_c0", "_c1"])
-    sizes = labelled.agg(
-        F.count_if(F.col("churn") == 0).alias("n0"), F.count_if(F.col("churn") == 1).alias("n1")
-    )
-    k0 = F.floor(F.lit(test_fraction) * sizes.select("n0").scalar() + F.lit(0.5))
-    k1 = F.floor(F.lit(test_fraction) * sizes.select("n1").scalar() + F.lit(0.5))
-    rank_in_class = F.when(F.col("churn") == 1, F.col("_c1_below")).otherwise(F.col("_c0_below")) + 1
-    limit = F.when(F.col("churn") == 1, k1).otherwise(k0)
-    split = F.when(rank_in_class <= limit, "test").otherwise("train")
-    return ranked.select(*labelled.columns, split.alias("split"))
+    hashed = F.xxhash64(F.lit(seed), F.col("customer_id"))
+    keyed = labelled.select("churn", "customer_id", hashed.alias("h"), F.shiftright(hashed, 48).alias("bucket"))
+    sizes: dict[int, list[tuple[int, int]]] = {}
+    # At most 65,536 rows a class reach the driver.
+    for r in keyed.groupBy("churn", "bucket").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes.setdefault(r.churn, []).append((r.bucket, r.n))
+    in_test = F.lit(False)
+    for churn, buckets in sizes.items():
+        room = math.floor(test_fraction * sum(n for _, n in buckets) + 0.5)
+        if not room:
+            continue
+        for bucket, n in sorted(buckets):
+            if room <= n:
+                break
+            room -= n
+        boundary = keyed.where((F.col("churn") == churn) & (F.col("bucket") == bucket))
+        last = boundary.orderBy("h", "customer_id").offset(room - 1).limit(1).first()
+        first_ones = (hashed < last.h) | ((hashed == last.h) & (F.col("customer_id") <= last.customer_id))
+        in_test = in_test | ((F.col("churn") == churn) & first_ones)
+    return labelled.select("*", F.when(in_test, "test").otherwise("train").alias("split"))
 
 
 def class_weights(split_rows: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerlens.functions.dates import month_start, parse_date_text, strip_space
+from buyerlens.functions.dates import days_between, month_start, parse_date_text, strip_space
 from buyerlens.operators.components import connected_components
+from buyerlens.operators.features import exact_decimal
+from buyerlens.operators.quality import loose_ids, normalise_key
+from buyerlens.sources.tables import stored
 
 VERSIONED = ["name", "email", "signup_date", "region", "segment"]
 
@@ -50,15 +53,75 @@ def resolve_persons(customer_ids: DataFrame, addresses: DataFrame) -> DataFrame:
     with the same address instead of to all of them, so an address that very many ids
     share adds one link an id. A person goes by its smallest customer id.
     """
-    smallest = addresses.groupBy("email").agg(F.min("customer_id").alias("b"))
+    smallest = stored(addresses.groupBy("email").agg(F.min("customer_id").alias("b")), "addresses")
     links = addresses.join(smallest, "email").select(F.col("customer_id").alias("a"), "b")
     found = connected_components(links).withColumnRenamed("node", "customer_id")
     persons = customer_ids.select("customer_id").distinct().join(found, "customer_id", "left")
-    persons = persons.select("customer_id", F.coalesce("component", "customer_id").alias("person_id"))
-    sizes = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("ids"))
+    persons = stored(persons.select("customer_id", F.coalesce("component", "customer_id").alias("person_id")), "persons")
+    sizes = stored(persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("ids")), "person-sizes")
     return persons.join(sizes, "person_id").select("customer_id", "person_id", "ids")
 
 
+def person_profiles(persons: DataFrame, snapshots: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per person: profile, and purchases over all ids of the person.
+
+    ``persons`` maps each customer id to its ``person_id``, and ``snapshots`` holds each id's
+    latest register row. The profile is that of the person's latest snapshot, nulls included;
+    the signup date is the earliest of all ids. A sale belongs to the registered id that its
+    own equals or, failing that, equals without regard to case and outer white space. Sales
+    fold to one row per id as written before they meet the register, so a wholesale
+    customer's are not moved.
+    """
+    amount = exact_decimal("amount")
+    written = sales.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last"),
+        F.count(F.lit(1)).alias("sales"),
+        F.count("amount").alias("amounts"),
+        F.sum(amount).alias("total"),
+        F.sum(F.when(amount.isNull(), F.col("amount"))).alias("unusual"),
+    )
+    registered = snapshots.select("customer_id", F.col("customer_id").alias("exact"))
+    matched = (
+        written.join(registered, "customer_id", "left")
+        .withColumn("_key", normalise_key("customer_id"))
+        .join(loose_ids(snapshots), "_key", "left")
+        .select(F.coalesce("exact", "matched_customer_id").alias("customer_id"), "last", "sales", "amounts", "total", "unusual")
+    )
+    owners = persons.select("customer_id", "person_id")
+    total = F.coalesce(F.sum("total").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("unusual"), F.lit(0.0))
+    bought = matched.join(owners, "customer_id").groupBy("person_id").agg(
+        F.max("last").alias("last_purchase_date"),
+        F.sum("sales").alias("frequency"),
+        F.try_divide(total, F.sum("amounts")).alias("monetary_value"),
+    )
+    # The latest snapshot comes first, of several the one with the smallest id.
+    order = F.struct(-F.unix_micros("updated_at"), F.col("customer_id"))
+    profiles = snapshots.join(owners, "customer_id").groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.min_by(F.struct("name", "email", "region", "segment"), order).alias("latest"),
+        F.min("signup_date").alias("signup_date"),
+    )
+    as_of = sales.agg(F.max("transaction_date")).scalar()
+    return profiles.join(bought, "person_id", "left").select(
+        "person_id",
+        "ids",
+        "latest.*",
+        "signup_date",
+        "last_purchase_date",
+        F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"),
+        F.coalesce("monetary_value", F.lit(0.0)).alias("monetary_value"),
+        days_between(F.coalesce("last_purchase_date", "signup_date"), as_of).alias("recency"),
+    )
+
+
+def erase_personal_data(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """Rows without the names and emails of the customers in ``erased``; the added column ``erased`` marks them."""
+    listed = erased.select("customer_id", F.lit(True).alias("_listed"))
+    gone = F.col("_listed").isNotNull()
+    kept = [F.when(~gone, F.col(c)).alias(c) if c in ("name", "email") else F.col(c) for c in rows.columns]
+    return rows.join(listed, "customer_id", "left").select(*kept, gone.alias("erased"))
+
+
 def monthly_churn_flow(silver_customers: DataFrame, silver_tx: DataFrame, as_of: Column, days: int = 90) -> DataFrame:
     """Active customers at the start of each month, and those gained, won back and lost in it.
 
@@ -100,39 +163,3 @@ def monthly_churn_flow(silver_customers: DataFrame, silver_tx: DataFrame, as_of:
         "lapsed",
         F.when(F.col("opening_active") != 0, F.col("lapsed") / F.col("opening_active")).alias("churn_rate"),
     )
-
-
-def buyers_of_products(silver_tx: DataFrame) -> DataFrame:
-    """Rows (customer_id, product): who ever bought what, products trimmed and in lower case."""
-    rows = silver_tx.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    return rows.select("customer_id", F.lower(strip_space("product_id")).alias("product")).distinct()
-
-
-def product_affinity(bought: DataFrame, least_buyers: int = 10) -> DataFrame:
-    """Pairs of products with at least ``least_buyers`` common buyers, and their lift over chance.
-
-    ``bought`` holds distinct rows (customer_id, product); read it from storage, so that
-    Spark can split a customer who bought very many products. A product with too few
-    buyers can't be in a pair and leaves before pairs are formed. Blank products count
-    for no pair.
-    """
-    customers = bought.agg(F.count_distinct("customer_id")).scalar()
-    buyers = bought.where("product <> ''").groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
-    common = buyers.where(F.col("buyers") >= least_buyers)
-    baskets = bought.join(common.select("product"), "product", "left_semi")
-    a = baskets.select("customer_id", F.col("product").alias("product_a"))
-    b = baskets.select("customer_id", F.col("product").alias("product_b"))
-    pairs = a.join(b, "customer_id").where("product_a < product_b").groupBy("product_a", "product_b")
-    both = pairs.agg(F.count(F.lit(1)).alias("buyers_both")).where(F.col("buyers_both") >= least_buyers)
-    return (
-        both.join(common.select(F.col("product").alias("product_a"), F.col("buyers").alias("buyers_a")), "product_a")
-        .join(common.select(F.col("product").alias("product_b"), F.col("buyers").alias("buyers_b")), "product_b")
-        .select(
-            "product_a",
-            "product_b",
-            "buyers_a",
-            "buyers_b",
-            "buyers_both",
-            (F.col("buyers_both").cast("double") * customers / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift"),
-        )
-    )

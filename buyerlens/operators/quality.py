@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.functions.dates import parse_date_text, parse_event_time, strip_space
 from buyerlens.schemas import STANDARD_REGIONS, TableContract
-from buyerlens.sources.tables import source_columns
+from buyerlens.sources.tables import source_columns, stored
 
 CONTRACT_REPORT_SCHEMA = "table_name string, rule string, passed boolean, detail string"
 
@@ -218,14 +218,20 @@ def normalise_key(c: str):
     return F.lower(strip_space(c))
 
 
+def loose_ids(customers: DataFrame) -> DataFrame:
+    """The smallest customer id of each loosely compared one: rows (_key, matched_customer_id)."""
+    return customers.groupBy(normalise_key("customer_id").alias("_key")).agg(F.min("customer_id").alias("matched_customer_id"))
+
+
 def customer_key_variants(silver_tx: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """Orphan transactions whose customer id matches a customer after trim and lower-casing."""
+    """Orphan transactions whose customer id matches a customer after trim and lower-casing.
+
+    The loose ids are stored first: a wholesale customer may write its id in one wrong way throughout.
+    """
     orphans = silver_tx.where(F.col("customer_id").isNotNull()).join(
         silver_customers.select("customer_id"), "customer_id", "left_anti"
     )
-    loose = silver_customers.groupBy(normalise_key("customer_id").alias("_key")).agg(
-        F.min("customer_id").alias("matched_customer_id")
-    )
+    loose = stored(loose_ids(silver_customers), "loose-ids")
     return orphans.select("transaction_id", "customer_id", normalise_key("customer_id").alias("_key")).join(
         loose, "_key", "inner"
     ).select("transaction_id", "customer_id", "matched_customer_id")

@@ -18,7 +18,7 @@ from buyerlens.operators import analytics, churn, lifetime
 from buyerlens.operators.refine import latest_snapshots
 from buyerlens.plans.medallion import gold_features, silver_customers, silver_transactions, store
 from buyerlens.sources.registry import fingerprint, model_path, path_exists
-from buyerlens.sources.tables import cut_lineage, new_run_dir, raw_path, read_table
+from buyerlens.sources.tables import cut_lineage, new_run_dir, raw_path, read_table, stored
 
 log = logging.getLogger("buyerlens")
 
@@ -35,7 +35,7 @@ def _split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
     labelled = churn.labelled_features(gold_features(spark, data_dir)).select(
         "customer_id", "churn", "frequency", "monetary_value"
     )
-    return churn.stratified_split(labelled, seed=seed)
+    return churn.stratified_split(stored(labelled, "labelled_customers"), seed=seed)
 
 
 # -- churn ---------------------------------------------------------------------------
@@ -68,12 +68,12 @@ def churn_rate_by_region_cohort_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 class ChurnTraining:
-    """One training run: split rows (checkpointed), weights and the fitted model."""
+    """One training run: split rows (read from storage), weights and the fitted model."""
 
     def __init__(self, spark: SparkSession, data_dir: str, params: churn.BoostingParams = churn.BoostingParams()):
         self.spark = spark
         self.params = params
-        self.rows = cut_lineage(_split_rows(spark, data_dir, params.seed))
+        self.rows = _split_rows(spark, data_dir, params.seed)
         weights = churn.class_weights(self.rows).first()
         self.negatives, self.positives, self.positive_weight = weights
         self.train = self.rows.where(F.col("split") == "train")
@@ -142,7 +142,7 @@ def churn_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "f1",
     )
     run_dir = new_run_dir(spark, "churn_run")
-    stored = store(
+    recorded = store(
         summary.select(
             "*",
             F.lit(p.trees).alias("trees"),
@@ -152,7 +152,7 @@ def churn_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         f"{run_dir}/summary",
     )
-    return stored.select(
+    return recorded.select(
         "train_rows", "test_rows", "negatives", "positives", "positive_weight", "accuracy", "roc_auc", "f1"
     )
 

@@ -11,10 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerlens.operators import analytics, customers, quality, sketches
+from buyerlens.operators import analytics, customers, products, quality, sketches
 from buyerlens.operators.features import customers_without_purchases, first_purchase_latency, reference_date
 from buyerlens.operators.features import reference_dates as reference_dates_of
-from buyerlens.operators.refine import first_arrivals, first_arrivals_across_channels
+from buyerlens.operators.refine import first_arrivals, first_arrivals_across_channels, latest_snapshots
 from buyerlens.plans.medallion import (
     gold_features,
     silver_customers,
@@ -23,7 +23,7 @@ from buyerlens.plans.medallion import (
 )
 from buyerlens.schemas import CUSTOMER_COLUMNS, CUSTOMERS_CONTRACT, TRANSACTION_COLUMNS, TRANSACTIONS_CONTRACT
 from buyerlens.sources import lines as landing
-from buyerlens.sources.tables import cut_lineage, new_run_dir, raw_path
+from buyerlens.sources.tables import cut_lineage, job_dir, new_run_dir, raw_path, stored
 
 
 def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,6 +39,10 @@ def _stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(silver_customers(spark, data_dir), new_run_dir(spark, "silver_customers"))
 
 
+def _stored_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(products.buyers_of_products(silver_transactions(spark, data_dir)), "product_buyers")
+
+
 # -- data quality -------------------------------------------------------------------
 
 
@@ -242,8 +246,23 @@ def monthly_churn_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the same customers buy, for cross-selling."""
-    bought = customers.buyers_of_products(silver_transactions(spark, data_dir))
-    return customers.product_affinity(store(bought, new_run_dir(spark, "product_buyers")))
+    return products.product_affinity(_stored_buyers(spark, data_dir))
+
+
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five products that each registered customer is most likely to want next."""
+    bought = _stored_buyers(spark, data_dir)
+    registered = bought.join(_stored_customers(spark, data_dir), "customer_id", "left_semi")
+    found = products.recommend_products(registered, products.product_affinity(bought))
+    return store(found, job_dir(spark, "product_recommendations", data_dir))
+
+
+def person_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per person: profile and purchases over all customer ids and both sales channels."""
+    persons = customer_identity_resolution_job(spark, data_dir)
+    snapshots = stored(latest_snapshots(_raw(spark, data_dir, "raw_customers")), "latest_snapshots")
+    sales = silver_transactions_all_channels_job(spark, data_dir)
+    return store(customers.person_profiles(persons, snapshots, sales), job_dir(spark, "person_profile", data_dir))
 
 
 def monthly_revenue_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -779,3 +779,47 @@ SELECT month, count(*) FILTER (was) AS transactions_at_close, coalesce(sum(old)
        count(*) FILTER (is_now AND was AND old IS DISTINCT FROM new) AS corrected_transactions
 FROM pairs GROUP BY month
 """
+
+INACTIVE_CUSTOMER_ERASURE_SQL = f"""{WITH_GOLD}, inactive AS (SELECT customer_id FROM gold WHERE recency > 365)
+SELECT r.customer_id, CASE WHEN i.customer_id IS NULL THEN name END AS name,
+       CASE WHEN i.customer_id IS NULL THEN email END AS email, signup_date, region, segment, ingested_at,
+       i.customer_id IS NOT NULL AS erased
+FROM raw_customers r LEFT JOIN inactive i USING (customer_id)
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""WITH affinity AS ({PRODUCT_AFFINITY_SQL}), {SILVER_CUSTOMERS_CTE}, {SILVER_TRANSACTIONS_CTE},
+bought AS (
+  SELECT DISTINCT customer_id, lower(regexp_replace(product_id, '^\\s+|\\s+$', '', 'g')) AS product
+  FROM silver_transactions SEMI JOIN silver_customers USING (customer_id) WHERE product_id IS NOT NULL
+), likeness AS (
+  SELECT product_a AS product, product_b AS candidate, buyers_both / sqrt(buyers_a::DOUBLE * buyers_b) AS s FROM affinity
+  UNION ALL SELECT product_b, product_a, buyers_both / sqrt(buyers_a::DOUBLE * buyers_b) FROM affinity
+), scores AS (
+  SELECT customer_id, candidate AS product, round(sum(s::DECIMAL(18, 15)), 6)::DOUBLE AS score
+  FROM bought JOIN likeness USING (product) GROUP BY 1, 2
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product)::INTEGER AS rank, product, score
+FROM scores ANTI JOIN bought USING (customer_id, product) QUALIFY rank <= 5
+"""
+
+_LOOSE = "lower(regexp_replace({}, '^\\s+|\\s+$', '', 'g'))"
+
+PERSON_PROFILE_SQL = f"""WITH sales AS ({SILVER_TRANSACTIONS_ALL_CHANNELS_SQL}), persons AS ({CUSTOMER_IDENTITY_RESOLUTION_SQL}),
+{LATEST_SNAPSHOT_CTE},
+owned AS (
+  SELECT s.*, coalesce((SELECT customer_id FROM latest l WHERE l.customer_id = s.customer_id),
+                       (SELECT min(customer_id) FROM latest l
+                        WHERE {_LOOSE.format('l.customer_id')} = {_LOOSE.format('s.customer_id')})) AS owner
+  FROM sales s
+), bought AS (
+  SELECT person_id, max(transaction_date) AS last_purchase_date, count(*) AS frequency, avg(amount::DECIMAL(28, 10))::DOUBLE AS m
+  FROM owned JOIN persons p ON p.customer_id = owner GROUP BY person_id
+), profiles AS (
+  SELECT *, min(signup_date) OVER (PARTITION BY person_id) AS first_signup FROM latest JOIN persons USING (customer_id)
+  QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY updated_at DESC, customer_id) = 1
+)
+SELECT person_id, ids, name, email, region, segment, first_signup AS signup_date, last_purchase_date,
+       coalesce(frequency, 0) AS frequency, coalesce(m, 0.0) AS monetary_value,
+       date_diff('day', coalesce(last_purchase_date, first_signup), (SELECT max(transaction_date) FROM sales))::INTEGER AS recency
+FROM profiles LEFT JOIN bought USING (person_id)
+"""

@@ -110,6 +110,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/buyerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back.
+
+    A lost executor then costs one read. Where a join meets hot keys, it also frees the
+    side with one row a key from its aggregation's partitioning, so that Spark can split them.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """The folder of a job's table for one raw data folder; the same in every run."""
     return f"{work_root(spark)}/buyerlens/tables/{name}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
