@@ -23,6 +23,8 @@ from buyerlens.llm.storage import stored
 FINGERPRINT_BITS = 48
 #: Fingerprints that a task gathers before it sends them.
 LIST_SIZE = 1 << 20
+#: Fingerprints that one owner gets at most on average; it holds them all in memory.
+OWNED = 1 << 22
 
 
 def golomb_encode(values: np.ndarray) -> tuple[int, bytes, bytes]:
@@ -135,13 +137,13 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", o
     count, and each is marked as kept if it carries the largest key; a group whose
     keys are all null has a null ``keep_id`` and keeps its rows. An empty table
     gives no rows. Other columns are ignored. ``owners`` is the number of value
-    ranges that fingerprints are dealt into and defaults to the session's number
-    of shuffle partitions.
+    ranges that fingerprints are dealt into; it defaults to the session's number of
+    shuffle partitions, or more where an owner would get too many.
     """
-    owners = owners or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     fingerprint = F.shiftrightunsigned(F.xxhash64("text"), 64 - FINGERPRINT_BITS)
     rows = stored(texts.select("key", F.sha2("text", 256).alias("text_sha256"), fingerprint.alias("fingerprint")), "dedup-rows")
+    owners = owners or max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // OWNED))
     suspects = stored(repeated_fingerprints(rows, owners), "dedup-suspects")
     moved = texts.withColumn("fingerprint", fingerprint).join(suspects, "fingerprint", "left_semi")
     equal = moved.groupBy("text").agg(F.max("key").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))

@@ -7,13 +7,12 @@ down to single characters. The language with the highest sum over the whole text
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -70,32 +69,10 @@ def _gram_counts(longest: int):
     return count
 
 
-def _frequent(counts: DataFrame, token: str, most: int) -> Column:
-    """Whether a (language, token, n) row is among about the ``most`` frequent of its language.
-
-    Of the tokens that share the last count with room left, a hash of the token picks as many as fit.
-    """
-    sizes = defaultdict(list)
-    for r in counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("tokens")).collect():
-        sizes[r.lang].append((r.n, r.tokens))
-    chosen = F.lit(False)
-    for language, found in sizes.items():
-        room, least, share = most, 0, 1.0
-        for n, tokens in sorted(found, reverse=True):
-            if tokens > room:
-                least, share = n, room / tokens
-                break
-            room -= tokens
-        some = (F.col("n") == least) & (F.pmod(F.xxhash64(token), F.lit(1 << 30)) < int(share * (1 << 30)))
-        chosen = F.when(F.col("lang") == language, (F.col("n") > least) | some).otherwise(chosen)
-    return chosen
-
-
-def _log_frequencies(counts: DataFrame, token: str, languages: list[str], most: int) -> tuple[list[str], np.ndarray]:
-    """Each language's ``most`` frequent tokens and their smoothed log frequency in every language."""
+def _log_frequencies(counts: DataFrame, token: str, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The tokens and their smoothed log frequency in every language."""
     by_language = [F.sum(F.when(F.col("lang") == name, F.col("n"))).alias(f"n{i}") for i, name in enumerate(languages)]
-    chosen = F.max(_frequent(counts, token, most)).alias("chosen")
-    wide = counts.groupBy(token).agg(chosen, *by_language).where("chosen").toArrow()
+    wide = counts.groupBy(token).agg(*by_language).toArrow()
     n = np.stack([np.asarray(wide.column(f"n{i}").fill_null(0), np.float64) for i in range(len(languages))], axis=1)
     return wide.column(token).to_pylist(), np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * (len(n) + 1)))
 
@@ -105,30 +82,30 @@ def train_language_model(
     text: str = "text",
     lang: str = "lang",
     texts_per_language: int = 4000,
-    most_words: int = 50_000,
-    most_grams: int = 100_000,
+    characters_per_language: int = 50_000_000,
     longest: int = 5,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit on about ``texts_per_language`` random texts of each language with a label.
 
-    Each language has its ``most_words`` and ``most_grams`` most frequent in the model,
-    however few texts it has; that bounds the model's size by the number of languages, so
-    it can be sent to every task. Rows without text or label are left out; without any labelled row the
-    model knows no language.
+    Where these would have more than about ``characters_per_language`` characters, fewer are
+    taken. The model knows every word of the sample, whose bounds thus also bound the model,
+    so that it can be sent to every task. Rows without text or label are left out; without
+    any labelled row the model knows no language.
     """
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("characters")).collect()
+    shares = {r.lang: min(1.0, texts_per_language / r.n, characters_per_language / max(1, r.characters)) for r in sizes}
+    languages = sorted(shares)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0)), longest)
-    sample = rows.sampleBy("lang", {name: min(1.0, texts_per_language / n) for name, n in sizes.items()}, seed)
+    sample = rows.sampleBy("lang", shares, seed)
     counts = sample.mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", F.lower("word").alias("word"))
     counts = counts.agg(F.sum("n").alias("n")).persist()
-    words, word_rows = _log_frequencies(counts, "word", languages, most_words)
+    words, word_rows = _log_frequencies(counts, "word", languages)
     grams = counts.select("lang", "word").mapInArrow(_gram_counts(longest), "lang string, gram string")
     grams = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")).persist()
-    gram_names, gram_rows = _log_frequencies(grams, "gram", languages, most_grams)
+    gram_names, gram_rows = _log_frequencies(grams, "gram", languages)
     grams.unpersist()
     counts.unpersist()
     places = {g: len(words) + i for i, g in enumerate(gram_names)}

@@ -225,7 +225,8 @@ def near_duplicates(
     grouped = prints.join(reached, prints.fingerprint == reached.node, "left").select(
         "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component")
     )
-    lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    grouped = stored(grouped, "simhash-grouped")
+    lowest = stored(grouped.groupBy("component").agg(F.min("lowest").alias("component_id")), "simhash-lowest")
     named = stored(grouped.join(lowest, "component").select("fingerprint", "component_id"), "simhash-components")
     return rows.join(named, "fingerprint").select(
         F.col("key").alias(key),

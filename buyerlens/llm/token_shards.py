@@ -36,6 +36,8 @@ NUMBERS = 10**15
 ROUNDS = 6
 #: Written where a document has no key.
 NO_KEY = -(1 << 63)
+#: Text that a shard holds the tokens of at most, on average.
+SHARD_TEXT_BYTES = 512 << 20
 #: Folders of the records and of their index.
 RECORDS, INDEX = "index=false", "index=true"
 DOCUMENTS = "array<struct<doc_id:bigint,first_token:int,document_token:bigint>>"
@@ -173,13 +175,15 @@ def write_training_order(
     the first id after the vocabulary; the last sequence of a task is padded with it.
     Null and empty texts give no tokens, a null key reads back as null, repeated rows are
     written as often as they come, and other columns are ignored. An empty table gives
-    no shards. ``shards`` defaults to the session's number of shuffle
-    partitions. The order depends on ``seed`` and on how the input is split into tasks.
+    no shards. ``shards`` defaults to the session's number of shuffle partitions, or
+    more where a shard, which is read back whole, would hold the tokens of too much text. The order depends on ``seed`` and on how the input is split into tasks.
     """
     with open(ranks_file, "rb") as file:
         ranks = file.read()
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long"), F.col(text).cast("string"))
+    if not shards:
+        size = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+        shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_TEXT_BYTES))
     made = rows.mapInArrow(_sequences(ranks, sequence_tokens, shards, seed), "index boolean, shard int, place long, record binary")
     ordered = made.repartitionById(shards, F.col("shard")).sortWithinPartitions("index", "place")
     ordered.select("index", F.col("record").cast("string")).write.partitionBy("index").option("lineSep", "\n").text(path)

@@ -195,12 +195,13 @@ def _warc_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
 
-def convert_archives(archives: DataFrame, path: str, revisit_bytes: int = 1000, records_per_file: int = 20_000) -> None:
+def convert_archives(archives: DataFrame, path: str, revisit_bytes: int = 1000, file_bytes: int = 256 << 20) -> None:
     """Write a WARC record for every record of the ARC ``archives`` (path, content) to the new folder ``path``.
 
     Records with equal payloads of at least ``revisit_bytes`` become revisits of the
     latest of them, the one with the largest id if several are as late. Empty payloads
-    are written as such. An archive that is null or empty has no records.
+    are written as such. An archive that is null or empty has no records. Files have as
+    many records as make about ``file_bytes`` of average ones, since each is read back whole.
     """
     brief = stored(read_arc(archives, with_content=False).drop("http", "payload"), "archive-records")
     large = brief.where(F.col("payload_bytes") >= revisit_bytes)
@@ -210,6 +211,8 @@ def convert_archives(archives: DataFrame, path: str, revisit_bytes: int = 1000,
     revisits = large.join(latest, same).where(F.col("record_id") != F.col("refers_to.record_id")).select("record_id", "refers_to")
     records = read_arc(archives).join(stored(revisits, "archive-revisits"), "record_id", "left")
     made = records.mapInArrow(_warc_text, "record binary")
+    average = brief.agg(F.avg("payload_bytes")).first()[0] or 0
+    records_per_file = max(1, int(file_bytes / (average + 1000)))
     made.select(F.col("record").cast("string")).write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).text(path)
 
 

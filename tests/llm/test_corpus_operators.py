@@ -231,13 +231,36 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert identify_languages(test, unknown).where("lang_pred <> 'und'").count() == 0
 
 
-def test_small_languages_keep_their_words(spark):
-    rng = random.Random(6)
-    large = ["".join(rng.choices("abcde", k=5)) for _ in range(300)]
-    small = ["".join(rng.choices("abcde", k=6)) for _ in range(40)]
-    rows = [(" ".join(rng.choices(large, k=50)), "xx") for _ in range(100)] + [(" ".join(small), "yy")]
-    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), most_words=100, most_grams=200)
-    assert set(small) <= set(model.words) and 60 < len(set(large) & set(model.words)) < 140
+def test_every_word_of_the_sample_is_known(spark):
+    many = [f"w{''.join(chr(97 + i // 26**k % 26) for k in range(4))}" for i in range(60_000)]
+    model = train_language_model(spark.createDataFrame([(" ".join(many), "xx"), ("tiny ones", "yy")], "text string, lang string"), longest=2)
+    assert {*many, "tiny", "ones"} == set(model.words)
+
+
+def test_language_scores_equal_a_plain_count(spark):
+    rows = [("aba aba cab", "xx"), ("bac bac aba", "yy")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), longest=2)
+    grams = {k: Counter(g for w in set(t.split()) for n in (1, 2) for g in (f"_{w}_"[i : i + n] for i in range(len(w) + 3 - n))) for t, k in rows}
+    words = {k: Counter(t.split()) for t, k in rows}
+
+    def log_p(counts, token, language):
+        distinct = len(set().union(*counts.values()))
+        return np.log((counts[language][token] + 0.5) / (counts[language].total() + 0.5 * (distinct + 1)))
+
+    # "aba" is known. "abac" is not: its n-grams from the left are _a, ba, c_ where known, else single letters.
+    def total(language):
+        score, marked, at = log_p(words, "aba", language), "_abac_", 0
+        known = set().union(*grams.values())
+        while at < len(marked):
+            size = 2 if marked[at : at + 2] in known and at + 2 <= len(marked) else 1
+            score += log_p(grams, marked[at : at + size], language)
+            at += size
+        return score
+
+    xx, yy = total("xx"), total("yy")
+    got = identify_languages(spark.createDataFrame([(1, "Aba abac")], "doc_id long, text string"), model).first()
+    assert got.lang_pred == ("xx" if xx >= yy else "yy")
+    assert got.score == pytest.approx(1 / (1 + np.exp(-abs(xx - yy))))
 
 
 def test_lattice_sums_over_all_segmentations():
