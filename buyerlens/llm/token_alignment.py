@@ -105,10 +105,11 @@ class Tokens:
 def word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Bytes at which a text starts or a space follows a character that is no white space.
 
-    After a character from a range that has white space as well, no word starts.
+    After a character from a range that has white space as well, no word starts. Nor does
+    one at a space that ends its text: a ``sentencepiece`` model has no tokens for it alone.
     """
     space = np.flatnonzero(data == 32)
-    space = space[space > 2]
+    space = np.setdiff1d(space[space > 2], np.append(text_starts, len(data)) - 1, assume_unique=True)
     last, second, third = data[space - 1], data[space - 2], data[space - 3]
     spaced_ranges = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
     after_word = ((last > 32) & (last < 127)) | ((last > 127) & ~spaced_ranges)

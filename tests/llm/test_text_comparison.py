@@ -74,6 +74,15 @@ def test_token_alignment_equals_one_document_at_a_time(docs):
     assert align_tokens(docs.limit(0), *files).count() == 0
 
 
+def test_token_alignment_keeps_texts_that_end_in_one_space(spark):
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = list(enumerate(["two words ", "two words", "字字 ", "one two three ", " ", "a ", "ends in two  ", "", None, "two words "]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r[0]: tuple(r)[1:] for r in align_tokens(docs, *files).collect()}
+    assert found == aligned_one_by_one(rows, ByteLevelEncoder(files[0]), PieceEncoder(files[1]))
+    assert found[0][0] == found[1][0] + 1
+
+
 def test_lockstep_groups_of_random_cuts():
     rng = np.random.default_rng(5)
     ends, starts = ([], []), [(0, 0)]
