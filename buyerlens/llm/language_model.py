@@ -40,14 +40,14 @@ def _marked(words: pa.Array) -> list[str]:
     return [WORD_START + w for w in words.to_pylist()]
 
 
-def fit_lattice(words: DataFrame, lattice: Lattice, first_fit: int = 200_000, seed: int = 0) -> Lattice:
+def fit_lattice(words: DataFrame, lattice: Lattice, rounds: int = 3) -> Lattice:
     """Weights of the lattice's outcomes fitted to the distinct ``word`` rows by expectation maximisation.
 
-    Two rounds on about ``first_fit`` words bring the weights near, and the last reads
-    all words. Each task sums over its words; one number per outcome reaches the driver.
+    Every round reads all words, however many there are. Each task sums over its words;
+    one number per outcome reaches the driver.
     """
 
-    def round_of(sample: DataFrame, current: Lattice) -> Lattice:
+    def round_of(current: Lattice) -> Lattice:
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(current.log_p))
             for batch in batches:
@@ -56,17 +56,14 @@ def fit_lattice(words: DataFrame, lattice: Lattice, first_fit: int = 200_000, se
                     total += current.expected_counts(some, np.ones(len(some)))
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["outcome", "n"])
 
-        found = sample.mapInArrow(expect, "outcome long, n double").groupBy("outcome").agg(F.sum("n").alias("n")).toArrow()
+        found = words.select("word").mapInArrow(expect, "outcome long, n double").groupBy("outcome").agg(F.sum("n").alias("n")).toArrow()
         n = np.zeros(len(current.log_p))
         n[np.asarray(found.column("outcome"))] = np.asarray(found.column("n"))
         return Lattice(current.pieces, np.log(n + 0.1))
 
-    words = words.select("word")
-    count = words.count()
-    if count > first_fit:
-        for _ in range(2):
-            lattice = round_of(words.sample(first_fit / count, seed), lattice)
-    return round_of(words, lattice)
+    for _ in range(rounds):
+        lattice = round_of(lattice)
+    return lattice
 
 
 def _word_scores(lattice: Lattice, tokens: int, distinct: int, spelt: float):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from buyerlens.llm.decontamination import benchmark_overlap
 from buyerlens.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from buyerlens.llm.language_id import identify_languages, train_language_model
-from buyerlens.llm.language_model import score_documents
+from buyerlens.llm.language_model import fit_lattice, score_documents
 from buyerlens.llm.lattice import Lattice
 from buyerlens.llm.licences import scan_licences
 from buyerlens.llm.mixing import mix_sources, mixed_documents
@@ -289,6 +289,17 @@ def test_document_baseline_is_exact(docs, empty):
     assert score_documents(empty.withColumn("training", F.lit(True)), "training", pieces).count() == 0
 
 
+def test_every_round_of_the_word_model_reads_all_words(spark):
+    start = Lattice(["\u2581", "\u2581a", "a", "b", "ab", "ba"], np.log(np.arange(6) + 10.0))
+    words = ["ab" * (i % 5 + 1) + "ba" * (i % 3) + "éa" * (i % 2) for i in range(200)]
+    expected = start
+    for _ in range(3):
+        n = expected.expected_counts(["\u2581" + w for w in words], np.ones(len(words)))
+        expected = Lattice(start.pieces, np.log(n + 0.1))
+    fitted = fit_lattice(spark.createDataFrame([(w,) for w in words], "word string").repartition(4), start)
+    assert np.allclose(fitted.log_p, expected.log_p, atol=1e-9)
+
+
 def test_toxic_words_are_found_in_disguise(spark, docs, empty):
     rng = random.Random(6)
     plain = ["shore", "thing", "entire", "under", "reading", "mountain", "water"]
