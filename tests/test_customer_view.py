@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from decimal import ROUND_HALF_UP, Decimal
+
 from collections import Counter
 from itertools import combinations
 
@@ -57,6 +61,28 @@ def test_recommendations_leave_out_what_was_bought(spark):
     assert [tuple(r) for r in rows] == [("a", 1, "cups", 1.0), ("b", 1, "cups", 0.5)]
 
 
+def test_recommendations_in_small_groups_equal_scoring_every_candidate(spark, monkeypatch):
+    monkeypatch.setattr(products, "GROUP_CUSTOMERS", 5)
+    monkeypatch.setattr(products, "CELLS", 50)
+    rng = random.Random(7)
+    names = [f"p{i:02d}" for i in range(25)] + ["é", "字"]
+    baskets = {f"c{i}": set(rng.sample(names, rng.randint(1, 9))) for i in range(60)}
+    links = {(a, b): (rng.choice([4, 9, 16]), rng.choice([4, 9]), rng.randint(1, 3)) for a in names for b in names if a < b and rng.random() < 0.3}
+    alike = {pair: Decimal(n / math.sqrt(x * y)).quantize(Decimal("1e-15"), ROUND_HALF_UP) for pair, (x, y, n) in links.items()}
+    alike |= {(b, a): s for (a, b), s in alike.items()}
+    expected = set()
+    for customer, own in baskets.items():
+        scores = {c: sum(alike.get((p, c), 0) for p in own) for c in names if c not in own}
+        scores = {c: Decimal(s).quantize(Decimal("1e-6"), ROUND_HALF_UP) for c, s in scores.items() if s}
+        best = sorted(scores, key=lambda c: (-scores[c], c))[:5]
+        expected |= {(customer, rank + 1, c, float(scores[c])) for rank, c in enumerate(best)}
+    bought = spark.createDataFrame([(c, p) for c, own in baskets.items() for p in own], "customer_id string, product string")
+    affinity = spark.createDataFrame(
+        [(*pair, *n) for pair, n in links.items()], "product_a string, product_b string, buyers_a long, buyers_b long, buyers_both long"
+    )
+    assert {tuple(r) for r in products.recommend_products(bought, affinity, group_links=40).collect()} == expected
+
+
 def test_person_takes_latest_profile_and_all_sales(spark):
     persons = spark.createDataFrame([("a", "a"), ("b", "a"), ("z", "z")], "customer_id string, person_id string")
     snapshots = spark.sql(
