@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,32 @@ def bgnbd_log_likelihood_frame(df: DataFrame, x: str = "x", tx: str = "tx", T: s
     return terms.select(*df.columns, ll.alias("ll"))
 
 
+def bgnbd_log_likelihood_sums(
+    points: Sequence[np.ndarray], x: np.ndarray, tx: np.ndarray, T: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """The weighted sum of all rows' BG/NBD log-likelihoods at each parameter point.
+
+    Log-gamma terms depend on x alone and are worked out once for every different x, and
+    logarithms of ages once for every different alpha.
+    """
+    counts, place = np.unique(x, return_inverse=True)
+    rows_of = np.bincount(place, weight, len(counts))
+    bought = x > 0
+    xb, wb = x[bought], weight[bought]
+    ages: dict[float, tuple[np.ndarray, np.ndarray]] = {}
+    sums = np.zeros(len(points))
+    for i, (r, alpha, a, b) in enumerate(points):
+        if alpha not in ages:
+            today = np.log(alpha + T)
+            ages[alpha] = today, today[bought] - np.log(alpha + tx[bought])
+        today, since = ages[alpha]
+        fixed = r * math.log(alpha) - math.lgamma(r) + math.lgamma(a + b) - math.lgamma(b)
+        by_count = [fixed + math.lgamma(r + k) + math.lgamma(b + k) - math.lgamma(a + b + k) for k in counts]
+        gone = math.log(a) - np.log(b + xb - 1) + (r + xb) * since
+        sums[i] = rows_of @ by_count - weight @ ((r + x) * today) + wb @ np.logaddexp(0.0, gone)
+    return sums
+
+
 def p_alive(x: Column, tx: Column, T: Column, params: Sequence) -> Column:
     """Probability that a customer is still active: 1 for customers who never bought."""
     r, alpha, a, b = (_lit(p) for p in params)
@@ -161,24 +188,19 @@ def expected_purchases(x: Column, tx: Column, T: Column, params: Sequence[float]
     return F.when(t <= 0, F.lit(0.0)).otherwise(p_alive(x, tx, T, (r, alpha, a, b)) * body)
 
 
-def gamma_gamma_log_likelihood_frame(df: DataFrame, x: str = "frequency", m: str = "monetary_value") -> DataFrame:
-    """Add ``ll``, the per-row Gamma-Gamma log-likelihood of mean spend m over x purchases.
+def gamma_gamma_log_likelihood_frame(df: DataFrame) -> DataFrame:
+    """Add ``ll``, the Gamma-Gamma log-likelihood of all buyers with the same purchase count, ``frequency``.
 
-    Parameters are read from columns p, q and v.
+    ``buyers`` is their number; ``log_means`` sums ln m over them and ``log_total`` sums
+    ln(v + x m), where m is a buyer's mean spend over x purchases. Parameters are read
+    from columns p, q and v.
     """
     p, q, v = (F.col(n) for n in GAMMA_GAMMA_PARAM_NAMES)
-    base = df.select("*", F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m"))
-    xd, md = F.col("_x"), F.col("_m")
+    xd, n = F.col("_x"), F.col("buyers")
+    base = df.select("*", F.col("frequency").cast("double").alias("_x"))
     lg = with_lgamma(base, {"_lg_pxq": p * xd + q, "_lg_px": p * xd, "_lg_q": q})
-    ll = (
-        F.col("_lg_pxq")
-        - F.col("_lg_px")
-        - F.col("_lg_q")
-        + q * F.log(v)
-        + (p * xd - 1.0) * F.log(md)
-        + p * xd * F.log(xd)
-        - (p * xd + q) * F.log(xd * md + v)
-    )
+    shared = F.col("_lg_pxq") - F.col("_lg_px") - F.col("_lg_q") + q * F.log(v) + p * xd * F.log(xd)
+    ll = n * shared + (p * xd - 1.0) * F.col("log_means") - (p * xd + q) * F.col("log_total")
     return lg.select(*df.columns, ll.alias("ll"))
 
 

@@ -24,12 +24,14 @@ from dataclasses import dataclass
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger("buyerlens")
 
 LikelihoodFrame = Callable[[DataFrame], DataFrame]
+#: From parameter points to the mean log-likelihood of all rows at each.
+MeanLikelihoods = Callable[[Sequence[np.ndarray]], Sequence[float]]
 
 # Relative step of the stencil in each parameter.
 STENCIL_STEP = 1e-3
@@ -81,16 +83,15 @@ def _derivatives(vals: np.ndarray, n: int, h: float) -> tuple[float, np.ndarray,
     return f0, g, H
 
 
+def parameter_points(thetas: Sequence[np.ndarray], names: Sequence[str]) -> Column:
+    """The points as an array of structs with one field per parameter, for ``posexplode``."""
+    return F.array(*[F.struct(*[F.lit(float(v)).alias(nm) for nm, v in zip(names, theta)]) for theta in thetas])
+
+
 def minimise(
-    rows: DataFrame,
-    ll_frame: LikelihoodFrame,
-    names: Sequence[str],
-    start: Sequence[float],
-    penalizer: float = 0.0,
-    max_iter: int = 200,
-    step_tol: float = 1e-5,
+    rows: DataFrame, ll_frame: LikelihoodFrame, names: Sequence[str], start: Sequence[float], penalizer: float = 0.0
 ) -> FitResult:
-    """Minimise the penalised mean negative log-likelihood over positive parameters.
+    """Minimise the penalised mean negative log-likelihood of ``rows`` over positive parameters.
 
     ``rows`` should already be persisted or checkpointed. ``ll_frame`` adds a
     column ``ll`` with each row's log-likelihood, reading the parameters from
@@ -98,28 +99,35 @@ def minimise(
     parameter points with ``posexplode`` (no join) and averages ``ll`` per point;
     only one row per point leaves the executors.
     """
+
+    def means(thetas: Sequence[np.ndarray]) -> list[float]:
+        expanded = rows.select("*", F.posexplode(parameter_points(thetas, names)).alias("_point", "_theta")).select(
+            *rows.columns, "_point", *[F.col(f"_theta.{nm}").alias(nm) for nm in names]
+        )
+        found = dict(ll_frame(expanded).groupBy("_point").agg(F.avg("ll").alias("m")).collect())
+        return [found[i] if found.get(i) is not None else float("nan") for i in range(len(thetas))]
+
+    return minimise_means(means, rows.count(), start, penalizer)
+
+
+def minimise_means(
+    means: MeanLikelihoods,
+    count: int,
+    start: Sequence[float],
+    penalizer: float = 0.0,
+    max_iter: int = 200,
+    step_tol: float = 1e-5,
+) -> FitResult:
+    """``minimise`` for ``count`` rows whose mean log-likelihoods ``means`` finds, once a step for the whole stencil."""
     n = len(start)
     h = STENCIL_STEP
     offsets = _stencil(n, h)
-    count = rows.count()
     if count == 0:
         return FitResult(list(start), float("nan"), False, 0, 0)
 
     def evaluate(u: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         thetas = [np.exp(u + d) for d in offsets]
-        points = F.array(
-            *[F.struct(*[F.lit(float(v)).alias(nm) for nm, v in zip(names, theta)]) for theta in thetas]
-        )
-        expanded = rows.select("*", F.posexplode(points).alias("_point", "_theta")).select(
-            *rows.columns, "_point", *[F.col(f"_theta.{nm}").alias(nm) for nm in names]
-        )
-        means = dict(ll_frame(expanded).groupBy("_point").agg(F.avg("ll").alias("m")).collect())
-        vals = np.array(
-            [
-                -(means.get(i) if means.get(i) is not None else float("nan")) + penalizer * float(np.sum(theta**2))
-                for i, theta in enumerate(thetas)
-            ]
-        )
+        vals = np.array([-m + penalizer * float(np.sum(theta**2)) for m, theta in zip(means(thetas), thetas)])
         return _derivatives(vals, n, h)
 
     u = np.log(np.asarray(start, dtype=float))

@@ -7,16 +7,18 @@ one aggregation per step (see ``fitting``), forecasts are column expressions.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerlens.functions import bgnbd
 from buyerlens.functions.dates import days_between
 from buyerlens.operators.features import forecast_date
-from buyerlens.operators.fitting import FitResult, minimise
+from buyerlens.operators.fitting import FitResult, MeanLikelihoods, minimise_means, parameter_points
 from buyerlens.sources.tables import cut_lineage
 
 # Published example parameters of the BG/NBD model, used as defaults: r, alpha, a, b.
@@ -121,30 +123,40 @@ class BgnbdFit:
         )
 
 
+def _history_likelihoods(rows: DataFrame, scale: float, customers: int) -> MeanLikelihoods:
+    """Mean BG/NBD log-likelihoods of purchase histories, ages in units of ``scale`` days; one row a task is returned."""
+
+    def means(thetas: Sequence[np.ndarray]) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(thetas))
+            for batch in batches:
+                x, tx, T, weight = (np.asarray(column.cast(pa.float64())) for column in batch.columns)
+                total += bgnbd.bgnbd_log_likelihood_sums(thetas, x, tx / scale, T / scale, weight)
+            yield pa.RecordBatch.from_arrays([pa.array([total])], ["sums"])
+
+        found = rows.select("frequency", "lifetimes_recency", "T", "customers").mapInArrow(add, "sums array<double>")
+        return np.sum([r.sums for r in found.collect()], axis=0) / customers
+
+    return means
+
+
 def fit_bgnbd(summary: DataFrame, penalizer: float = BGNBD_PENALIZER, start=(1.0, 1.0, 1.0, 1.0)) -> BgnbdFit:
     """Penalised maximum-likelihood BG/NBD fit.
 
     Ages are measured in units of m = max(T) while fitting, and the penalty
     applies to (r, alpha / m, a, b); alpha is reported back in days.
     """
-    m = summary.agg(F.max("T")).first()[0]
+    # Ages are whole days, so customers of equal history come together in one row.
+    rows = cut_lineage(
+        summary.groupBy("frequency", "lifetimes_recency", "T")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .repartition(summary.sparkSession.sparkContext.defaultParallelism)
+    )
+    m, customers = rows.agg(F.max("T"), F.sum("customers")).first()
     if m is None:
         raise ValueError("no valid lifetime rows to fit")
     scale = float(max(m, 1))
-    rows = cut_lineage(
-        summary.select(
-            F.col("frequency"),
-            (F.col("lifetimes_recency") / scale).alias("tx"),
-            (F.col("T") / scale).alias("T"),
-        )
-    )
-    result: FitResult = minimise(
-        rows,
-        lambda df: bgnbd.bgnbd_log_likelihood_frame(df, x="frequency", tx="tx", T="T"),
-        bgnbd.BGNBD_PARAM_NAMES,
-        start,
-        penalizer=penalizer,
-    )
+    result: FitResult = minimise_means(_history_likelihoods(rows, scale, customers), customers, start, penalizer)
     r, alpha_scaled, a, b = result.params
     return BgnbdFit(r, alpha_scaled * scale, a, b, penalizer, result.rows, result.objective, result.converged)
 
@@ -202,16 +214,36 @@ class GammaGammaFit:
         )
 
 
+def _spend_likelihoods(rows: DataFrame) -> MeanLikelihoods:
+    """Mean Gamma-Gamma log-likelihoods of buyers.
+
+    Of a buyer's mean spend m over x purchases, the likelihood only needs ln m and
+    ln(v + x m). Both are summed per x first, the latter for each different v; the
+    other terms are worked out once for every x.
+    """
+
+    def means(thetas: Sequence[np.ndarray]) -> list[float]:
+        scales = sorted({float(theta[2]) for theta in thetas})
+        spent = F.col("frequency") * F.col("monetary_value")
+        sums = rows.groupBy("frequency").agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum(F.log("monetary_value")).alias("log_means"),
+            F.array(*[F.sum(F.log(spent + F.lit(v))) for v in scales]).alias("log_totals"),
+        )
+        point = F.posexplode(parameter_points(thetas, bgnbd.GAMMA_GAMMA_PARAM_NAMES)).alias("_point", "_theta")
+        points = sums.select("*", point).select("*", "_theta.*")
+        total = F.element_at("log_totals", F.array_position(F.array(*map(F.lit, scales)), F.col("v")).cast("int"))
+        found = bgnbd.gamma_gamma_log_likelihood_frame(points.withColumn("log_total", total))
+        found = dict(found.groupBy("_point").agg((F.sum("ll") / F.sum("buyers")).alias("m")).collect())
+        return [found[i] if found.get(i) is not None else float("nan") for i in range(len(thetas))]
+
+    return means
+
+
 def fit_gamma_gamma(gold: DataFrame, penalizer: float = 0.0, start=(1.0, 1.0, 1.0)) -> GammaGammaFit:
     """Maximum-likelihood Gamma-Gamma fit on buyers with positive mean spend."""
     rows = cut_lineage(spend_rows(gold).select("frequency", "monetary_value"))
-    result = minimise(
-        rows,
-        bgnbd.gamma_gamma_log_likelihood_frame,
-        bgnbd.GAMMA_GAMMA_PARAM_NAMES,
-        start,
-        penalizer=penalizer,
-    )
+    result = minimise_means(_spend_likelihoods(rows), rows.count(), start, penalizer)
     p, q, v = result.params
     return GammaGammaFit(p, q, v, result.rows, result.objective, result.converged)
 

@@ -24,7 +24,7 @@ log = logging.getLogger("buyerlens")
 
 RAW_TABLES = ["raw_customers", "raw_transactions"]
 # Part of every stored fit's key: bump it when the fitting method changes.
-FIT_METHOD_VERSION = 3
+FIT_METHOD_VERSION = 4
 
 
 def _key(spark: SparkSession, data_dir: str, settings: str) -> str:

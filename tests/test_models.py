@@ -6,7 +6,9 @@ import datetime as dt
 import math
 import random
 import tempfile
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -90,6 +92,30 @@ def test_bgnbd_fit_lowers_the_objective(spark):
     assert all(r.predicted_purchases >= 0 for r in forecasts)
 
 
+def test_equal_histories_are_evaluated_once_and_exactly(spark):
+    random.seed(4)
+    rows = [(random.choice([0, 1, 2, 9]), random.randint(0, 3) * 50, 150 + random.randint(0, 2) * 50) for _ in range(500)]
+    rows = [(x, tx if x else 0, T) for x, tx, T in rows]
+    points = [(0.3, 0.2, 0.5, 1.5), (2.0, 1.0, 1e-6, 1e-3)]
+    grouped = np.array([(*row, n) for row, n in Counter(rows).items()], float).T
+    sums = bgnbd.bgnbd_log_likelihood_sums(points, grouped[0], grouped[1] / 250, grouped[2] / 250, grouped[3])
+    df = spark.createDataFrame([(x, tx / 250, T / 250) for x, tx, T in rows], "x long, tx double, T double")
+    for point, found in zip(points, sums):
+        one_by_one = bgnbd.bgnbd_log_likelihood_frame(bgnbd.with_param_columns(df, bgnbd.BGNBD_PARAM_NAMES, point))
+        assert found == pytest.approx(one_by_one.agg(F.sum("ll")).first()[0], rel=1e-10)
+
+
+def test_purchase_fit_needs_few_passes(spark, monkeypatch):
+    """Nobody here is ever lost, so two parameters run towards zero; the search must not creep after them."""
+    random.seed(5)
+    rows = [(f"c{i}", random.randint(1, 12), 690 + i % 10, 700) for i in range(400)]
+    passes = []
+    sums = lifetime.minimise_means
+    monkeypatch.setattr(lifetime, "minimise_means", lambda means, *rest: sums(lambda p: passes.append(1) or means(p), *rest))
+    lifetime.fit_bgnbd(spark.createDataFrame(rows, "customer_id string, frequency long, lifetimes_recency int, T int"))
+    assert len(passes) < 60
+
+
 def test_metrics_of_hand_counted_predictions(spark):
     scored = spark.createDataFrame(
         [(1, 1.0, 0.9), (1, 0.0, 0.4), (0, 1.0, 0.6), (0, 0.0, 0.1), (0, 0.0, 0.2)],
