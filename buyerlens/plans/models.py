@@ -324,8 +324,9 @@ def churn_early_warning_job(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError("no dated transaction: the reference date is undefined")
     run_dir = new_run_dir(spark, "early_warning")
     rows = store(churn.early_warning_rows(silver_customers(spark, data_dir), tx, as_of), f"{run_dir}/rows")
-    model = churn.fit_early_warning(rows.where(F.col("period") == "train"))
-    model.write().save(f"{run_dir}/model")
+    churn.fit_early_warning(rows.where(F.col("period") == "train")).write().save(f"{run_dir}/model")
+    # A model fresh from its fit carries the session along, which can't always be sent to executors.
+    model = PipelineModel.load(f"{run_dir}/model")
     scored = store(churn.score(model, rows).select(*rows.columns, "churn_probability"), f"{run_dir}/scores")
     tested = churn.exact_auc(scored.where(F.col("period") == "test"), "churn_probability", "churn")
     summary = store(tested.select(F.lit(as_of).alias("as_of"), "positives", "negatives", "auc"), f"{run_dir}/summary")

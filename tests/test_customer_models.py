@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from buyerlens.operators import churn, lifetime
 from buyerlens.plans import models
@@ -58,6 +60,27 @@ def test_early_warning_beats_the_constant_share(spark, sf001):
     assert loss(lambda r: r.churn_probability) < loss(lambda r: share)
 
 
+@pytest.fixture
+def raw_dir(spark, tmp_path):
+    """Made-up raw tables: steady customers, and others who stop buying half a year before the end."""
+    people = [(f"c{i}", f"N{i}", f"n{i}@example.org", str(ago(400)), "North", "Basic", dt.datetime(2024, 1, 1)) for i in range(40)]
+    schema = "customer_id string, name string, email string, signup_date string, region string, segment string, ingested_at timestamp"
+    spark.createDataFrame(people, schema).write.parquet(f"{tmp_path}/raw_customers.parquet")
+    bought = [(i, day) for i in range(40) for day in range(5 * (i % 7) if i % 3 else 185 + i, 390, 20 + i)]
+    sales = [(f"{i}-{d}", f"c{i}", str(ago(d)), 10.0 + i, "tea", dt.datetime(2024, 12, 31)) for i, d in bought]
+    schema = "transaction_id string, customer_id string, date string, amount double, product_id string, ingested_at timestamp"
+    spark.createDataFrame(sales, schema).write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    return str(tmp_path)
+
+
+def test_early_warning_runs_in_a_session_that_observed_other_rows(spark, raw_dir):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = models.churn_early_warning_job(spark, raw_dir).collect()
+    assert {r.period for r in rows} == {"train", "test", "current"}
+
+
 def test_backtest_totals_are_close(spark, sf001):
     rows = models.purchase_forecast_backtest_job(spark, sf001).collect()
     predicted, actual = sum(r.predicted_purchases for r in rows), sum(r.actual_purchases for r in rows)
