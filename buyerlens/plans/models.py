@@ -31,6 +31,12 @@ def _key(spark: SparkSession, data_dir: str, settings: str) -> str:
     return fingerprint(spark, [raw_path(data_dir, t) for t in RAW_TABLES], f"v{FIT_METHOD_VERSION}|{settings}")
 
 
+def _stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold's dates and features read back from storage, for jobs that go over them several times."""
+    used = ["customer_id", "signup_date", "last_purchase_date", "frequency", "monetary_value", "recency"]
+    return stored(gold_features(spark, data_dir).select(*used), "gold")
+
+
 def _split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     labelled = churn.labelled_features(gold_features(spark, data_dir)).select(
         "customer_id", "churn", "frequency", "monetary_value"
@@ -175,21 +181,28 @@ def bgnbd_log_likelihood_at_params_job(spark: SparkSession, data_dir: str) -> Da
     return lifetime.bgnbd_log_likelihood_total(lifetime_summary_job(spark, data_dir))
 
 
-def fitted_bgnbd(spark: SparkSession, data_dir: str, penalizer: float = lifetime.BGNBD_PENALIZER) -> DataFrame:
-    """The penalised BG/NBD fit as a one-row table, stored once per input and penalty."""
+def fitted_bgnbd(
+    spark: SparkSession, data_dir: str, penalizer: float = lifetime.BGNBD_PENALIZER, gold: DataFrame | None = None
+) -> DataFrame:
+    """The penalised BG/NBD fit as a one-row table, stored once per input and penalty.
+
+    ``gold`` spares a fit from building the folder's features, if they are at hand.
+    """
     path = model_path(spark, "bgnbd", _key(spark, data_dir, f"bgnbd|{penalizer}"))
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        fit = lifetime.fit_bgnbd(lifetime_summary_job(spark, data_dir), penalizer)
+        fit = lifetime.fit_bgnbd(lifetime.lifetime_summary(gold or _stored_gold(spark, data_dir)), penalizer)
         log.info("BG/NBD fit: %s", fit)
         fit.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
     return read_table(spark, path)
 
 
-def fitted_gamma_gamma(spark: SparkSession, data_dir: str, penalizer: float = 0.0) -> DataFrame:
-    """The Gamma-Gamma fit as a one-row table, stored once per input and penalty."""
+def fitted_gamma_gamma(
+    spark: SparkSession, data_dir: str, penalizer: float = 0.0, gold: DataFrame | None = None
+) -> DataFrame:
+    """The Gamma-Gamma fit as a one-row table, stored once per input and penalty; ``gold`` as for ``fitted_bgnbd``."""
     path = model_path(spark, "gamma-gamma", _key(spark, data_dir, f"gg|{penalizer}"))
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        fit = lifetime.fit_gamma_gamma(gold_features(spark, data_dir), penalizer)
+        fit = lifetime.fit_gamma_gamma(gold or gold_features(spark, data_dir), penalizer)
         log.info("Gamma-Gamma fit: %s", fit)
         fit.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
     return read_table(spark, path)
@@ -205,14 +218,11 @@ def gamma_gamma_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_gamma_gamma(spark, data_dir)
 
 
-def _bgnbd_params(spark: SparkSession, data_dir: str) -> tuple[float, float, float, float]:
-    row = fitted_bgnbd(spark, data_dir).first()
-    return (row["r"], row["alpha"], row["a"], row["b"])
-
-
-def _gg_params(spark: SparkSession, data_dir: str) -> tuple[float, float, float]:
-    row = fitted_gamma_gamma(spark, data_dir).first()
-    return (row["p"], row["q"], row["v"])
+def _customer_values(spark: SparkSession, data_dir: str, gold: DataFrame) -> DataFrame:
+    """Expected 90-day spend of the folder's customers by both fitted models; ``gold`` is read from storage."""
+    purchases = fitted_bgnbd(spark, data_dir, gold=gold).first()
+    spend = fitted_gamma_gamma(spark, data_dir, gold=gold).first()
+    return lifetime.customer_value(gold, [purchases[n] for n in ("r", "alpha", "a", "b")], [spend[n] for n in ("p", "q", "v")])
 
 
 def expected_purchases_at_params_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,19 +250,14 @@ def expected_spend_at_params_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def customer_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected 90-day spend per customer from the fitted purchase and spend models; stored."""
-    gold = gold_features(spark, data_dir)
-    values = lifetime.customer_value(
-        gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
-    )
+    values = _customer_values(spark, data_dir, _stored_gold(spark, data_dir))
     return store(values, new_run_dir(spark, "customer_value"))
 
 
 def campaign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and high-value lists: customers in the top fifth of lifetime value; stored."""
     gold = gold_features(spark, data_dir)
-    values = lifetime.customer_value(
-        gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
-    )
+    values = _customer_values(spark, data_dir, gold)
     lists = lifetime.campaign_lists(values, churn.churn_labels(gold))
     return store(lists, new_run_dir(spark, "campaign_lists"), partition_by=["list"]).select(
         "customer_id", "lifetime_value", "churn", "list"
@@ -261,9 +266,9 @@ def campaign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_forecast_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast job: lifetime inputs, penalised fit, 90-day forecasts; stores params, forecasts and the top five."""
-    gold = gold_features(spark, data_dir)
+    gold = _stored_gold(spark, data_dir)
     summary = lifetime.lifetime_summary(gold)
-    params = fitted_bgnbd(spark, data_dir)
+    params = fitted_bgnbd(spark, data_dir, gold=gold)
     r = params.first()
     run_dir = new_run_dir(spark, "purchase_forecast")
     store(params, f"{run_dir}/params")
@@ -307,9 +312,7 @@ def customer_value_by_segment_job(spark: SparkSession, data_dir: str) -> DataFra
     """Churn rate and expected 90-day value per current register segment."""
     gold = gold_features(spark, data_dir)
     segments = latest_snapshots(spark.read.parquet(raw_path(data_dir, "raw_customers")))
-    values = lifetime.customer_value(
-        gold, _bgnbd_params(spark, data_dir), _gg_params(spark, data_dir)
-    )
+    values = _customer_values(spark, data_dir, gold)
     return analytics.value_by_segment(churn.churn_labels(gold), segments, values)
 
 

@@ -81,6 +81,16 @@ def test_early_warning_runs_in_a_session_that_observed_other_rows(spark, raw_dir
     assert {r.period for r in rows} == {"train", "test", "current"}
 
 
+@pytest.mark.parametrize("job", [models.customer_lifetime_value_job])
+def test_value_jobs_build_gold_once(spark, raw_dir, monkeypatch, job):
+    built = []
+    gold = models.gold_features
+    monkeypatch.setattr(models, "gold_features", lambda *args: built.append(args) or gold(*args))
+    monkeypatch.setattr(models, "fitted_gamma_gamma", lambda s, *_, **__: s.createDataFrame([(2.0, 3.0, 20.0)], "p double, q double, v double"))
+    assert job(spark, raw_dir).count() > 0
+    assert len(built) == 1
+
+
 def test_backtest_totals_are_close(spark, sf001):
     rows = models.purchase_forecast_backtest_job(spark, sf001).collect()
     predicted, actual = sum(r.predicted_purchases for r in rows), sum(r.actual_purchases for r in rows)
