@@ -256,8 +256,9 @@ def customer_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def campaign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and high-value lists: customers in the top fifth of lifetime value; stored."""
-    gold = gold_features(spark, data_dir)
-    values = _customer_values(spark, data_dir, gold)
+    gold = _stored_gold(spark, data_dir)
+    # Read from storage, since both the threshold and the lists go over the values.
+    values = stored(_customer_values(spark, data_dir, gold), "customer_value")
     lists = lifetime.campaign_lists(values, churn.churn_labels(gold))
     return store(lists, new_run_dir(spark, "campaign_lists"), partition_by=["list"]).select(
         "customer_id", "lifetime_value", "churn", "list"
