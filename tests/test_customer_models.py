@@ -81,7 +81,7 @@ def test_early_warning_runs_in_a_session_that_observed_other_rows(spark, raw_dir
     assert {r.period for r in rows} == {"train", "test", "current"}
 
 
-@pytest.mark.parametrize("job", [models.customer_lifetime_value_job, models.campaign_segments_job])
+@pytest.mark.parametrize("job", [models.customer_lifetime_value_job, models.campaign_segments_job, models.customer_value_by_segment_job])
 def test_value_jobs_build_gold_once(spark, raw_dir, monkeypatch, job):
     built = []
     gold = models.gold_features
