@@ -167,6 +167,42 @@ def test_gold_follows_every_landing_day(spark, small, raw_customers, raw_tx, mon
     assert_same_rows(incremental.read_gold(spark, by_run), GOLD_INCREMENTAL_REFRESH_SQL, small)
 
 
+def test_large_loads_are_spread_over_more_tasks(spark, raw_tx, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_TASK", 100)
+    silver = _folder("silver-large")
+    incremental.merge_first_arrivals(spark, raw_tx, silver)
+    stored = VersionedTable(spark, silver).read()
+    files = stored.inputFiles()
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A file is in order of day, so that a read of one day finds its rows together.
+    days = [r.batch_date for r in spark.read.parquet(files[0]).collect()]
+    assert days == sorted(days) and len(set(days)) > 1
+    assert stored.count() == raw_tx.select("transaction_id").distinct().count()
+
+
+def test_gold_after_a_load_is_read_without_a_shuffle(spark, raw_customers, raw_tx, capsys):
+    lake, days = _folder("lake-read"), incremental.landing_days(raw_tx)
+    incremental.refresh_gold(spark, lake, raw_customers, raw_tx, days[:-1])
+    capsys.readouterr()
+    incremental.read_gold(spark, lake).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_gold_goes_on_from_a_log_without_replacement_days(spark, raw_customers, raw_tx):
+    lake, days = _folder("lake-earlier"), sorted({*incremental.landing_days(raw_tx), *incremental.landing_days(raw_customers)})
+    incremental.refresh_gold(spark, lake, raw_customers, raw_tx, days[:-3])
+    before = _rows(incremental.read_gold(spark, lake), ["customer_id", *incremental.SHOWN_COLUMNS, "recency"])
+    gold = VersionedTable(spark, f"{lake}/gold")
+    gold.switch([gold.write(gold.read("changes").drop("replaced_on"), "changes", gold.notes["as_of"])])
+    assert _rows(incremental.read_gold(spark, lake), ["customer_id", *incremental.SHOWN_COLUMNS, "recency"]) == before
+    incremental.refresh_gold(spark, lake, raw_customers, raw_tx, days[-3:])
+    at_once = _folder("lake-at-once")
+    incremental.refresh_gold(spark, at_once, raw_customers, raw_tx)
+    for day in (None, days[-2], days[len(days) // 2]):
+        found, expected = (_rows(incremental.read_gold(spark, path, day), ["customer_id", "frequency", "recency"]) for path in (lake, at_once))
+        assert found == expected
+
+
 def test_jobs_resume_in_place(spark, small):
     out = incremental.bronze_append_batches_job(spark, small)
     raw = bronze_transactions(spark, small)
